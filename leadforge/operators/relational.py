@@ -168,3 +168,26 @@ def first_wins(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     """Rows of ``df`` ranked first within ``keys`` by ``order`` (ties broken by ``order``)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
+
+
+def exclusive_running_max(
+    df: DataFrame, order_col: str, value_col: str, out_col: str, partitions: int | None = None
+) -> DataFrame:
+    """For each row, the greatest ``value_col`` over rows with a strictly smaller ``order_col``.
+
+    ``df`` must hold one row per ``order_col`` value (aggregate first). The prefix maximum is
+    computed as a parallel scan rather than a window over a single partition: rows are range
+    partitioned by ``order_col`` (equal keys share a partition), each partition is scanned on
+    its own, and only one summary row per partition - the partition's maximum - is combined
+    across partitions and joined back.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("__part", F.spark_partition_id())
+    summary = ranged.groupBy("__part").agg(F.max(value_col).alias("__part_max"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select("__part", F.max("__part_max").over(before).alias("__carry"))
+    within = Window.partitionBy("__part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__local", F.max(value_col).over(within))
+    joined = local.join(F.broadcast(carried), "__part", "left")
+    return joined.withColumn(out_col, F.greatest("__local", "__carry")).drop("__part", "__local", "__carry")
