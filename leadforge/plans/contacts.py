@@ -76,13 +76,17 @@ def clean_contacts(raw: DataFrame) -> DataFrame:
 
 
 def lead_table(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Lead table from the current contacts.
+    """Lead table from the current contacts (built on the unsorted current versions)."""
+    return leads_from_current(current_versions(raw), as_of)
+
+
+def leads_from_current(c: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Lead columns of current contact versions (one row per contact).
 
     Renames CRM fields, casts the four integer-text counters (any non-integer text fails the
     query), ages each lead in calendar days to ``as_of`` and classifies the free-text traffic
-    source into a marketing channel. Built on the unsorted current versions.
+    source into a marketing channel.
     """
-    c = current_versions(raw)
     return c.select(
         F.col("id").alias("contact_id"),
         F.col("createdAt").alias("created_at"),

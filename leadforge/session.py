@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +33,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write intermediate or output tables put them under this folder so that every
-    executor sees them and a lost executor can be replaced without losing work.
+    executor sees them and a lost executor can be replaced without losing work. A session in
+    local mode without the setting gets a fresh folder of its own: there every executor runs
+    on the same machine, so a local folder is shared by all of them.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = posixpath.dirname(current.rstrip("/"))
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder shared by all executors"
-        )
-    return root
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root:
+        return root
+    if sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="leadforge-")
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir() or root
+    raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder shared by all executors")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
