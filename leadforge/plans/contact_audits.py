@@ -18,7 +18,7 @@ from leadforge.functions import (
     is_integer_text,
 )
 from leadforge.operators.relational import duplicate_groups, filter_not_null, latest_per_key
-from leadforge.plans.contacts import lead_table
+from leadforge.plans.contacts import RESPONSE_COLUMNS, lead_table
 from leadforge.session import prepare, read_table
 
 # Integer-text columns the lead table casts.
@@ -48,10 +48,9 @@ def traffic_channel_mapping(raw: DataFrame) -> DataFrame:
 def latest_version_per_contact(raw: DataFrame) -> DataFrame:
     """Newest version of every id (creation time or not) with its version count."""
     counts = raw.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
-    tie = [F.col(f"`{c}`").asc_nulls_last() for c in raw.columns if c not in ("id", "updatedAt")]
-    latest = latest_per_key(raw, ["id"], "updatedAt", tie_break=tie).select(
-        "id", "createdAt", "updatedAt", "hs_lead_status", "lifecyclestage"
-    )
+    slim = raw.select("id", "createdAt", "updatedAt", "hs_lead_status", "lifecyclestage")
+    tie = [F.col(c).asc_nulls_last() for c in ("createdAt", "hs_lead_status", "lifecyclestage")]
+    latest = latest_per_key(slim, ["id"], "updatedAt", tie_break=tie)
     return latest.join(counts, "id")
 
 
@@ -230,4 +229,5 @@ def approx_daily_changed_contacts_job(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_response_time_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate response-day quantiles per team."""
-    return approx_response_time_quantiles(lead_table(_contacts(spark, data_dir)))
+    leads = lead_table(_contacts(spark, data_dir), columns=RESPONSE_COLUMNS)
+    return approx_response_time_quantiles(leads)

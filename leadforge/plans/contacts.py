@@ -54,19 +54,78 @@ CONTACT_COLUMNS = (
 )
 
 
-def _tie_break(df: DataFrame, exclude: tuple[str, ...] = ("id", "updatedAt")):
-    """Ascending order over every other column, so ties resolve the same way on every run."""
-    return [F.col(f"`{c}`").asc_nulls_last() for c in df.columns if c not in exclude]
+# Lead column -> the contact-table column it is derived from.
+LEAD_SOURCES = {
+    "contact_id": "id",
+    "created_at": "createdAt",
+    "updated_at": "updatedAt",
+    "firstname": "firstname",
+    "lastname": "lastname",
+    "email": "email",
+    "lead_status": "hs_lead_status",
+    "qualified_score": "qualified_score",
+    "marketing_organic_lead_status": "marketing_organic_lead_status",
+    "lifecycle_stage": "lifecyclestage",
+    "last_email_open": "hs_email_last_open_date",
+    "last_activity_date": "hs_last_sales_activity_date",
+    "num_notes": "num_notes",
+    "num_emails_opened": "hs_email_open",
+    "num_emails_clicked": "hs_email_click",
+    "num_contacted_notes": "num_contacted_notes",
+    "utm_campaign": "utm_campaign",
+    "utm_source": "utm_source",
+    "utm_medium": "utm_medium",
+    "utm_term": "utm_term",
+    "utm_content": "utm_content",
+    "gclid": "gclid",
+    "contact_owner_id": "hubspot_owner_id",
+    "team_id": "hubspot_team_id",
+    "lead_age_in_days": "createdAt",
+    "traffic": "source_traffic",
+}
+LEAD_COLUMNS = tuple(LEAD_SOURCES)
+
+# Lead columns each report reads.
+MARKETING_COLUMNS = (
+    "contact_id", "utm_campaign", "utm_source", "traffic", "utm_medium", "lifecycle_stage",
+    "lead_status", "num_emails_clicked", "num_emails_opened",
+)
+TEAM_COLUMNS = (
+    "contact_id", "created_at", "updated_at", "team_id", "contact_owner_id", "traffic",
+    "lead_status", "last_activity_date",
+)
+DAILY_COLUMNS = ("contact_id", "created_at", "utm_campaign", "traffic", "lifecycle_stage")
+HOURLY_COLUMNS = ("contact_id", "created_at", "team_id", "lead_status")
+OWNER_COLUMNS = (
+    "contact_id", "created_at", "updated_at", "contact_owner_id", "lead_status", "last_activity_date",
+)
+CHANNEL_COLUMNS = ("contact_id", "traffic", "lifecycle_stage", "lead_status")
+RESPONSE_COLUMNS = ("contact_id", "created_at", "team_id", "last_activity_date")
+ENRICHMENT_COLUMNS = ("contact_id", "contact_owner_id")
+ORPHAN_COLUMNS = ("contact_id", "contact_owner_id", "team_id")
+
 
+def lead_source_columns(lead_columns) -> list[str]:
+    """Contact-table columns behind the given lead columns, in table order."""
+    wanted = {LEAD_SOURCES[c] for c in lead_columns} | set(CONTACT_KEY_COLUMNS)
+    return [c for c in CONTACT_COLUMNS if c in wanted]
 
-def current_versions(raw: DataFrame) -> DataFrame:
+
+def current_versions(raw: DataFrame, columns=None) -> DataFrame:
     """Newest version of every contact id that has a creation time (unsorted).
 
     Rows without ``createdAt`` are dropped before ranking, so an id whose newest row lacks a
-    creation time keeps an older row, and an id with none at all disappears.
+    creation time keeps an older row, and an id with none at all disappears. With ``columns``
+    the table is first projected to those columns (plus the keys): the scan then reads only
+    them, and ties on ``updatedAt`` are broken over exactly the columns kept, so the choice is
+    repeatable and never changes a result that reads only those columns.
     """
+    if columns is not None:
+        wanted = set(columns) | set(CONTACT_KEY_COLUMNS)
+        raw = raw.select(*[F.col(f"`{c}`") for c in raw.columns if c in wanted])
     with_created = filter_not_null(raw, ["createdAt"])
-    latest = latest_per_key(with_created, ["id"], "updatedAt", tie_break=_tie_break(with_created))
+    tie = [F.col(f"`{c}`").asc_nulls_last() for c in with_created.columns if c not in ("id", "updatedAt")]
+    latest = latest_per_key(with_created, ["id"], "updatedAt", tie_break=tie)
     return columns_first(latest, CONTACT_KEY_COLUMNS)
 
 
@@ -75,45 +134,31 @@ def clean_contacts(raw: DataFrame) -> DataFrame:
     return current_versions(raw).orderBy(F.col("createdAt").desc_nulls_last())
 
 
-def lead_table(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Lead table from the current contacts (built on the unsorted current versions)."""
-    return leads_from_current(current_versions(raw), as_of)
+def lead_table(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, columns=LEAD_COLUMNS) -> DataFrame:
+    """Lead table from the current contacts (built on the unsorted current versions).
+
+    ``columns`` names the lead columns to produce; only their source columns are read.
+    """
+    return leads_from_current(current_versions(raw, lead_source_columns(columns)), as_of, columns)
 
 
-def leads_from_current(c: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def leads_from_current(c: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, columns=LEAD_COLUMNS) -> DataFrame:
     """Lead columns of current contact versions (one row per contact).
 
     Renames CRM fields, casts the four integer-text counters (any non-integer text fails the
     query), ages each lead in calendar days to ``as_of`` and classifies the free-text traffic
     source into a marketing channel.
     """
+    derived = {
+        "num_notes": cast_int("num_notes"),
+        "num_emails_opened": cast_int("hs_email_open"),
+        "num_emails_clicked": cast_int("hs_email_click"),
+        "num_contacted_notes": cast_int("num_contacted_notes"),
+        "lead_age_in_days": age_in_days("createdAt", as_of),
+        "traffic": classify_channel("source_traffic"),
+    }
     return c.select(
-        F.col("id").alias("contact_id"),
-        F.col("createdAt").alias("created_at"),
-        F.col("updatedAt").alias("updated_at"),
-        "firstname",
-        "lastname",
-        "email",
-        F.col("hs_lead_status").alias("lead_status"),
-        "qualified_score",
-        "marketing_organic_lead_status",
-        F.col("lifecyclestage").alias("lifecycle_stage"),
-        F.col("hs_email_last_open_date").alias("last_email_open"),
-        F.col("hs_last_sales_activity_date").alias("last_activity_date"),
-        cast_int("num_notes").alias("num_notes"),
-        cast_int("hs_email_open").alias("num_emails_opened"),
-        cast_int("hs_email_click").alias("num_emails_clicked"),
-        cast_int("num_contacted_notes").alias("num_contacted_notes"),
-        "utm_campaign",
-        "utm_source",
-        "utm_medium",
-        "utm_term",
-        "utm_content",
-        "gclid",
-        F.col("hubspot_owner_id").alias("contact_owner_id"),
-        F.col("hubspot_team_id").alias("team_id"),
-        age_in_days("createdAt", as_of).alias("lead_age_in_days"),
-        classify_channel("source_traffic").alias("traffic"),
+        *[derived.get(name, F.col(LEAD_SOURCES[name])).alias(name) for name in LEAD_COLUMNS if name in set(columns)]
     )
 
 
@@ -311,8 +356,8 @@ def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "contact_versions")
 
 
-def _leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lead_table(_contacts(spark, data_dir))
+def _leads(spark: SparkSession, data_dir: str, columns=LEAD_COLUMNS) -> DataFrame:
+    return lead_table(_contacts(spark, data_dir), columns=columns)
 
 
 def clean_contacts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,12 +372,12 @@ def lead_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketing_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign funnel report over the current leads."""
-    return marketing_performance(_leads(spark, data_dir))
+    return marketing_performance(_leads(spark, data_dir, MARKETING_COLUMNS))
 
 
 def team_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team outcome report over the current leads, with owner names."""
-    leads = _leads(spark, data_dir)
+    leads = _leads(spark, data_dir, TEAM_COLUMNS)
     return team_performance(leads, read_table(spark, data_dir, "owners"))
 
 
@@ -343,34 +388,34 @@ def creation_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketing_performance_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily campaign and channel funnel."""
-    return marketing_performance_daily(_leads(spark, data_dir))
+    return marketing_performance_daily(_leads(spark, data_dir, DAILY_COLUMNS))
 
 
 def team_hourly_lead_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead volume per team, weekday and hour."""
-    return team_hourly_lead_volume(_leads(spark, data_dir))
+    return team_hourly_lead_volume(_leads(spark, data_dir, HOURLY_COLUMNS))
 
 
 def owner_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-owner outcomes and durations."""
-    return owner_performance(_leads(spark, data_dir))
+    return owner_performance(_leads(spark, data_dir, OWNER_COLUMNS))
 
 
 def channel_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-channel funnel."""
-    return channel_conversion(_leads(spark, data_dir))
+    return channel_conversion(_leads(spark, data_dir, CHANNEL_COLUMNS))
 
 
 def team_response_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-team response times."""
-    return team_response_times(_leads(spark, data_dir))
+    return team_response_times(_leads(spark, data_dir, RESPONSE_COLUMNS))
 
 
 def lead_owner_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads with owner names and teams."""
-    return lead_owner_enrichment(_leads(spark, data_dir), read_table(spark, data_dir, "owners"))
+    return lead_owner_enrichment(_leads(spark, data_dir, ENRICHMENT_COLUMNS), read_table(spark, data_dir, "owners"))
 
 
 def orphan_owner_leads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads whose owner is unknown."""
-    return orphan_owner_leads(_leads(spark, data_dir), read_table(spark, data_dir, "owners"))
+    return orphan_owner_leads(_leads(spark, data_dir, ORPHAN_COLUMNS), read_table(spark, data_dir, "owners"))

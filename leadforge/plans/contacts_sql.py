@@ -7,9 +7,20 @@ Ties between versions of a contact resolve the same way as in the Spark jobs: ne
 """
 
 from leadforge.functions.scalars import CHANNEL_RULES
-from leadforge.plans.contacts import CONTACT_COLUMNS
-
-_TIE_BREAK = ", ".join(f'"{c}" ASC NULLS LAST' for c in CONTACT_COLUMNS if c not in ("id", "updatedAt"))
+from leadforge.plans.contacts import (
+    CHANNEL_COLUMNS,
+    CONTACT_COLUMNS,
+    DAILY_COLUMNS,
+    ENRICHMENT_COLUMNS,
+    HOURLY_COLUMNS,
+    LEAD_COLUMNS,
+    MARKETING_COLUMNS,
+    ORPHAN_COLUMNS,
+    OWNER_COLUMNS,
+    RESPONSE_COLUMNS,
+    TEAM_COLUMNS,
+    lead_source_columns,
+)
 
 _CHANNEL_CASE = (
     "CASE "
@@ -19,29 +30,50 @@ _CHANNEL_CASE = (
     + " ELSE source_traffic END"
 )
 
-# Current version of each contact with a creation time, then the lead table over it.
-LEADS_CTE = f"""
-clean AS (
+_LEAD_EXPRESSIONS = {
+    "contact_id": "id",
+    "created_at": '"createdAt"',
+    "updated_at": '"updatedAt"',
+    "lead_status": "hs_lead_status",
+    "lifecycle_stage": "lifecyclestage",
+    "last_email_open": "hs_email_last_open_date",
+    "last_activity_date": "hs_last_sales_activity_date",
+    "num_notes": "CAST(num_notes AS BIGINT)",
+    "num_emails_opened": "CAST(hs_email_open AS BIGINT)",
+    "num_emails_clicked": "CAST(hs_email_click AS BIGINT)",
+    "num_contacted_notes": "CAST(num_contacted_notes AS BIGINT)",
+    "contact_owner_id": "hubspot_owner_id",
+    "team_id": "hubspot_team_id",
+    "lead_age_in_days": "CAST(date_diff('day', CAST(timezone('UTC', \"createdAt\") AS DATE), DATE '2026-01-10') AS INTEGER)",
+    "traffic": _CHANNEL_CASE,
+}
+
+
+def _tie_break(sources) -> str:
+    return ", ".join(f'"{c}" ASC NULLS LAST' for c in sources if c not in ("id", "updatedAt"))
+
+
+def _clean_cte(sources) -> str:
+    """Newest version per contact with a creation time, over the given table columns."""
+    cols = ", ".join(f'"{c}"' for c in sources)
+    return f"""clean AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY "updatedAt" DESC NULLS LAST, {_TIE_BREAK}) AS rn
+    SELECT {cols}, row_number() OVER (PARTITION BY id ORDER BY "updatedAt" DESC NULLS LAST, {_tie_break(sources)}) AS rn
     FROM contact_versions WHERE "createdAt" IS NOT NULL)
   WHERE rn = 1
-),
+)"""
+
+
+def leads_cte(columns=LEAD_COLUMNS) -> str:
+    """The lead table restricted to ``columns``, over the same current versions as the jobs."""
+    select = ",\n    ".join(f"{_LEAD_EXPRESSIONS.get(c, c)} AS {c}" for c in LEAD_COLUMNS if c in set(columns))
+    return f"""{_clean_cte(lead_source_columns(columns))},
 leads AS (
-  SELECT id AS contact_id, "createdAt" AS created_at, "updatedAt" AS updated_at,
-    firstname, lastname, email, hs_lead_status AS lead_status, qualified_score,
-    marketing_organic_lead_status, lifecyclestage AS lifecycle_stage,
-    hs_email_last_open_date AS last_email_open, hs_last_sales_activity_date AS last_activity_date,
-    CAST(num_notes AS BIGINT) AS num_notes, CAST(hs_email_open AS BIGINT) AS num_emails_opened,
-    CAST(hs_email_click AS BIGINT) AS num_emails_clicked,
-    CAST(num_contacted_notes AS BIGINT) AS num_contacted_notes,
-    utm_campaign, utm_source, utm_medium, utm_term, utm_content, gclid,
-    hubspot_owner_id AS contact_owner_id, hubspot_team_id AS team_id,
-    CAST(date_diff('day', CAST(timezone('UTC', "createdAt") AS DATE), DATE '2026-01-10') AS INTEGER) AS lead_age_in_days,
-    {_CHANNEL_CASE} AS traffic
+  SELECT {select}
   FROM clean
 )"""
 
+
 _DAYS = "CAST(trunc((epoch_us({end}) - epoch_us({start})) / 86400000000.0) AS BIGINT)"
 
 
@@ -50,17 +82,17 @@ def _days(start: str, end: str) -> str:
 
 
 CLEAN_CONTACTS_SQL = f"""
-WITH {LEADS_CTE}
+WITH {_clean_cte(CONTACT_COLUMNS)}
 SELECT * FROM clean ORDER BY "createdAt" DESC NULLS LAST
 """
 
 LEAD_TABLE_SQL = f"""
-WITH {LEADS_CTE}
+WITH {leads_cte(LEAD_COLUMNS)}
 SELECT * FROM leads
 """
 
 MARKETING_PERFORMANCE_SQL = f"""
-WITH {LEADS_CTE}
+WITH {leads_cte(MARKETING_COLUMNS)}
 SELECT utm_campaign, utm_source, traffic, utm_medium,
   count(DISTINCT contact_id) AS num_leads,
   count(DISTINCT CASE WHEN lifecycle_stage = 'customer' THEN contact_id END) AS num_contacts_converted,
@@ -72,7 +104,7 @@ GROUP BY utm_campaign, utm_source, traffic, utm_medium
 """
 
 TEAM_PERFORMANCE_SQL = f"""
-WITH {LEADS_CTE},
+WITH {leads_cte(TEAM_COLUMNS)},
 grouped AS (
   SELECT created_at, team_id, contact_owner_id, traffic,
     count(DISTINCT contact_id) AS total_leads,
@@ -99,7 +131,7 @@ FROM contact_versions ORDER BY date DESC NULLS LAST
 """
 
 MARKETING_PERFORMANCE_DAILY_SQL = f"""
-WITH {LEADS_CTE}
+WITH {leads_cte(DAILY_COLUMNS)}
 SELECT CAST(timezone('UTC', created_at) AS DATE) AS created_date, utm_campaign, traffic,
   count(DISTINCT contact_id) AS num_leads,
   count(DISTINCT CASE WHEN lifecycle_stage = 'customer' THEN contact_id END) AS num_contacts_converted,
@@ -109,7 +141,7 @@ GROUP BY 1, 2, 3
 """
 
 TEAM_HOURLY_LEAD_VOLUME_SQL = f"""
-WITH {LEADS_CTE}
+WITH {leads_cte(HOURLY_COLUMNS)}
 SELECT team_id, dayname(timezone('UTC', created_at)) AS day, CAST(hour(timezone('UTC', created_at)) AS INTEGER) AS hour,
   count(DISTINCT contact_id) AS total_leads,
   count(DISTINCT CASE WHEN lead_status = 'Retained' THEN contact_id END) AS leads_converted,
@@ -119,7 +151,7 @@ GROUP BY 1, 2, 3
 """
 
 OWNER_PERFORMANCE_SQL = f"""
-WITH {LEADS_CTE}
+WITH {leads_cte(OWNER_COLUMNS)}
 SELECT contact_owner_id,
   count(DISTINCT contact_id) AS total_leads,
   count(DISTINCT CASE WHEN lead_status = 'Retained' THEN contact_id END) AS leads_converted,
@@ -132,7 +164,7 @@ FROM leads GROUP BY contact_owner_id
 """
 
 CHANNEL_CONVERSION_SQL = f"""
-WITH {LEADS_CTE}
+WITH {leads_cte(CHANNEL_COLUMNS)}
 SELECT traffic,
   count(DISTINCT contact_id) AS num_leads,
   count(DISTINCT CASE WHEN lifecycle_stage = 'customer' THEN contact_id END) AS num_contacts_converted,
@@ -142,7 +174,7 @@ FROM leads GROUP BY traffic
 """
 
 TEAM_RESPONSE_TIMES_SQL = f"""
-WITH {LEADS_CTE}
+WITH {leads_cte(RESPONSE_COLUMNS)}
 SELECT team_id, count(DISTINCT contact_id) AS total_leads,
   count(DISTINCT CASE WHEN last_activity_date IS NOT NULL THEN contact_id END) AS leads_with_activity,
   avg({_days('created_at', 'CAST(last_activity_date AS TIMESTAMPTZ)')}) AS avg_lead_response_time
@@ -150,14 +182,14 @@ FROM leads WHERE team_id IS NOT NULL GROUP BY team_id
 """
 
 LEAD_OWNER_ENRICHMENT_SQL = f"""
-WITH {LEADS_CTE}
+WITH {leads_cte(ENRICHMENT_COLUMNS)}
 SELECT l.contact_id, l.contact_owner_id, o."firstName" AS "owner_firstName",
   o."lastName" AS "owner_lastName", o.teams AS team_name
 FROM leads l LEFT JOIN owners o ON o.id = l.contact_owner_id
 """
 
 ORPHAN_OWNER_LEADS_SQL = f"""
-WITH {LEADS_CTE}
+WITH {leads_cte(ORPHAN_COLUMNS)}
 SELECT contact_id, contact_owner_id, team_id FROM leads l
 WHERE contact_owner_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM owners o WHERE o.id = l.contact_owner_id)
 """
@@ -171,11 +203,11 @@ SELECT source_traffic, {_CHANNEL_CASE} AS traffic, count(*) AS versions
 FROM contact_versions GROUP BY source_traffic
 """
 
-_ALL_TIE_BREAK = ", ".join(f'"{c}" ASC NULLS LAST' for c in CONTACT_COLUMNS if c not in ("id", "updatedAt"))
+_LATEST_TIE_BREAK = _tie_break(("createdAt", "hs_lead_status", "lifecyclestage"))
 
 LATEST_VERSION_PER_CONTACT_SQL = f"""
 SELECT id, "createdAt", "updatedAt", hs_lead_status, lifecyclestage, versions FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "updatedAt" DESC NULLS LAST, {_ALL_TIE_BREAK}) AS rn,
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "updatedAt" DESC NULLS LAST, {_LATEST_TIE_BREAK}) AS rn,
     count(*) OVER (PARTITION BY id) AS versions
   FROM contact_versions)
 WHERE rn = 1

@@ -292,10 +292,11 @@ def slice_backfill(
 def report_refresh(spark: SparkSession, contacts: DataFrame, owners: DataFrame, out_dir: str) -> DataFrame:
     """Rebuild and store the marketing and team reports; intermediate results are not stored."""
     prepare(spark)
-    leads = reports.lead_table(contacts)
+    marketing = reports.marketing_performance(reports.lead_table(contacts, columns=reports.MARKETING_COLUMNS))
+    team = reports.team_performance(reports.lead_table(contacts, columns=reports.TEAM_COLUMNS), owners)
     stored = [
-        ("marketing_performance", materialize(reports.marketing_performance(leads), posixpath.join(out_dir, "marketing_performance"))),
-        ("team_performance", materialize(reports.team_performance(leads, owners), posixpath.join(out_dir, "team_performance"))),
+        ("marketing_performance", materialize(marketing, posixpath.join(out_dir, "marketing_performance"))),
+        ("team_performance", materialize(team, posixpath.join(out_dir, "team_performance"))),
     ]
     counted = [(name, spark.read.parquet(posixpath.join(out_dir, name)).count()) for name, _ in stored]
     return spark.createDataFrame(counted, "table_name string, rows bigint")
