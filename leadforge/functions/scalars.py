@@ -41,7 +41,7 @@ def _col(c: Column | str) -> Column:
 
 
 def is_integer_text(c: Column | str) -> Column:
-    """True when the text is a signed 64-bit integer literal; NULL for NULL input."""
+    """True when the text is a signed 64-bit integer literal (false for NULL)."""
     c = _col(c)
     return c.rlike(INTEGER_TEXT_PATTERN) & c.try_cast("long").isNotNull()
 
