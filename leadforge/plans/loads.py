@@ -331,20 +331,21 @@ def daily_refresh(
 
 
 def apply_schema_additions(spark: SparkSession, catalog: DataFrame, table_path: str) -> DataFrame:
-    """Add the latest catalog's missing columns to the contact table (creating it if absent).
+    """Add the latest catalog's missing columns to the contact table (creating it first if absent).
 
     Returns the added columns with their position in the deduplicated catalog list.
     """
     prepare(spark)
     names = latest_catalog_names(catalog)
     cut = catalog_columns(names)
-    existing = {c.lower() for c in table_schema(spark, table_path).fieldNames()} if table_exists(spark, table_path) else set()
+    prepare_contact_table(spark, table_path, [])
+    existing = {c.lower() for c in table_schema(spark, table_path).fieldNames()}
     additions = []
     for pos, c in enumerate(cut):
         if c.lower() not in existing:
             existing.add(c.lower())
             additions.append((c, pos))
-    prepare_contact_table(spark, table_path, names)
+    evolve_schema(spark, table_path, [(c, T.StringType()) for c, _ in additions])
     return spark.createDataFrame(additions, "column_name string, catalog_position int")
 
 
