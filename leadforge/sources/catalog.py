@@ -59,14 +59,24 @@ def latest_catalog(catalog: DataFrame) -> DataFrame:
     return scanned.join(F.broadcast(latest), scanned["fetched_at"] == latest["__latest"]).drop("__latest")
 
 
-def latest_catalog_names(catalog: DataFrame) -> list[str]:
-    """Names of the latest fetch in list order.
+def latest_catalog_names(catalog: DataFrame, require: tuple[str, ...] = (CHANGE_TIME_PROPERTY,)) -> list[str]:
+    """Names of the latest fetch in list order, each once, with required names appended.
 
     The catalog describes the table schema, so its size is that of the schema, not of the
-    data; collecting it to plan the projection is the same as reading table metadata.
+    data: the latest fetch's rows are read to the driver, as table metadata would be, to plan
+    the projection. An empty catalog gives no names.
     """
-    rows = latest_catalog(catalog).orderBy("ordinal").select("name").collect()
-    return [r["name"] for r in rows]
+    latest = catalog.agg(F.max("fetched_at").alias("m")).collect()[0]["m"]
+    if latest is None:
+        return []
+    rows = catalog.where(F.col("fetched_at") == F.lit(latest)).select("position", "name").orderBy("position").collect()
+    names: list[str] = []
+    seen: set[str] = set()
+    for r in rows:
+        if r["name"] not in seen:
+            seen.add(r["name"])
+            names.append(r["name"])
+    return names + [n for n in require if n not in seen]
 
 
 def cut_name(name: str, max_len: int) -> str:

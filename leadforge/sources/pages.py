@@ -52,11 +52,26 @@ PAGE_SCHEMA = T.StructType(
 )
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Spread page rows over all cores when the scan yields fewer splits than cores.
+
+    JSON parsing is CPU-bound; a landing of a few large files would otherwise parse in a few
+    tasks. A large landing already has many more splits than cores and is left as it is, so
+    its bodies are never shuffled.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Page rows with the parsed body: ``results`` (array of record texts, NULL when absent),
     ``records`` (0 when absent) and ``next_after`` (the cursor the page hands out)."""
     body = F.from_json(F.col("body"), BODY_SCHEMA)
-    parsed = pages.withColumn("__body", body)
+    parsed = spread_for_parsing(pages).withColumn("__body", body)
     results = F.col("__body.results")
     return parsed.select(
         *[c for c in pages.columns],
