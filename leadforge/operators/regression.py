@@ -87,13 +87,17 @@ def fit_least_squares(
 
     levels: dict[str, list[str]] = {}
     counts: dict[str, list[int]] = {}
+    budget = max_features - len(numeric)
     for c in categorical:
-        rows = df.groupBy(c).agg(F.count(F.lit(1)).alias("n")).orderBy(c).collect()
+        # At most one row past the remaining budget is read, so an oversized design fails
+        # before its level list could crowd the driver.
+        rows = df.groupBy(c).agg(F.count(F.lit(1)).alias("n")).orderBy(c).limit(budget + 1).collect()
+        budget -= len(rows)
+        if budget < 0:
+            raise ValueError(f"design has more than the {max_features} features the solver accepts")
         levels[c] = [r[c] for r in rows]
         counts[c] = [int(r["n"]) for r in rows]
     p = sum(len(v) for v in levels.values()) + len(numeric)
-    if p > max_features:
-        raise ValueError(f"design has {p} features, more than the {max_features} the solver accepts")
 
     # Pass 2: moments per combination of levels, with shifted numerics and label.
     shifted = df.select(
@@ -107,13 +111,16 @@ def fit_least_squares(
         aggs.append(F.sum(F.col(a) * F.col(label)).alias(f"__xy_{a}"))
         for b in numeric[i:]:
             aggs.append(F.sum(F.col(a) * F.col(b)).alias(_sq(a, b)))
-    cells = shifted.groupBy(*categorical).agg(*aggs).collect()
+    # One row per combination of levels that occurs: never more than p² of them, the size of
+    # the Gram matrix the driver holds anyway.
+    cell_limit = max(p * p, 1)
+    cells = shifted.groupBy(*categorical).agg(*aggs).limit(cell_limit + 1).collect()
+    if len(cells) > cell_limit:
+        raise ValueError(f"more than {cell_limit} combinations of levels; the design is too wide to solve")
 
-    offsets = {}
     pos = 0
     index: dict[str, dict[str, int]] = {}
     for c in categorical:
-        offsets[c] = pos
         index[c] = {lvl: pos + i for i, lvl in enumerate(levels[c])}
         pos += len(levels[c])
     num_pos = {c: pos + i for i, c in enumerate(numeric)}

@@ -164,12 +164,6 @@ def duplicate_groups(df: DataFrame, keep: Sequence[str], count_name: str = "copi
     return counted.where(F.col(count_name) > 1).select(*keep, count_name)
 
 
-def first_wins(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Rows of ``df`` ranked first within ``keys`` by ``order`` (ties broken by ``order``)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
-
-
 def exclusive_running_max(
     df: DataFrame, order_col: str, value_col: str, out_col: str, partitions: int | None = None
 ) -> DataFrame:

@@ -149,8 +149,10 @@ def cursor_chain_audit(pages: DataFrame) -> DataFrame:
 def replayed_page_audit(pages: DataFrame) -> DataFrame:
     """Pages whose body equals, byte for byte, that of an earlier landed page.
 
-    Bodies are compared through their SHA-256 digest and length, so the window that finds each
-    body's first landing shuffles a few fixed-size columns instead of the bodies themselves.
+    Bodies are compared through their SHA-256 digest and length, so only fixed-size columns
+    are shuffled, never the bodies. Each body's first landing is found by an aggregation that
+    combines map-side (a body replayed very many times reduces to one row per task before the
+    shuffle) and is joined back to the pages.
     """
     parsed = parse_pages(pages).select(
         "page_id",
@@ -159,8 +161,8 @@ def replayed_page_audit(pages: DataFrame) -> DataFrame:
         F.sha2("body", 256).alias("__digest"),
         F.length("body").alias("__len"),
     )
-    w = Window.partitionBy("__digest", "__len")
-    with_first = parsed.withColumn("__first", F.min(F.struct("landed_at", "page_id")).over(w))
+    firsts = parsed.groupBy("__digest", "__len").agg(F.min(F.struct("landed_at", "page_id")).alias("__first"))
+    with_first = parsed.join(firsts, ["__digest", "__len"])
     replays = with_first.where(F.col("__first.page_id") != F.col("page_id"))
     delay = (F.unix_micros("landed_at") - F.unix_micros(F.col("__first.landed_at"))) / F.lit(1_000_000.0)
     return replays.select(

@@ -128,11 +128,6 @@ def rejection_reason() -> Column:
     )
 
 
-def has_usable_id() -> Column:
-    """True when a scanned record carries a non-empty id."""
-    return F.col("id").isNotNull() & (F.trim(F.col("id")) != "")
-
-
 def envelope_instants() -> list[Column]:
     """Parsed ``createdAt`` / ``updatedAt`` instants of a scanned record."""
     return [
