@@ -11,6 +11,8 @@ import pytest
 
 from leadforge.operators.regression import fit_least_squares, predict
 from leadforge.plans import settlement as S
+from leadforge.plans import settlement_sql as Q
+from tests.compare import assert_same_rows
 
 NUMERIC = list(S.NUMERIC)
 
@@ -202,3 +204,26 @@ def test_csv_roundtrip_profile(spark, sf001):
             "double" if c == "Amount" else ("date" if c == "filed_on" else "string")
         )
         assert got[c] == (expected, int(pdf[c].isna().sum())), c
+
+
+WITH_SQL = [
+    (S.settlement_complete_cases_job, Q.SETTLEMENT_COMPLETE_CASES_SQL),
+    (S.settlement_split_job, Q.SETTLEMENT_SPLIT_SQL),
+    (S.settlement_amounts_by_make_job, Q.SETTLEMENT_AMOUNTS_BY_MAKE_SQL),
+    (S.defect_rates_by_make_job, Q.DEFECT_RATES_BY_MAKE_SQL),
+    (S.case_duplicate_audit_job, Q.CASE_DUPLICATE_AUDIT_SQL),
+    (S.amount_year_trend_job, Q.AMOUNT_YEAR_TREND_SQL),
+    (S.make_level_effects_job, Q.MAKE_LEVEL_EFFECTS_SQL),
+    (S.alias_conflict_check_job, Q.ALIAS_CONFLICT_CHECK_SQL),
+    (S.case_vehicle_normalization_job, Q.CASE_VEHICLE_NORMALIZATION_SQL),
+    (S.weights_normalized_view_job, Q.WEIGHTS_NORMALIZED_VIEW_SQL),
+    (S.settlement_design_columns_job, Q.SETTLEMENT_DESIGN_COLUMNS_SQL),
+    (S.settlement_scoring_job, Q.SETTLEMENT_SCORING_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", WITH_SQL, ids=[j.__name__ for j, _ in WITH_SQL])
+def test_matches_reference_sql(spark, data_root, folder, job, sql):
+    d = os.path.join(data_root, folder)
+    assert_same_rows(job(spark, d), sql, d)
