@@ -10,8 +10,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from leadforge.plans import page_audits as pa
+from leadforge.plans import page_audits_sql as Q
 from leadforge.sources.catalog import column_name_truncation
 from tests import brute
+from tests.compare import assert_same_rows
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -220,3 +222,27 @@ def test_catalog_scan_truncation_and_replay(spark, data_root, folder):
             replay.append((col, len(replay), fetched))
     got = sorted(tuple(r) for r in pa.catalog_schema_replay_job(spark, d).collect())
     assert got == sorted(replay, key=lambda r: (r[0], r[1]))
+
+
+WITH_SQL = [
+    (pa.rejected_records_job, Q.REJECTED_RECORDS_SQL),
+    (pa.change_time_normalization_job, Q.CHANGE_TIME_NORMALIZATION_SQL),
+    (pa.changed_in_window_job, Q.CHANGED_IN_WINDOW_SQL),
+    (pa.property_flatten_job, Q.PROPERTY_FLATTEN_SQL),
+    (pa.cursor_chain_audit_job, Q.CURSOR_CHAIN_AUDIT_SQL),
+    (pa.replayed_page_audit_job, Q.REPLAYED_PAGE_AUDIT_SQL),
+    (pa.page_table_reconciliation_job, Q.PAGE_TABLE_RECONCILIATION_SQL),
+    (pa.current_load_marks_job, Q.CURRENT_LOAD_MARKS_SQL),
+    (pa.property_catalog_scan_job, Q.PROPERTY_CATALOG_SCAN_SQL),
+    (pa.column_name_truncation_job, Q.COLUMN_NAME_TRUNCATION_SQL),
+    (pa.change_high_water_mark_job, Q.CHANGE_HIGH_WATER_MARK_SQL),
+    (pa.extraction_slices_job, Q.EXTRACTION_SLICES_SQL),
+    (pa.late_record_audit_job, Q.LATE_RECORD_AUDIT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job,sql", WITH_SQL, ids=[j.__name__ for j, _ in WITH_SQL])
+def test_matches_reference_sql(spark, data_root, folder, job, sql):
+    d = _dir(data_root, folder)
+    assert_same_rows(job(spark, d), sql, d)
