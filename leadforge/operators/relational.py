@@ -47,6 +47,16 @@ def latest_per_key(
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
+def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
+    """Exact number of distinct non-NULL ``col`` values per group; NULL keys form groups.
+
+    Planned as two aggregations (distinct pairs, then counts), each combining map-side, so a
+    group holding a large share of the rows never gathers its values in one task.
+    """
+    pairs = df.select(*keys, col).where(F.col(col).isNotNull()).distinct()
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias or f"distinct_{col}"))
+
+
 def distinct_values(df: DataFrame, *cols: Column | str) -> DataFrame:
     """Distinct values (NULL included) of the given expressions."""
     return df.select(*cols).distinct()

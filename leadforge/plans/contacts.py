@@ -103,6 +103,7 @@ CHANNEL_COLUMNS = ("contact_id", "traffic", "lifecycle_stage", "lead_status")
 RESPONSE_COLUMNS = ("contact_id", "created_at", "team_id", "last_activity_date")
 ENRICHMENT_COLUMNS = ("contact_id", "contact_owner_id")
 ORPHAN_COLUMNS = ("contact_id", "contact_owner_id", "team_id")
+TEAM_NAME_COLUMNS = ("contact_id", "contact_owner_id", "lead_status", "lifecycle_stage")
 
 
 def lead_source_columns(lead_columns) -> list[str]:
@@ -347,6 +348,29 @@ def orphan_owner_leads(leads: DataFrame, owners: DataFrame) -> DataFrame:
     return base.join(known, base["contact_owner_id"] == known["__owner"], "left_anti")
 
 
+def owner_team_rollup(leads: DataFrame, owners: DataFrame) -> DataFrame:
+    """Leads, customers, conversions and losses per team name of each lead's owner.
+
+    Each lead counts once for every distinct team name its owner rows list (a repeated owner
+    row does not count it twice); leads whose owner is unknown or lists no team fall in the
+    NULL team. The owner side is broadcast after a size check, and leads are deduplicated per
+    team before counting, both steps combining map-side.
+    """
+    owner_teams = owners.select(
+        F.col("id").alias("__owner"), F.explode_outer("teams").alias("team_name")
+    )
+    joined = left_join_dimension(
+        leads.select(*TEAM_NAME_COLUMNS), owner_teams, "contact_owner_id", "__owner", [("team_name", "team_name")]
+    )
+    per_team = joined.select("team_name", "contact_id", "lead_status", "lifecycle_stage").distinct()
+    return per_team.groupBy("team_name").agg(
+        F.count(F.lit(1)).alias("total_leads"),
+        count_if(F.col("lifecycle_stage") == "customer").alias("customers"),
+        count_if(F.col("lead_status") == "Retained").alias("leads_converted"),
+        count_if(F.col("lead_status") == "Lost").alias("leads_lost"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs: (spark, data_dir) -> DataFrame
 
@@ -419,3 +443,9 @@ def lead_owner_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_owner_leads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads whose owner is unknown."""
     return orphan_owner_leads(_leads(spark, data_dir, ORPHAN_COLUMNS), read_table(spark, data_dir, "owners"))
+
+
+def owner_team_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead outcomes per owner team name."""
+    leads = _leads(spark, data_dir, TEAM_NAME_COLUMNS)
+    return owner_team_rollup(leads, read_table(spark, data_dir, "owners"))

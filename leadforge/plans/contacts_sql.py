@@ -19,6 +19,7 @@ from leadforge.plans.contacts import (
     OWNER_COLUMNS,
     RESPONSE_COLUMNS,
     TEAM_COLUMNS,
+    TEAM_NAME_COLUMNS,
     lead_source_columns,
 )
 
@@ -245,3 +246,16 @@ SELECT id, sum(copies)::BIGINT AS owner_rows, count(*) AS distinct_rows
 FROM (SELECT *, count(*) AS copies FROM owners GROUP BY ALL)
 GROUP BY id HAVING sum(copies) > 1
 """
+
+OWNER_TEAM_ROLLUP_SQL = f"""
+WITH {leads_cte(TEAM_NAME_COLUMNS)},
+owner_teams AS (SELECT id, unnest(CASE WHEN teams IS NULL OR len(teams) = 0 THEN [NULL] ELSE teams END) AS team_name FROM owners),
+per_team AS (
+  SELECT DISTINCT o.team_name, l.contact_id, l.lead_status, l.lifecycle_stage
+  FROM leads l LEFT JOIN owner_teams o ON o.id = l.contact_owner_id)
+SELECT team_name, count(*) AS total_leads,
+  count(*) FILTER (WHERE lifecycle_stage = 'customer') AS customers,
+  count(*) FILTER (WHERE lead_status = 'Retained') AS leads_converted,
+  count(*) FILTER (WHERE lead_status = 'Lost') AS leads_lost
+FROM per_team GROUP BY team_name
+"""

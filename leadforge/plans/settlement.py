@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leadforge.operators.regression import LinearFit, fit_least_squares, predict
 from leadforge.operators.relational import bounded_broadcast
 from leadforge.session import new_work_dir, prepare, read_table
+from leadforge.sources.files import MISSING_TOKENS, scan_csv, write_csv
 
 CATEGORICAL = ("Make", "Model")
 NUMERIC = ("Year", "Transmission", "Engine", "Electrical", "Brakes", "Structural", "HVAC")
@@ -28,9 +29,6 @@ TEST_MODULUS = 5
 # Accuracy of percentile_approx: rank error at most rows / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
-# Tokens read as missing when settlement cases come back from CSV.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL")
-
 # Feature names of exported coefficient tables.
 INTERCEPT = "Intercept"
 
@@ -88,7 +86,7 @@ def coefficient_table(spark: SparkSession, fit: LinearFit) -> DataFrame:
 
 def write_coefficients_csv(coefficients: DataFrame, path: str) -> None:
     """Write a coefficient table as one headed CSV without an index, replacing earlier output."""
-    coefficients.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    write_csv(coefficients, path, single_file=True)
 
 
 def design_columns(spark: SparkSession, fit: LinearFit) -> DataFrame:
@@ -272,6 +270,20 @@ def case_vehicle_normalization(cases: DataFrame, aliases: DataFrame) -> DataFram
     )
 
 
+def alias_coverage_by_make(cases: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per entered make: cases, cases with a vehicle text, and how many the alias table resolves."""
+    n = normalize_vehicles(cases, aliases)
+    agg = n.groupBy("Make").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.count("vehicle").alias("with_vehicle"),
+        F.count(F.when(F.col("__matched"), 1)).alias("matched_cases"),
+    )
+    return agg.select(
+        "Make", "cases", "with_vehicle", "matched_cases",
+        F.try_divide(F.col("matched_cases").cast("double"), F.col("with_vehicle").cast("double")).alias("match_rate"),
+    )
+
+
 def normalized_training_rows(cases: DataFrame, aliases: DataFrame) -> DataFrame:
     """Training rows with Make and Model replaced by the matched alias where there is one."""
     n = normalize_vehicles(training_rows(cases), aliases)
@@ -359,42 +371,15 @@ def defect_rates_by_make(cases: DataFrame) -> DataFrame:
 def csv_roundtrip_profile(cases: DataFrame, folder: str) -> DataFrame:
     """Write cases as a headed CSV (NULL as NA), read them back with inferred types, profile.
 
-    Type inference runs over the whole file as one Spark aggregation: a column is bigint when
-    every present value is integer text fitting 64 bits, double when every value reads as a
-    number, date when every value is a yyyy-MM-dd date, and string otherwise.
+    Type inference runs over the whole file as one Spark aggregation (see ``scan_csv``).
     """
     spark = cases.sparkSession
     path = posixpath.join(folder, "cases_csv")
-    cases.write.mode("overwrite").option("header", True).option("nullValue", "NA").option(
-        "dateFormat", "yyyy-MM-dd"
-    ).csv(path)
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cleaned = raw.select(
-        *[F.when(F.col(f"`{c}`").isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
-    )
-    checks = []
-    for c in raw.columns:
-        v = F.col(f"`{c}`")
-        checks += [
-            F.count(v).alias(f"{c}__present"),
-            F.count(F.when(v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("long").isNotNull(), 1)).alias(f"{c}__long"),
-            F.count(F.when(v.try_cast("double").isNotNull(), 1)).alias(f"{c}__double"),
-            F.count(F.when(v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & v.try_cast("date").isNotNull(), 1)).alias(f"{c}__date"),
-            F.count(F.when(v.isNull(), 1)).alias(f"{c}__null"),
-        ]
-    stats = cleaned.agg(*checks)
-    rows = []
-    for c in raw.columns:
-        present = F.col(f"`{c}__present`")
-        data_type = (
-            F.when(present == 0, F.lit("string"))
-            .when(F.col(f"`{c}__long`") == present, F.lit("bigint"))
-            .when(F.col(f"`{c}__double`") == present, F.lit("double"))
-            .when(F.col(f"`{c}__date`") == present, F.lit("date"))
-            .otherwise(F.lit("string"))
-        )
-        rows.append(F.struct(F.lit(c).alias("column_name"), data_type.alias("data_type"), F.col(f"`{c}__null`").alias("null_rows")))
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    write_csv(cases, path, null_value="NA")
+    back = scan_csv(spark, path)
+    nulls = back.agg(*[F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(c) for c in back.columns]).collect()[0]
+    rows = [(f.name, f.dataType.simpleString(), int(nulls[f.name])) for f in back.schema.fields]
+    return spark.createDataFrame(rows, "column_name string, data_type string, null_rows bigint")
 
 
 # ---------------------------------------------------------------------------------------
@@ -510,3 +495,9 @@ def settlement_csv_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFram
     """CSV export and typed read-back profile of the cases."""
     cases = _cases(spark, data_dir)
     return csv_roundtrip_profile(cases, new_work_dir(spark, "settlement-csv"))
+
+
+def alias_coverage_by_make_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each make's vehicle texts the alias table resolves."""
+    cases = _cases(spark, data_dir)
+    return alias_coverage_by_make(cases, read_table(spark, data_dir, "vehicle_aliases"))

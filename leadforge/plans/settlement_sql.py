@@ -142,3 +142,11 @@ LEFT JOIN w mk ON mk.layout = k.layout AND mk.kind = 'make' AND mk.level = k.mak
 LEFT JOIN w md ON md.layout = k.layout AND md.kind = 'model' AND md.level = k.model_key
 LEFT JOIN numeric_terms nt ON nt.rid = k.rid AND nt.layout = k.layout
 """
+
+ALIAS_COVERAGE_BY_MAKE_SQL = f"""
+WITH n AS ({CASE_VEHICLE_NORMALIZATION_SQL.replace("SELECT c.case_id, c.vehicle,", 'SELECT c.case_id, c."Make", c.vehicle,')})
+SELECT "Make", count(*) AS cases, count(vehicle) AS with_vehicle,
+  count(*) FILTER (WHERE matched) AS matched_cases,
+  CASE WHEN count(vehicle) = 0 THEN NULL ELSE (count(*) FILTER (WHERE matched))::DOUBLE / count(vehicle) END AS match_rate
+FROM n GROUP BY "Make"
+"""

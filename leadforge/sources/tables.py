@@ -101,8 +101,15 @@ def append_rows(df: DataFrame, path: str, name: str = "append") -> int:
     return int(obs.get.get("rows", 0))
 
 
-def materialize(df: DataFrame, path: str) -> int:
-    """Store a result as a table, replacing earlier contents; returns the stored row count."""
+def materialize(df: DataFrame, path: str, mode: str = "table") -> int | None:
+    """Store a result, replacing earlier contents; returns the stored row count.
+
+    ``mode="table"`` writes a Parquet table at ``path``; ``mode="ephemeral"`` stores nothing
+    and only registers the result as a temporary view named ``path`` for later queries.
+    """
+    if mode == "ephemeral":
+        df.createOrReplaceTempView(path)
+        return None
     obs = Observation(f"materialize-{uuid.uuid4().hex[:8]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get.get("rows", 0))

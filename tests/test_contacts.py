@@ -126,6 +126,7 @@ REPORTS = [
     (contact_audits.integer_text_audit_job, contacts_sql.INTEGER_TEXT_AUDIT_SQL),
     (contact_audits.status_value_profile_job, contacts_sql.STATUS_VALUE_PROFILE_SQL),
     (contact_audits.owner_dimension_check_job, contacts_sql.OWNER_DIMENSION_CHECK_SQL),
+    (contacts.owner_team_rollup_job, contacts_sql.OWNER_TEAM_ROLLUP_SQL),
 ]
 
 
@@ -188,3 +189,14 @@ def test_response_time_quantiles_within_rank_tolerance(spark, sf001):
             tol = max(1, int(0.01 * n))
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_owner_team_rollup_counts_each_lead_once_per_team(spark, hand_contacts):
+    # Made-up owners for the test: o1 is listed twice with the same team.
+    owners = spark.createDataFrame(
+        [("o1", "Ada", "Ray", ["North"]), ("o1", "Ada", "Ray", ["North"]), ("o9", None, "Lee", [])],
+        "id string, firstName string, lastName string, teams array<string>",
+    )
+    leads = contacts.lead_table(hand_contacts, as_of="2024-01-10", columns=contacts.TEAM_NAME_COLUMNS)
+    got = {r["team_name"]: tuple(r)[1:] for r in contacts.owner_team_rollup(leads, owners).collect()}
+    assert got == {"North": (3, 1, 1, 1), None: (2, 0, 0, 0)}
