@@ -1,0 +1,202 @@
+"""Campaign funnel maintained incrementally from landed pages.
+
+Each contact's newest version (greatest updatedAt, NULL last; ties to the later page and
+record) is kept in the state store by ``applyInPandasWithState``. When a micro-batch brings a
+newer version, the operator emits two deltas: the retraction of the contact's old
+contribution to its report group and the contribution of the new version. Each micro-batch
+folds its deltas into a small table of per-group sums, written as a new version folder
+``counts/v=<batch>`` derived from the previous version, so a replayed batch rewrites the
+same version. The work per batch grows with that batch's changes and the number of report
+groups, not with the history of the stream.
+"""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from leadforge.functions import classify_channel, is_integer_text, safe_divide
+
+GROUP_KEYS = ("utm_campaign", "utm_source", "traffic", "utm_medium")
+
+# Newest version kept per contact: its ordering key and what it contributes to the report.
+STATE_DDL = (
+    "has_updated boolean, updated_micros long, page_id long, record_index int, "
+    "utm_campaign string, utm_source string, traffic string, utm_medium string, "
+    "converted int, lost int, clicked long, opened long, bad_count_text string"
+)
+
+DELTA_DDL = (
+    "utm_campaign string, utm_source string, traffic string, utm_medium string, "
+    "sign int, converted int, lost int, clicked long, opened long"
+)
+
+COUNTS_DDL = (
+    "utm_campaign string, utm_source string, traffic string, utm_medium string, leads long, "
+    "converted long, lost long, clicked_sum long, clicked_n long, opened_sum long, opened_n long"
+)
+
+_STATE_FIELDS = [f.split(" ")[0] for f in STATE_DDL.split(", ")]
+_DELTA_FIELDS = [f.split(" ")[0] for f in DELTA_DDL.split(", ")]
+
+
+def funnel_inputs(records: DataFrame) -> DataFrame:
+    """Per landed record with an id and a creation time: ordering key and funnel fields.
+
+    The channel rule and the integer reads run here, in the JVM; a counter text that is not
+    an integer is carried along and fails the query only if it ends up in a contact's newest
+    version, as the batch report would.
+    """
+    def counter(name: str):
+        c = F.col(name)
+        return F.when(is_integer_text(c), c.try_cast("long"))
+
+    def bad(name: str):
+        c = F.col(name)
+        return F.when(c.isNotNull() & ~is_integer_text(c), c)
+
+    return records.select(
+        "id",
+        F.col("updatedAt").isNotNull().alias("has_updated"),
+        F.coalesce(F.unix_micros("updatedAt"), F.lit(0)).alias("updated_micros"),
+        "page_id",
+        "record_index",
+        "utm_campaign",
+        "utm_source",
+        classify_channel("source_traffic").alias("traffic"),
+        "utm_medium",
+        F.coalesce((F.col("lifecyclestage") == "customer").cast("int"), F.lit(0)).alias("converted"),
+        F.coalesce((F.col("hs_lead_status") == "Lost").cast("int"), F.lit(0)).alias("lost"),
+        counter("hs_email_click").alias("clicked"),
+        counter("hs_email_open").alias("opened"),
+        F.coalesce(bad("hs_email_click"), bad("hs_email_open")).alias("bad_count_text"),
+    )
+
+
+def _value(v):
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v.item() if hasattr(v, "item") else v
+
+
+def _rank(row) -> tuple:
+    return (bool(row["has_updated"]), int(row["updated_micros"]), int(row["page_id"]), int(row["record_index"]))
+
+
+def _contribution(row: dict, sign: int) -> dict | None:
+    if row["utm_campaign"] is None:
+        return None
+    out = {k: row[k] for k in GROUP_KEYS}
+    out.update(sign=sign, converted=int(row["converted"]), lost=int(row["lost"]),
+               clicked=row["clicked"], opened=row["opened"])
+    return out
+
+
+def newest_version_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep one contact's newest version; emit the retraction and the new contribution."""
+    best = None
+    for pdf in batches:
+        for rec in pdf.to_dict("records"):
+            rec = {k: _value(v) for k, v in rec.items()}
+            if best is None or _rank(rec) > _rank(best):
+                best = rec
+    rows = []
+    if best is not None:
+        old = dict(zip(_STATE_FIELDS, state.get)) if state.exists else None
+        if old is None or _rank(best) > _rank(old):
+            if best["bad_count_text"] is not None:
+                raise ValueError(f"not an integer: '{best['bad_count_text']}'")
+            if old is not None:
+                rows.append(_contribution(old, -1))
+            rows.append(_contribution(best, 1))
+            state.update(tuple(best[f] for f in _STATE_FIELDS))
+    rows = [r for r in rows if r is not None]
+    yield pd.DataFrame(rows, columns=_DELTA_FIELDS)
+
+
+def funnel_deltas(records: DataFrame) -> DataFrame:
+    """Streaming deltas of the funnel report from records with an id and a creation time."""
+    inputs = funnel_inputs(records)
+    return inputs.groupBy("id").applyInPandasWithState(
+        newest_version_deltas, DELTA_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def fold_deltas(previous: DataFrame, deltas: DataFrame) -> DataFrame:
+    """New per-group sums: previous sums plus this batch's deltas; empty groups drop out."""
+    signed = deltas.select(
+        *GROUP_KEYS,
+        F.col("sign").cast("long").alias("leads"),
+        (F.col("sign") * F.col("converted")).cast("long").alias("converted"),
+        (F.col("sign") * F.col("lost")).cast("long").alias("lost"),
+        F.coalesce(F.col("sign") * F.col("clicked"), F.lit(0)).cast("long").alias("clicked_sum"),
+        F.when(F.col("clicked").isNotNull(), F.col("sign")).otherwise(0).cast("long").alias("clicked_n"),
+        F.coalesce(F.col("sign") * F.col("opened"), F.lit(0)).cast("long").alias("opened_sum"),
+        F.when(F.col("opened").isNotNull(), F.col("sign")).otherwise(0).cast("long").alias("opened_n"),
+    )
+    sums = [c for c in COUNTS_DDL.split(", ")[len(GROUP_KEYS):]]
+    names = [s.split(" ")[0] for s in sums]
+    merged = previous.select(*GROUP_KEYS, *names).unionByName(signed).groupBy(*GROUP_KEYS).agg(
+        *[F.sum(n).alias(n) for n in names]
+    )
+    return merged.where(F.col("leads") > 0)
+
+
+def report_from_counts(counts: DataFrame) -> DataFrame:
+    """The funnel report (columns of the batch report) from per-group sums."""
+    clicked = F.when(F.col("clicked_n") > 0, F.col("clicked_sum"))
+    opened = F.when(F.col("opened_n") > 0, F.col("opened_sum"))
+    return counts.select(
+        *GROUP_KEYS,
+        F.col("leads").alias("num_leads"),
+        F.col("converted").alias("num_contacts_converted"),
+        F.col("lost").alias("num_lost_leads"),
+        safe_divide("converted", "leads").alias("conversion_rate"),
+        safe_divide(clicked, opened).alias("email_click_through_rate"),
+    )
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def _counts_at(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    versions = [v for v in _versions(spark, path) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], COUNTS_DDL)
+    return spark.read.parquet(posixpath.join(path, f"v={versions[-1]}"))
+
+
+def maintain_funnel(spark: SparkSession, records: DataFrame, out_dir: str, run) -> DataFrame:
+    """Run the incremental funnel over a stream of records and return the current report.
+
+    ``run(query_builder, checkpoint)`` starts the streaming query and waits for it.
+    """
+    counts_path = posixpath.join(out_dir, "counts")
+
+    def process(deltas: DataFrame, batch_id: int) -> None:
+        previous = _counts_at(spark, counts_path, before=batch_id)
+        fold_deltas(previous, deltas).write.mode("overwrite").parquet(posixpath.join(counts_path, f"v={batch_id}"))
+
+    run(funnel_deltas(records).writeStream.outputMode("append").foreachBatch(process), posixpath.join(out_dir, "_checkpoint"))
+    return report_from_counts(_counts_at(spark, counts_path))

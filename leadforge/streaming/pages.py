@@ -8,9 +8,10 @@ batch is replayed after a failure, its partition is rewritten rather than append
 * ``resumable_page_ingest``: flattened records into a sink table, plus per-page statistics.
 * ``streaming_landing_monitor``: per-day page, record and rejection counts; replayed pages are
   resolved on read from compact per-batch digests, so arrival order does not matter.
-* ``streaming_latest_contacts`` / ``streaming_marketing_performance``: newest version per
-  contact kept in the state store by a streaming aggregation (update mode); changed contacts
-  are written to a change log, and the funnel report is rebuilt from it after each batch.
+* ``streaming_latest_contacts``: newest version per contact kept in the state store by a
+  streaming aggregation (update mode); changed contacts are written to a change log.
+* ``streaming_marketing_performance``: the funnel report maintained incrementally from
+  retractions and new contributions of contacts whose newest version changed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadforge.plans import contacts as reports
 from leadforge.plans.loads import catalog_columns, flatten_for_table
 from leadforge.session import new_work_dir, prepare, read_table
 from leadforge.sources.catalog import latest_catalog_names
@@ -36,6 +36,7 @@ from leadforge.sources.pages import (
     scan_record_pages,
 )
 from leadforge.sources.tables import read_table_at, table_exists
+from leadforge.streaming.funnel import maintain_funnel
 
 # Properties carried into the lead columns by the streaming funnel report.
 FUNNEL_PROPERTIES = (
@@ -297,43 +298,18 @@ def streaming_latest_contacts(
     )
 
 
-def _leads_from_latest(latest: DataFrame) -> DataFrame:
-    """Lead columns from the newest flattened version of each contact."""
-    contacts = latest.select(
-        "id",
-        F.col("best.createdAt").alias("createdAt"),
-        F.col("best.updatedAt").alias("updatedAt"),
-        *[F.col(f"best.{p}").alias(p) for p in FUNNEL_PROPERTIES],
-    )
-    return reports.leads_from_current(contacts)
-
-
 def streaming_marketing_performance(
     spark: SparkSession, landing_dir: str, out_dir: str, file_pattern: str | None = None
 ) -> DataFrame:
-    """Campaign funnel maintained from landed pages: after every micro-batch the stored report
-    is rebuilt from the newest version of each contact that has a creation time."""
+    """Campaign funnel maintained incrementally from landed pages (see ``streaming.funnel``).
+
+    Records without an id or without a creation time are left out; each contact's newest
+    version by updatedAt (late records included) counts once, as in the batch report.
+    """
     prepare(spark)
-    log_path = posixpath.join(out_dir, "changes")
-    report_path = posixpath.join(out_dir, "marketing_performance")
-    payload = ("createdAt", *FUNNEL_PROPERTIES)
     stream = read_page_stream(spark, landing_dir, file_pattern)
-    state = _latest_state(_contact_records(stream, FUNNEL_PROPERTIES, True), payload)
-    fields = ",".join(f"{p}:string" for p in FUNNEL_PROPERTIES)
-    ddl = (
-        "id string, best struct<has_updated:boolean,updatedAt:timestamp,page_id:bigint,record_index:int,"
-        f"createdAt:timestamp,{fields}>, batch_id bigint"
-    )
-
-    def process(changed: DataFrame, batch_id: int) -> None:
-        _write_batch(changed, log_path, batch_id)
-        report = reports.marketing_performance(_leads_from_latest(_changelog_latest(spark, log_path, ddl)))
-        report.write.mode("overwrite").parquet(report_path)
-
-    _run(state.writeStream.outputMode("update").foreachBatch(process), posixpath.join(out_dir, "_checkpoint"))
-    if table_exists(spark, report_path):
-        return spark.read.parquet(report_path)
-    return reports.marketing_performance(_leads_from_latest(_changelog_latest(spark, log_path, ddl)))
+    records = _contact_records(stream, FUNNEL_PROPERTIES, True)
+    return maintain_funnel(spark, records, out_dir, _run)
 
 
 # ---------------------------------------------------------------------------------------

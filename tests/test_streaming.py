@@ -126,3 +126,32 @@ def test_streaming_funnel_matches_batch_report(spark, sf001, tmp_dir, landing):
     latest = flat.withColumn("n", F.row_number().over(w)).where("n = 1").drop("n", "page_id", "record_index")
     want = contacts.marketing_performance(contacts.leads_from_current(latest))
     assert _sorted(got) == _sorted(want)
+
+
+def test_funnel_retracts_superseded_versions(spark, tmp_dir):
+    import json
+
+    def page(pid, records):
+        return (pid, dt.datetime(2024, 1, 1 + pid), None, json.dumps({"results": records}))
+
+    def rec(i, updated, campaign, stage, clicks, opens):
+        # Made-up contact records for the test.
+        return {"id": i, "createdAt": "2024-01-01T00:00:00Z", "updatedAt": updated, "properties": {
+            "utm_campaign": campaign, "lifecyclestage": stage, "hs_email_click": clicks, "hs_email_open": opens}}
+
+    ddl = "page_id long, landed_at timestamp, request_after string, body string"
+    folder = os.path.join(tmp_dir, "landing")
+    out_dir = os.path.join(tmp_dir, "funnel")
+    batches = [
+        [page(1, [rec("a", "2024-01-02T00:00:00Z", "c1", "lead", "1", "2"), rec("b", "2024-01-02T00:00:00Z", "c1", "customer", None, "4")])],
+        [page(2, [rec("a", "2024-01-05T00:00:00Z", "c2", "customer", "3", "3")])],
+        [page(3, [rec("a", "2024-01-03T00:00:00Z", "c1", "lead", "9", "9")])],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(folder)
+        got = {r["utm_campaign"]: tuple(r)[4:] for r in streaming.streaming_marketing_performance(spark, folder, out_dir).collect()}
+        if i == 0:
+            assert got == {"c1": (2, 1, 0, 0.5, 1 / 6)}
+        else:
+            # Contact a moved to c2; its late older version does not bring it back.
+            assert got == {"c1": (1, 1, 0, 1.0, None), "c2": (1, 1, 0, 1.0, 1.0)}
