@@ -1,4 +1,4 @@
-"""Campaign funnel maintained incrementally from landed pages.
+"""Campaign funnel maintained by retractions, for streams of many small micro-batches.
 
 Each contact's newest version (greatest updatedAt, NULL last; ties to the later page and
 record) is kept in the state store by ``applyInPandasWithState``. When a micro-batch brings a
@@ -7,20 +7,25 @@ contribution to its report group and the contribution of the new version. Each m
 folds its deltas into a small table of per-group sums, written as a new version folder
 ``counts/v=<batch>`` derived from the previous version, so a replayed batch rewrites the
 same version. The work per batch grows with that batch's changes and the number of report
-groups, not with the history of the stream.
+groups, neither with the history of the stream nor with the number of contacts; the price is
+a Python call per changed contact, which costs more than the JVM snapshot merge once a batch
+changes a sizeable share of the contacts.
 """
 
 from __future__ import annotations
 
 import posixpath
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leadforge.functions import classify_channel, is_integer_text, safe_divide
+from leadforge.streaming.versions import read_version, write_version
 
 GROUP_KEYS = ("utm_campaign", "utm_source", "traffic", "utm_medium")
 
@@ -41,6 +46,10 @@ COUNTS_DDL = (
     "converted long, lost long, clicked_sum long, clicked_n long, opened_sum long, opened_n long"
 )
 
+# The state function runs in Python workers; shipping this module's code with the task means
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STATE_FIELDS = [f.split(" ")[0] for f in STATE_DDL.split(", ")]
 _DELTA_FIELDS = [f.split(" ")[0] for f in DELTA_DDL.split(", ")]
 
@@ -166,27 +175,6 @@ def report_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _counts_at(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], COUNTS_DDL)
-    return spark.read.parquet(posixpath.join(path, f"v={versions[-1]}"))
-
-
 def maintain_funnel(spark: SparkSession, records: DataFrame, out_dir: str, run) -> DataFrame:
     """Run the incremental funnel over a stream of records and return the current report.
 
@@ -195,8 +183,8 @@ def maintain_funnel(spark: SparkSession, records: DataFrame, out_dir: str, run)
     counts_path = posixpath.join(out_dir, "counts")
 
     def process(deltas: DataFrame, batch_id: int) -> None:
-        previous = _counts_at(spark, counts_path, before=batch_id)
-        fold_deltas(previous, deltas).write.mode("overwrite").parquet(posixpath.join(counts_path, f"v={batch_id}"))
+        previous = read_version(spark, counts_path, COUNTS_DDL, before=batch_id)
+        write_version(fold_deltas(previous, deltas), counts_path, batch_id)
 
     run(funnel_deltas(records).writeStream.outputMode("append").foreachBatch(process), posixpath.join(out_dir, "_checkpoint"))
-    return report_from_counts(_counts_at(spark, counts_path))
+    return report_from_counts(read_version(spark, counts_path, COUNTS_DDL))

@@ -8,10 +8,10 @@ batch is replayed after a failure, its partition is rewritten rather than append
 * ``resumable_page_ingest``: flattened records into a sink table, plus per-page statistics.
 * ``streaming_landing_monitor``: per-day page, record and rejection counts; replayed pages are
   resolved on read from compact per-batch digests, so arrival order does not matter.
-* ``streaming_latest_contacts``: newest version per contact kept in the state store by a
-  streaming aggregation (update mode); changed contacts are written to a change log.
-* ``streaming_marketing_performance``: the funnel report maintained incrementally from
-  retractions and new contributions of contacts whose newest version changed.
+* ``streaming_latest_contacts`` / ``streaming_marketing_performance``: newest version per
+  contact kept in the state store by a streaming aggregation (update mode); each batch merges
+  the changed contacts into a compacted snapshot, from which the funnel report is rebuilt.
+  A retraction-based funnel (``streaming.funnel``) is available for streams of small batches.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ from leadforge.sources.pages import (
     scan_record_pages,
 )
 from leadforge.sources.tables import read_table_at, table_exists
+from leadforge.plans import contacts as reports
 from leadforge.streaming.funnel import maintain_funnel
+from leadforge.streaming.versions import merge_changed, read_version, versions, write_version
 
 # Properties carried into the lead columns by the streaming funnel report.
 FUNNEL_PROPERTIES = (
@@ -251,13 +253,6 @@ def _latest_state(records: DataFrame, payload: Sequence[str]) -> DataFrame:
     return records.groupBy("id").agg(best)
 
 
-def _changelog_latest(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Current state from a change log: per id, the row of the greatest batch."""
-    log = _empty_or_read(spark, path, ddl)
-    newest = log.groupBy("id").agg(F.max(F.struct("batch_id", "best")).alias("last"))
-    return newest.select("id", F.col("last.best").alias("best"))
-
-
 def _contact_records(stream: DataFrame, properties: Sequence[str], require_created: bool) -> DataFrame:
     recs = scan_record_pages(stream).where(
         F.col("id").isNotNull() & (F.trim("id") != "")
@@ -269,25 +264,38 @@ def _contact_records(stream: DataFrame, properties: Sequence[str], require_creat
     return typed.where(F.col("createdAt").isNotNull()) if require_created else typed
 
 
+LATEST_DDL = (
+    "id string, best struct<has_updated:boolean,updatedAt:timestamp,page_id:bigint,record_index:int,"
+    "createdAt:timestamp,hs_lead_status:string,lifecyclestage:string>"
+)
+FUNNEL_DDL = (
+    "id string, best struct<has_updated:boolean,updatedAt:timestamp,page_id:bigint,record_index:int,"
+    "createdAt:timestamp," + ",".join(f"{p}:string" for p in FUNNEL_PROPERTIES) + ">"
+)
+
+
+def _maintain_newest(spark: SparkSession, state: DataFrame, out_dir: str, ddl: str, after_merge=None) -> None:
+    """Run the newest-version aggregation; merge each batch's changed contacts into a snapshot."""
+    snapshot_path = posixpath.join(out_dir, "current")
+
+    def process(changed: DataFrame, batch_id: int) -> None:
+        merge_changed(spark, snapshot_path, ddl, changed, batch_id)
+        if after_merge is not None:
+            after_merge(read_version(spark, snapshot_path, ddl), batch_id)
+
+    _run(state.writeStream.outputMode("update").foreachBatch(process), posixpath.join(out_dir, "_checkpoint"))
+
+
 def streaming_latest_contacts(
     spark: SparkSession, landing_dir: str, out_dir: str, file_pattern: str | None = None
 ) -> DataFrame:
     """Newest landed version of every contact, kept current as pages arrive (late records too)."""
     prepare(spark)
     payload = ("createdAt", "hs_lead_status", "lifecyclestage")
-    log_path = posixpath.join(out_dir, "changes")
     stream = read_page_stream(spark, landing_dir, file_pattern)
     state = _latest_state(_contact_records(stream, ("hs_lead_status", "lifecyclestage"), False), payload)
-
-    def process(changed: DataFrame, batch_id: int) -> None:
-        _write_batch(changed, log_path, batch_id)
-
-    _run(state.writeStream.outputMode("update").foreachBatch(process), posixpath.join(out_dir, "_checkpoint"))
-    ddl = (
-        "id string, best struct<has_updated:boolean,updatedAt:timestamp,page_id:bigint,record_index:int,"
-        "createdAt:timestamp,hs_lead_status:string,lifecyclestage:string>, batch_id bigint"
-    )
-    latest = _changelog_latest(spark, log_path, ddl)
+    _maintain_newest(spark, state, out_dir, LATEST_DDL)
+    latest = read_version(spark, posixpath.join(out_dir, "current"), LATEST_DDL)
     return latest.select(
         "id",
         F.col("best.createdAt").alias("createdAt"),
@@ -298,18 +306,49 @@ def streaming_latest_contacts(
     )
 
 
+def _funnel_from_snapshot(snapshot: DataFrame) -> DataFrame:
+    contacts = snapshot.select(
+        "id",
+        F.col("best.createdAt").alias("createdAt"),
+        F.col("best.updatedAt").alias("updatedAt"),
+        *[F.col(f"best.{p}").alias(p) for p in FUNNEL_PROPERTIES],
+    )
+    leads = reports.leads_from_current(contacts, columns=reports.MARKETING_COLUMNS)
+    return reports.marketing_performance(leads)
+
+
 def streaming_marketing_performance(
-    spark: SparkSession, landing_dir: str, out_dir: str, file_pattern: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    file_pattern: str | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
-    """Campaign funnel maintained incrementally from landed pages (see ``streaming.funnel``).
-
-    Records without an id or without a creation time are left out; each contact's newest
-    version by updatedAt (late records included) counts once, as in the batch report.
+    """Campaign funnel maintained from landed pages.
+
+    Records without an id or a creation time are left out; each contact's newest version by
+    updatedAt (late records included) counts once, as in the batch report. By default the
+    newest versions are kept by a JVM streaming aggregation, merged into a compacted snapshot
+    after every micro-batch, and the stored report is rebuilt from that snapshot: the cost
+    per batch follows the number of contacts, never the history of the stream. With
+    ``incremental=True`` the report is instead updated by retractions
+    (``leadforge.streaming.funnel``), whose cost follows the contacts a batch changes.
     """
     prepare(spark)
     stream = read_page_stream(spark, landing_dir, file_pattern)
     records = _contact_records(stream, FUNNEL_PROPERTIES, True)
-    return maintain_funnel(spark, records, out_dir, _run)
+    if incremental:
+        return maintain_funnel(spark, records, out_dir, _run)
+    report_path = posixpath.join(out_dir, "marketing_performance")
+
+    def rebuild(snapshot: DataFrame, batch_id: int) -> None:
+        write_version(_funnel_from_snapshot(snapshot), report_path, batch_id)
+
+    state = _latest_state(records, ("createdAt", *FUNNEL_PROPERTIES))
+    _maintain_newest(spark, state, out_dir, FUNNEL_DDL, rebuild)
+    if versions(spark, report_path):
+        return read_version(spark, report_path, "")
+    return _funnel_from_snapshot(read_version(spark, posixpath.join(out_dir, "current"), FUNNEL_DDL))
 
 
 # ---------------------------------------------------------------------------------------

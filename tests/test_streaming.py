@@ -106,13 +106,14 @@ def test_latest_contacts_matches_brute_force(spark, sf001, tmp_dir, landing):
         assert g["page_id"] == r["page_id"]
 
 
-def test_streaming_funnel_matches_batch_report(spark, sf001, tmp_dir, landing):
+@pytest.mark.parametrize("incremental", [False, True])
+def test_streaming_funnel_matches_batch_report(spark, sf001, tmp_dir, landing, incremental):
     folder, land, pages = landing
     land(1)
     out_dir = os.path.join(tmp_dir, "funnel")
-    streaming.streaming_marketing_performance(spark, folder, out_dir)
+    streaming.streaming_marketing_performance(spark, folder, out_dir, incremental=incremental)
     land(2)
-    got = streaming.streaming_marketing_performance(spark, folder, out_dir)
+    got = streaming.streaming_marketing_performance(spark, folder, out_dir, incremental=incremental)
 
     recs = scan_record_pages(pages).where(F.col("id").isNotNull() & (F.trim("id") != ""))
     from leadforge.functions import parse_iso_instant
@@ -128,7 +129,8 @@ def test_streaming_funnel_matches_batch_report(spark, sf001, tmp_dir, landing):
     assert _sorted(got) == _sorted(want)
 
 
-def test_funnel_retracts_superseded_versions(spark, tmp_dir):
+@pytest.mark.parametrize("incremental", [False, True])
+def test_funnel_follows_superseded_versions(spark, tmp_dir, incremental):
     import json
 
     def page(pid, records):
@@ -149,7 +151,10 @@ def test_funnel_retracts_superseded_versions(spark, tmp_dir):
     ]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(folder)
-        got = {r["utm_campaign"]: tuple(r)[4:] for r in streaming.streaming_marketing_performance(spark, folder, out_dir).collect()}
+        got = {
+            r["utm_campaign"]: tuple(r)[4:]
+            for r in streaming.streaming_marketing_performance(spark, folder, out_dir, incremental=incremental).collect()
+        }
         if i == 0:
             assert got == {"c1": (2, 1, 0, 0.5, 1 / 6)}
         else:
