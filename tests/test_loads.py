@@ -213,3 +213,64 @@ def test_report_refresh_stores_both_reports(spark, sf0001, tmp_dir):
     assert out["team_performance"] == contacts.team_performance_job(spark, sf0001).count()
     stored = spark.read.parquet(os.path.join(tmp_dir, "marketing_performance"))
     assert stored.where(F.col("num_leads") < 1).count() == 0
+
+
+def test_script_load_on_landed_pages_matches_json_types(spark, sf001, tmp_dir):
+    from collections import Counter, defaultdict
+
+    from tests import brute
+
+    pages = spark.read.parquet(os.path.join(sf001, "contact_pages.parquet"))
+    out = {r["column_name"]: (r["data_type"], r["filled_rows"]) for r in loads.script_contact_load(
+        spark, pages, os.path.join(tmp_dir, "t"), os.path.join(tmp_dir, "s")).collect()}
+    kinds, filled = defaultdict(set), Counter()
+    loadable = [w for w in brute.records(sf001) if not brute.reason(w)]
+    for w in brute.records(sf001):
+        for k, v in w["props"].items():
+            kinds[k].add(brute.json_type(v))
+    for w in loadable:
+        for k, v in w["props"].items():
+            filled[k] += v is not None
+    for name, ks in kinds.items():
+        present = ks - {"null"}
+        want = "string" if (not present or "other" in present) else ("double" if "number" in present else "bigint")
+        assert out[name[:63]] == (want, filled[name]), name
+    assert out["id"] == ("string", len(loadable))
+
+
+def test_daily_refresh_end_to_end_and_on_failure(spark, sf0001, tmp_dir):
+    def stage(label):
+        base = os.path.join(tmp_dir, label)
+        for t in ("contact_versions", "load_marks"):
+            spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")).write.parquet(os.path.join(base, t))
+        return base
+
+    pages = spark.read.parquet(os.path.join(sf0001, "contact_pages.parquet"))
+    catalog = spark.read.parquet(os.path.join(sf0001, "contact_properties.parquet"))
+    owners = spark.read.parquet(os.path.join(sf0001, "owners.parquet"))
+    base = stage("ok")
+    before = load_mark(read_table_at(spark, os.path.join(base, "load_marks")))
+    row = loads.daily_refresh(spark, pages, catalog, owners, os.path.join(base, "contact_versions"),
+                              os.path.join(base, "load_marks"), os.path.join(base, "q"), os.path.join(base, "reports")).collect()[0]
+    assert row["mark_before"] == before.replace(tzinfo=None)
+    assert _aware(row["mark_after"]) == load_mark(read_table_at(spark, os.path.join(base, "load_marks")))
+    table = read_table_at(spark, os.path.join(base, "contact_versions"))
+    assert table.count() == spark.read.parquet(os.path.join(sf0001, "contact_versions.parquet")).count() + row["rows_inserted"]
+    assert row["marketing_rows"] == contacts.marketing_performance(contacts.lead_table(table, columns=contacts.MARKETING_COLUMNS)).count()
+    assert row["team_rows"] == spark.read.parquet(os.path.join(base, "reports", "team_performance")).count()
+
+    failing = stage("failing")
+    reports_dir = os.path.join(failing, "reports")
+    os.makedirs(reports_dir)
+    blocked = os.path.join(failing, "q")
+    with open(blocked, "w") as fh:
+        fh.write("a file where the quarantine folder should be")
+    with pytest.raises(Exception):
+        loads.daily_refresh(spark, pages, catalog, owners, os.path.join(failing, "contact_versions"),
+                            os.path.join(failing, "load_marks"), blocked, reports_dir)
+    assert load_mark(read_table_at(spark, os.path.join(failing, "load_marks"))) == before
+    assert os.listdir(reports_dir) == []
+
+
+def _aware(x):
+    return x.replace(tzinfo=UTC)

@@ -228,3 +228,51 @@ WITH_SQL = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     d = os.path.join(data_root, folder)
     assert_same_rows(job(spark, d), sql, d)
+
+
+def _numpy_predictions(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+    names, coef, makes, models = _reference_fit(train)
+    w = dict(zip(names, coef))
+    out = []
+    for r in rows.itertuples(index=False):
+        v = w["Intercept"] + w.get(f"cat__Make_{r.Make}", 0.0) + w.get(f"cat__Model_{r.Model}", 0.0)
+        v += sum(w[f"remainder__{c}"] * float(getattr(r, c)) for c in NUMERIC)
+        out.append(v)
+    return np.array(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_held_out_predictions_match_numpy(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    pdf = _cases(d).dropna()
+    train, test = pdf[pdf.case_id % 5 != 0], pdf[pdf.case_id % 5 == 0]
+    want = _numpy_predictions(train, test)
+    got = S.settlement_fit_and_score_job(spark, d).toPandas()
+    scale = pdf.Amount.abs().max()
+    assert len(got) == len(test)
+    assert np.max(np.abs(np.sort(got.predicted.values) - np.sort(want))) <= 1e-6 * scale
+    allp = _numpy_predictions(train, pdf)
+    resid = pdf.Amount.values - allp
+    train_rmse = math.sqrt(np.mean((resid[(pdf.case_id % 5 != 0).values]) ** 2))
+    expected = {(int(c), round(float(r), 3)) for c, r in zip(pdf.case_id, resid) if abs(r) > 3 * train_rmse + 1e-6 * scale}
+    got_out = {(r["case_id"], round(r["residual"], 3)) for r in S.settlement_residual_outliers_job(spark, d).collect()}
+    assert expected <= got_out
+    assert all(abs(r) > 3 * train_rmse - 1e-6 * scale for _, r in got_out)
+
+
+def test_normalized_coefficients_match_numpy(spark, sf001):
+    pdf = _cases(sf001).dropna()
+    train = pdf[pdf.case_id % 5 != 0].copy()
+    aliases = pd.read_parquet(os.path.join(sf001, "vehicle_aliases.parquet")).drop_duplicates()
+    counts = aliases.groupby("original_entry").size()
+    usable = aliases[aliases.original_entry.map(counts) == 1].set_index("original_entry")
+    for i, r in train.iterrows():
+        if r.vehicle in usable.index:
+            hit = usable.loc[r.vehicle]
+            train.at[i, "Make"] = hit.make
+            if not pd.isna(hit.model):
+                train.at[i, "Model"] = hit.model
+    names, ref, _, _ = _reference_fit(train)
+    got = S.normalized_settlement_coefficients_job(spark, sf001).toPandas()
+    assert list(got.Feature) == names
+    assert np.max(np.abs(got.Coefficient.values - ref)) <= 1e-6 * np.max(np.abs(ref))
