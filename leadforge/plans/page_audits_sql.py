@@ -184,3 +184,47 @@ SELECT t.page_id, t.record_index, t.id, t.change_time, k.mark_at_landing,
 FROM timed t JOIN marks k ON k.landed_at = t.landed_at
 WHERE t.change_time IS NOT NULL AND k.mark_at_landing IS NOT NULL AND t.change_time < k.mark_at_landing
 """
+
+# Every (record occurrence, property key) with the JSON type of its value.
+_PROPERTY_VALUES = f"""
+{RECORDS_CTE},
+props AS (
+  SELECT k AS name, json_type(json_extract(rec, '$.properties'), '$."' || k || '"') AS t
+  FROM timed, LATERAL (SELECT unnest(json_keys(rec, '$.properties')) AS k))"""
+
+PROPERTY_TYPE_INFERENCE_SQL = f"""
+WITH {_PROPERTY_VALUES}
+SELECT name,
+  CASE WHEN count(*) FILTER (WHERE t <> 'NULL') = 0
+         OR count(*) FILTER (WHERE t NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'BOOLEAN', 'DOUBLE')) > 0 THEN 'string'
+       WHEN count(*) FILTER (WHERE t = 'DOUBLE') > 0 THEN 'double'
+       ELSE 'bigint' END AS data_type,
+  count(*) FILTER (WHERE t <> 'NULL') AS valued_records
+FROM props GROUP BY name
+"""
+
+PROPERTY_COVERAGE_SQL = f"""
+WITH {_PROPERTY_VALUES},
+scan AS ({PROPERTY_CATALOG_SCAN_SQL}),
+listed AS (SELECT DISTINCT name FROM scan WHERE fetched_at = (SELECT max(fetched_at) FROM contact_properties)),
+carried AS (SELECT name, count(*) FILTER (WHERE t <> 'NULL') AS valued_records FROM props GROUP BY name)
+SELECT coalesce(l.name, c.name) AS name, l.name IS NOT NULL AS in_catalog, coalesce(c.valued_records, 0) AS valued_records
+FROM listed l FULL OUTER JOIN carried c ON c.name = l.name
+"""
+
+CATALOG_SCHEMA_REPLAY_SQL = f"""
+WITH scan AS ({PROPERTY_CATALOG_SCAN_SQL}),
+existing AS (
+  SELECT column_name, CAST(row_number() OVER () - 1 AS INTEGER) AS position
+  FROM (DESCRIBE contact_versions)),
+candidates AS (
+  SELECT fetched_at, ordinal, substring(name, 1, 300) AS column_name FROM scan
+  WHERE lower(substring(name, 1, 300)) NOT IN (SELECT lower(column_name) FROM existing)),
+added AS (
+  SELECT * FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY lower(column_name) ORDER BY fetched_at, ordinal) = 1)
+SELECT column_name, position, CAST(NULL AS TIMESTAMPTZ) AS added_at FROM existing
+UNION ALL
+SELECT column_name, CAST((SELECT count(*) FROM existing) + row_number() OVER (ORDER BY fetched_at, ordinal) - 1 AS INTEGER),
+  fetched_at FROM added
+"""

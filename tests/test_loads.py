@@ -274,3 +274,10 @@ def test_daily_refresh_end_to_end_and_on_failure(spark, sf0001, tmp_dir):
 
 def _aware(x):
     return x.replace(tzinfo=UTC)
+
+
+def test_report_refresh_matches_reference_sql(spark, sf001):
+    from leadforge.plans import loads_sql
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(loads.report_refresh_job(spark, sf001), loads_sql.REPORT_REFRESH_SQL, sf001)

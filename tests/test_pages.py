@@ -238,6 +238,9 @@ WITH_SQL = [
     (pa.change_high_water_mark_job, Q.CHANGE_HIGH_WATER_MARK_SQL),
     (pa.extraction_slices_job, Q.EXTRACTION_SLICES_SQL),
     (pa.late_record_audit_job, Q.LATE_RECORD_AUDIT_SQL),
+    (pa.property_type_inference_job, Q.PROPERTY_TYPE_INFERENCE_SQL),
+    (pa.property_coverage_job, Q.PROPERTY_COVERAGE_SQL),
+    (pa.catalog_schema_replay_job, Q.CATALOG_SCHEMA_REPLAY_SQL),
 ]
 
 

@@ -14,7 +14,9 @@ from leadforge.plans import contacts
 from leadforge.sources.pages import scan_record_pages
 from leadforge.sources.tables import read_table_at
 from leadforge.streaming import pages as streaming
+from leadforge.streaming import pages_sql
 from tests import brute
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture()
@@ -160,3 +162,17 @@ def test_funnel_follows_superseded_versions(spark, tmp_dir, incremental):
         else:
             # Contact a moved to c2; its late older version does not bring it back.
             assert got == {"c1": (1, 1, 0, 1.0, None), "c2": (1, 1, 0, 1.0, 1.0)}
+
+
+WITH_SQL = [
+    (streaming.streaming_latest_contacts_job, pages_sql.STREAMING_LATEST_CONTACTS_SQL),
+    (streaming.streaming_marketing_performance_job, pages_sql.STREAMING_MARKETING_PERFORMANCE_SQL),
+    (streaming.streaming_landing_monitor_job, pages_sql.STREAMING_LANDING_MONITOR_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", WITH_SQL, ids=[j.__name__ for j, _ in WITH_SQL])
+def test_stream_result_matches_reference_sql(spark, data_root, folder, job, sql):
+    d = os.path.join(data_root, folder)
+    assert_same_rows(job(spark, d), sql, d)
