@@ -150,3 +150,12 @@ SELECT "Make", count(*) AS cases, count(vehicle) AS with_vehicle,
   CASE WHEN count(vehicle) = 0 THEN NULL ELSE (count(*) FILTER (WHERE matched))::DOUBLE / count(vehicle) END AS match_rate
 FROM n GROUP BY "Make"
 """
+
+# Types a CSV round trip must infer, per column of the exported cases.
+_CSV_TYPES = {c: ("bigint" if c in ("case_id", "Year", *FLAGS, "Interior", "Exterior", "Battery", "Suspension", "Powertrain", "Steering")
+                  else "double" if c == "Amount" else "date" if c == "filed_on" else "string") for c in CASE_COLUMNS}
+
+SETTLEMENT_CSV_ROUNDTRIP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) - count(\"{c}\") AS null_rows FROM settlement_cases"
+    for c, t in _CSV_TYPES.items()
+)

@@ -69,3 +69,15 @@ SELECT landed_date, count(*) AS pages, count(*) FILTER (WHERE records = 0) AS em
   count(*) FILTER (WHERE replayed) AS replayed_pages
 FROM pages GROUP BY landed_date
 """
+
+RESUMABLE_PAGE_INGEST_SQL = f"""
+WITH {RECORDS_CTE},
+counts AS (
+  SELECT page_id,
+    count(*) FILTER (WHERE NOT (json_type(rec, '$.id') IS NULL OR json_type(rec, '$.id') = 'NULL' OR trim(id) = '')) AS written,
+    count(*) FILTER (WHERE json_type(rec, '$.id') IS NULL OR json_type(rec, '$.id') = 'NULL' OR trim(id) = '') AS rejected
+  FROM timed GROUP BY page_id)
+SELECT p.page_id, p.landed_at, CAST(coalesce(json_array_length(p.body, '$.results'), 0) AS BIGINT) AS records,
+  coalesce(c.written, 0) AS rows_written, coalesce(c.rejected, 0) AS rows_rejected
+FROM contact_pages p LEFT JOIN counts c ON c.page_id = p.page_id
+"""

@@ -281,3 +281,10 @@ def test_report_refresh_matches_reference_sql(spark, sf001):
     from tests.compare import assert_same_rows
 
     assert_same_rows(loads.report_refresh_job(spark, sf001), loads_sql.REPORT_REFRESH_SQL, sf001)
+
+
+def test_script_load_matches_reference_sql(spark, sf001):
+    from leadforge.plans import loads_sql
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(loads.script_contact_load_job(spark, sf001), loads_sql.SCRIPT_CONTACT_LOAD_SQL, sf001)

@@ -220,6 +220,7 @@ WITH_SQL = [
     (S.settlement_design_columns_job, Q.SETTLEMENT_DESIGN_COLUMNS_SQL),
     (S.settlement_scoring_job, Q.SETTLEMENT_SCORING_SQL),
     (S.alias_coverage_by_make_job, Q.ALIAS_COVERAGE_BY_MAKE_SQL),
+    (S.settlement_csv_roundtrip_job, Q.SETTLEMENT_CSV_ROUNDTRIP_SQL),
 ]
 
 

@@ -168,6 +168,7 @@ WITH_SQL = [
     (streaming.streaming_latest_contacts_job, pages_sql.STREAMING_LATEST_CONTACTS_SQL),
     (streaming.streaming_marketing_performance_job, pages_sql.STREAMING_MARKETING_PERFORMANCE_SQL),
     (streaming.streaming_landing_monitor_job, pages_sql.STREAMING_LANDING_MONITOR_SQL),
+    (streaming.resumable_page_ingest_job, pages_sql.RESUMABLE_PAGE_INGEST_SQL),
 ]
 
 
