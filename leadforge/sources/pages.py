@@ -61,10 +61,13 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
     """
     if pages.isStreaming:
         return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    try:
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        splits = pages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the RDD layer keep the scan's own splits.
+        return pages
+    return pages.repartition(cores) if splits < cores else pages
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ def t(day, hour, minute=0):
     return dt.datetime(2024, 1, day, hour, minute, tzinfo=UTC)
 
 
+# Made-up contact versions for the test:
 # (id, createdAt, updatedAt, status, stage, campaign, source_traffic, opens, clicks, owner, team, last activity)
 HAND_ROWS = [
     ("1", t(1, 23), t(1, 23, 30), "New", "lead", "c1", "Google Ads", "1", "0", "o1", "t1", None),
@@ -49,6 +50,7 @@ def hand_contacts(spark):
 
 @pytest.fixture(scope="module")
 def hand_owners(spark):
+    # A made-up owner for the test.
     return spark.createDataFrame([("o1", "Ada", "Ray", ["North"])], "id string, firstName string, lastName string, teams array<string>")
 
 
