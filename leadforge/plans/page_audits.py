@@ -258,13 +258,15 @@ def extraction_slices(pages: DataFrame, start: dt.datetime, until: dt.datetime,
 
 
 def schema_additions(catalog: DataFrame, existing_columns: list[str]) -> DataFrame:
-    """Latest-catalog names (cut to 300 characters) that no existing column matches, ignoring case."""
+    """Latest-catalog names (cut to 300 characters) that no existing column matches, ignoring case.
+
+    The existing columns are the table's schema, known on the driver, so they filter the
+    names directly instead of through a join.
+    """
     latest = latest_catalog(catalog).select(
         F.substring("name", 1, LOADER_NAME_LIMIT).alias("column_name"), F.col("ordinal").alias("catalog_position")
     )
-    spark = catalog.sparkSession
-    existing = spark.createDataFrame([(c.lower(),) for c in existing_columns], "__lower string")
-    return latest.join(F.broadcast(existing), F.lower("column_name") == F.col("__lower"), "left_anti")
+    return latest.where(~F.lower("column_name").isin([c.lower() for c in existing_columns]))
 
 
 def catalog_schema_replay(catalog: DataFrame, existing_columns: list[str]) -> DataFrame:
@@ -273,21 +275,20 @@ def catalog_schema_replay(catalog: DataFrame, existing_columns: list[str]) -> Da
     scanned = scan_property_catalog(catalog).select(
         "fetched_at", "ordinal", F.substring("name", 1, LOADER_NAME_LIMIT).alias("column_name")
     )
-    existing = spark.createDataFrame(
-        [(c, i, c.lower()) for i, c in enumerate(existing_columns)], "column_name string, position int, __lower string"
-    )
-    candidates = scanned.join(
-        F.broadcast(existing.select("__lower")), F.lower("column_name") == F.col("__lower"), "left_anti"
-    )
+    candidates = scanned.where(~F.lower("column_name").isin([c.lower() for c in existing_columns]))
     first = Window.partitionBy(F.lower("column_name")).orderBy("fetched_at", "ordinal")
     additions = candidates.withColumn("__n", F.row_number().over(first)).where("__n = 1")
+    # The additions are schema metadata (one row per new column), so numbering them in one
+    # ordered window is bounded by the catalog, not by the data.
     order = Window.orderBy("fetched_at", "ordinal")
     added = additions.select(
         "column_name",
         (F.row_number().over(order) - 1 + F.lit(len(existing_columns))).cast("int").alias("position"),
         F.col("fetched_at").alias("added_at"),
     )
-    original = existing.select("column_name", "position", F.lit(None).cast("timestamp").alias("added_at"))
+    original = spark.createDataFrame(
+        [(c, i) for i, c in enumerate(existing_columns)], "column_name string, position int"
+    ).select("column_name", "position", F.lit(None).cast("timestamp").alias("added_at"))
     return original.unionByName(added)
 
 

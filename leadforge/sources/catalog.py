@@ -31,24 +31,23 @@ def scan_property_catalog(catalog: DataFrame, require: tuple[str, ...] = (CHANGE
     listed = ordered.select("fetched_at", "ordinal", "name")
     if not require:
         return listed
+    # Per fetch: its size and, for each required name, whether the fetch lists it.
     per_fetch = listed.groupBy("fetched_at").agg(
-        F.count(F.lit(1)).alias("__size"), F.collect_set("name").alias("__names")
+        F.count(F.lit(1)).alias("__size"),
+        *[F.max((F.col("name") == n).cast("int")).alias(f"__has{i}") for i, n in enumerate(require)],
     )
-    appended = []
+    out = listed
     for i, name in enumerate(require):
         missing_before = F.lit(0)
-        for earlier in require[:i]:
-            missing_before = missing_before + F.when(~F.array_contains("__names", earlier), 1).otherwise(0)
-        appended.append(
-            per_fetch.where(~F.array_contains("__names", name)).select(
+        for j in range(i):
+            missing_before = missing_before + (F.lit(1) - F.col(f"__has{j}"))
+        out = out.unionByName(
+            per_fetch.where(F.col(f"__has{i}") == 0).select(
                 "fetched_at",
                 (F.col("__size") + missing_before).cast("int").alias("ordinal"),
                 F.lit(name).alias("name"),
             )
         )
-    out = listed
-    for extra in appended:
-        out = out.unionByName(extra)
     return out
 
 
