@@ -256,6 +256,7 @@ def incremental_contact_load(
     if start >= until:
         return spark.createDataFrame([], SLICE_STATS_DDL)
     slices = _slice_loads(spark, pages, catalog, table_path, quarantine_path, start, until, days)
+    # One row per slice: the running mark is a window over the slice list, not over records.
     running = Window.orderBy("slice_index").rowsBetween(Window.unboundedPreceding, 0)
     out = slices.select(
         "slice_index",

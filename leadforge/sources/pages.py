@@ -146,7 +146,8 @@ def property_values(records: DataFrame) -> DataFrame:
     ``boolean``, ``number`` for non-integers, or ``other`` for strings, objects and arrays).
     Values are typed by parsing the record text as a variant, which keeps the JSON types.
     """
-    props = F.expr("variant_get(parse_json(record_json), '$.properties', 'map<string,variant>')")
+    # A record whose properties are not an object has no keys (try_ keeps the query alive).
+    props = F.expr("try_variant_get(parse_json(record_json), '$.properties', 'map<string,variant>')")
     pairs = records.select("page_id", "record_index", F.explode(props).alias("name", "value"))
     kind = F.expr("schema_of_variant(value)")
     json_type = (

@@ -249,3 +249,25 @@ WITH_SQL = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     d = _dir(data_root, folder)
     assert_same_rows(job(spark, d), sql, d)
+
+
+def test_malformed_pages_and_records(spark):
+    from leadforge.sources.pages import infer_property_types, scan_record_pages
+
+    # Made-up landed pages with mistyped fields for the test.
+    bodies = [
+        (1, '{"results":[{"id":"1","properties":"oops"},{"id":"2","archived":"yes","properties":{"a":1,"b":[1]}}]}'),
+        (2, "not json at all"),
+        (3, '{"results": {"id": "9"}}'),
+        (4, '{"results":[{"id":7,"properties":{"a":2.5}}]}'),
+    ]
+    pages = spark.createDataFrame(
+        [(pid, dt.datetime(2024, 1, 1), None, b) for pid, b in bodies],
+        "page_id long, landed_at timestamp, request_after string, body string",
+    )
+    recs = {(r["page_id"], r["record_index"]): r for r in scan_record_pages(pages).collect()}
+    assert sorted(recs) == [(1, 0), (1, 1), (4, 0)]
+    assert recs[(1, 0)]["properties"] is None and recs[(1, 1)]["archived"] is None
+    assert recs[(4, 0)]["id"] == "7"
+    types = {r["name"]: r["data_type"] for r in infer_property_types(scan_record_pages(pages)).collect()}
+    assert types == {"a": "double", "b": "string"}
