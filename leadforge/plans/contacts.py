@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadforge.functions import (
@@ -104,6 +104,7 @@ RESPONSE_COLUMNS = ("contact_id", "created_at", "team_id", "last_activity_date")
 ENRICHMENT_COLUMNS = ("contact_id", "contact_owner_id")
 ORPHAN_COLUMNS = ("contact_id", "contact_owner_id", "team_id")
 TEAM_NAME_COLUMNS = ("contact_id", "contact_owner_id", "lead_status", "lifecycle_stage")
+MEDIUM_COLUMNS = ("contact_id", "utm_campaign", "utm_medium")
 
 
 def lead_source_columns(lead_columns) -> list[str]:
@@ -371,6 +372,31 @@ def owner_team_rollup(leads: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
+def campaign_medium_variants(leads: DataFrame) -> DataFrame:
+    """Per campaign and exact medium text: leads, the normalised medium, how many exact texts
+    share that normal form in the campaign, and the share of the campaign's leads.
+
+    Leads are counted per (campaign, medium) first; the per-campaign totals and variant counts
+    are windows over those few aggregated rows per campaign, never over the leads themselves.
+    """
+    counted = (
+        filter_not_null(leads, ["utm_campaign"])
+        .groupBy("utm_campaign", "utm_medium")
+        .agg(F.count(F.lit(1)).alias("leads"))
+        .withColumn("normalized_medium", F.lower(F.trim("utm_medium")))
+    )
+    campaign = Window.partitionBy("utm_campaign")
+    variant = Window.partitionBy("utm_campaign", "normalized_medium")
+    return counted.select(
+        "utm_campaign",
+        "utm_medium",
+        "normalized_medium",
+        "leads",
+        F.count(F.lit(1)).over(variant).alias("variants"),
+        (F.col("leads") / F.sum("leads").over(campaign)).alias("share_of_campaign"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs: (spark, data_dir) -> DataFrame
 
@@ -449,3 +475,8 @@ def owner_team_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead outcomes per owner team name."""
     leads = _leads(spark, data_dir, TEAM_NAME_COLUMNS)
     return owner_team_rollup(leads, read_table(spark, data_dir, "owners"))
+
+
+def campaign_medium_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case and spacing variants of the medium text per campaign."""
+    return campaign_medium_variants(_leads(spark, data_dir, MEDIUM_COLUMNS))

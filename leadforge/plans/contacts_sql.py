@@ -15,6 +15,7 @@ from leadforge.plans.contacts import (
     HOURLY_COLUMNS,
     LEAD_COLUMNS,
     MARKETING_COLUMNS,
+    MEDIUM_COLUMNS,
     ORPHAN_COLUMNS,
     OWNER_COLUMNS,
     RESPONSE_COLUMNS,
@@ -259,3 +260,14 @@ SELECT team_name, count(*) AS total_leads,
   count(*) FILTER (WHERE lead_status = 'Lost') AS leads_lost
 FROM per_team GROUP BY team_name
 """
+
+CAMPAIGN_MEDIUM_VARIANTS_SQL = f"""
+WITH {leads_cte(MEDIUM_COLUMNS)},
+counted AS (
+  SELECT utm_campaign, utm_medium, lower(trim(utm_medium)) AS normalized_medium, count(*) AS leads
+  FROM leads WHERE utm_campaign IS NOT NULL GROUP BY utm_campaign, utm_medium)
+SELECT utm_campaign, utm_medium, normalized_medium, leads,
+  count(*) OVER (PARTITION BY utm_campaign, normalized_medium) AS variants,
+  leads::DOUBLE / sum(leads) OVER (PARTITION BY utm_campaign) AS share_of_campaign
+FROM counted
+"""

@@ -129,6 +129,7 @@ REPORTS = [
     (contact_audits.status_value_profile_job, contacts_sql.STATUS_VALUE_PROFILE_SQL),
     (contact_audits.owner_dimension_check_job, contacts_sql.OWNER_DIMENSION_CHECK_SQL),
     (contacts.owner_team_rollup_job, contacts_sql.OWNER_TEAM_ROLLUP_SQL),
+    (contacts.campaign_medium_variants_job, contacts_sql.CAMPAIGN_MEDIUM_VARIANTS_SQL),
 ]
 
 
