@@ -163,14 +163,33 @@ def filter_time_range(df: DataFrame, col: str, start: dt.datetime | None, end: d
     return df.where(cond)
 
 
-def duplicate_groups(df: DataFrame, keep: Sequence[str], count_name: str = "copies") -> DataFrame:
-    """Groups of rows equal in every column (NULL equal to NULL) with more than one member.
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's full content: equal rows (NULL equal to NULL) have equal digests.
+
+    The row is serialised as JSON with field names, so a NULL field and an absent value never
+    look alike, and with microsecond timestamps, so no two distinct instants share a text.
+    Grouping by the digest instead of by every column shuffles 32 bytes per row rather than
+    the whole row; SHA-256 collisions are not a practical concern.
+    """
+    payload = F.to_json(
+        F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"},
+    )
+    return F.sha2(payload, 256)
+
 
-    Grouping by all columns is a hash aggregate with map-side combine, so a heavily repeated
-    row collapses to one partial count per task before the shuffle.
+def count_row_copies(df: DataFrame, keep: Sequence[str], count_name: str = "copies") -> DataFrame:
+    """One row per distinct row content: the ``keep`` columns and how many copies it has.
+
+    A hash aggregate on (keep, digest) that combines map-side, so a heavily repeated row
+    collapses to one partial count per task before the shuffle.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name))
+    return df.groupBy(*keep, row_digest(df).alias("__digest")).agg(F.count(F.lit(1)).alias(count_name))
+
+
+def duplicate_groups(df: DataFrame, keep: Sequence[str], count_name: str = "copies") -> DataFrame:
+    """Groups of rows equal in every column (NULL equal to NULL) with more than one member."""
+    counted = count_row_copies(df, keep, count_name)
     return counted.where(F.col(count_name) > 1).select(*keep, count_name)
 
 

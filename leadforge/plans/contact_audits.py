@@ -17,7 +17,7 @@ from leadforge.functions import (
     elapsed_days,
     is_integer_text,
 )
-from leadforge.operators.relational import duplicate_groups, filter_not_null, latest_per_key
+from leadforge.operators.relational import count_row_copies, duplicate_groups, filter_not_null, latest_per_key
 from leadforge.plans.contacts import RESPONSE_COLUMNS, lead_table
 from leadforge.session import prepare, read_table
 
@@ -57,12 +57,11 @@ def latest_version_per_contact(raw: DataFrame) -> DataFrame:
 def contact_version_counts(raw: DataFrame) -> DataFrame:
     """Versions, distinct versions and change-time span per contact id.
 
-    Distinct rows are counted by first collapsing exact repeats (a hash aggregate over all
-    columns that combines map-side), then counting per id, so no id's rows are ever gathered
-    into one task's memory.
+    Distinct rows are counted by first collapsing exact repeats (an aggregate on the id, the
+    change time and a digest of the row, combining map-side), then counting per id, so no id's
+    rows are ever gathered into one task's memory and whole rows never cross the shuffle.
     """
-    cols = [F.col(f"`{c}`") for c in raw.columns]
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = count_row_copies(raw, ["id", "updatedAt"], "copies")
     return distinct_rows.groupBy("id").agg(
         F.sum("copies").alias("versions"),
         F.count(F.lit(1)).alias("distinct_versions"),
@@ -114,8 +113,7 @@ def status_value_profile(raw: DataFrame) -> DataFrame:
 
 def owner_dimension_check(owners: DataFrame) -> DataFrame:
     """Owner ids that occur in more than one row, with their row and distinct-row counts."""
-    cols = [F.col(f"`{c}`") for c in owners.columns]
-    distinct_rows = owners.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = count_row_copies(owners, ["id"], "copies")
     per_id = distinct_rows.groupBy("id").agg(
         F.sum("copies").alias("owner_rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadforge.operators.regression import LinearFit, fit_least_squares, predict
-from leadforge.operators.relational import bounded_broadcast
+from leadforge.operators.relational import bounded_broadcast, count_row_copies
 from leadforge.session import new_work_dir, prepare, read_table
 from leadforge.sources.files import MISSING_TOKENS, scan_csv, write_csv
 
@@ -348,8 +348,7 @@ def settlement_amount_quantiles(cases: DataFrame, accuracy: int = PERCENTILE_ACC
 
 def case_duplicate_audit(cases: DataFrame) -> DataFrame:
     """Case numbers in more than one row, with row and distinct-row counts."""
-    cols = [F.col(f"`{c}`") for c in cases.columns]
-    distinct_rows = cases.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    distinct_rows = count_row_copies(cases, ["case_id"], "__copies")
     per_case = distinct_rows.groupBy("case_id").agg(
         F.sum("__copies").alias("case_rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

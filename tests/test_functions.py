@@ -103,3 +103,15 @@ def test_count_if_is_zero_when_nothing_matches(spark):
 
     df = spark.createDataFrame([("a",), (None,)], "s string")
     assert df.agg(count_if(F.col("s") == "z")).collect()[0][0] == 0
+
+
+def test_row_digest_separates_rows_that_differ_anywhere(spark):
+    from leadforge.operators.relational import row_digest
+
+    t0 = dt.datetime(2024, 1, 1, 0, 0, 0, 1, tzinfo=UTC)
+    t1 = dt.datetime(2024, 1, 1, 0, 0, 0, 2, tzinfo=UTC)
+    rows = [("a", None, t0), ("a", None, t0), ("a", "", t0), (None, "a", t0), ("a", None, t1), ("a", None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, t timestamp")
+    digests = [r[0] for r in df.select(row_digest(df)).collect()]
+    assert digests[0] == digests[1]
+    assert len(set(digests)) == 5
