@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leadforge.operators.regression import LinearFit, fit_least_squares, predict
 from leadforge.operators.relational import bounded_broadcast, count_row_copies
 from leadforge.session import new_work_dir, prepare, read_table
-from leadforge.sources.files import MISSING_TOKENS, scan_csv, write_csv
+from leadforge.sources.files import scan_csv, write_csv
 
 CATEGORICAL = ("Make", "Model")
 NUMERIC = ("Year", "Transmission", "Engine", "Electrical", "Brakes", "Structural", "HVAC")
