@@ -212,7 +212,7 @@ def score_with_weights(cases: DataFrame, weights: DataFrame) -> DataFrame:
             has_nan = table.where(F.col(f"__{kind}_level") == "nan").limit(1).count() > 0
             key = F.coalesce(F.col(col), F.lit("nan")) if has_nan else F.col(col)
             frame = frame.withColumn(f"__{kind}_key", key)
-            frame = frame.join(F.broadcast(table), frame[f"__{kind}_key"] == table[f"__{kind}_level"], "left")
+            frame = frame.join(bounded_broadcast(table), frame[f"__{kind}_key"] == table[f"__{kind}_level"], "left")
             terms.append(F.coalesce(F.col(f"__{kind}_w"), F.lit(0.0)))
         for r in numeric:
             if r["layout"] == layout and r["column_name"] in case_cols:

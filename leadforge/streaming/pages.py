@@ -50,9 +50,16 @@ FUNNEL_PROPERTIES = (
 )
 
 
-def read_page_stream(spark: SparkSession, landing_dir: str, file_pattern: str | None = None) -> DataFrame:
+# Landed files per micro-batch: a large backlog is worked off in bounded, separately committed
+# batches (the available-now trigger honours this limit) rather than in one huge batch.
+FILES_PER_BATCH = 1000
+
+
+def read_page_stream(
+    spark: SparkSession, landing_dir: str, file_pattern: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream of landed page rows from the Parquet files of a landing folder."""
-    reader = spark.readStream.schema(PAGE_SCHEMA)
+    reader = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(landing_dir)
