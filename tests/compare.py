@@ -86,3 +86,13 @@ def assert_same_rows(df, sql: str, data_dir: str, ordered: bool = False) -> None
     assert len(a) == len(e), f"row counts differ: spark {len(a)} vs sql {len(e)}"
     for i, (x, y) in enumerate(zip(a, e)):
         assert x == y, f"row {i} differs:\nspark {x}\nsql   {y}"
+
+
+def data_folder(root: str, name: str) -> str:
+    """A test-data folder under ``root``; the test is skipped when that folder is absent."""
+    import pytest
+
+    path = os.path.join(root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder under {root}")
+    return path

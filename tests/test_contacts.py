@@ -8,7 +8,7 @@ import os
 import pytest
 
 from leadforge.plans import contact_audits, contacts, contacts_sql
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, data_folder
 
 UTC = dt.timezone.utc
 
@@ -136,7 +136,7 @@ REPORTS = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", REPORTS, ids=[j.__name__ for j, _ in REPORTS])
 def test_report_matches_reference_sql(spark, data_root, folder, job, sql):
-    data_dir = os.path.join(data_root, folder)
+    data_dir = data_folder(data_root, folder)
     ordered = job is contacts.creation_dates_job
     assert_same_rows(job(spark, data_dir), sql, data_dir, ordered=ordered)
 
@@ -155,7 +155,7 @@ def _exact_distinct(spark, data_dir, key_cols, where):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_distinct_reports_within_bounds(spark, data_root, folder):
-    data_dir = os.path.join(data_root, folder)
+    data_dir = data_folder(data_root, folder)
     exact = _exact_distinct(spark, data_dir, ["utm_campaign"], "utm_campaign IS NOT NULL")
     got = {r["utm_campaign"]: r["approx_contacts"] for r in contact_audits.approx_campaign_reach_job(spark, data_dir).collect()}
     assert set(got) == {k[0] for k in exact}

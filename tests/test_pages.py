@@ -13,13 +13,13 @@ from leadforge.plans import page_audits as pa
 from leadforge.plans import page_audits_sql as Q
 from leadforge.sources.catalog import column_name_truncation
 from tests import brute
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, data_folder
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 def _dir(data_root, folder):
-    return os.path.join(data_root, folder)
+    return data_folder(data_root, folder)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

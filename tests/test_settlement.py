@@ -12,7 +12,7 @@ import pytest
 from leadforge.operators.regression import fit_least_squares, predict
 from leadforge.plans import settlement as S
 from leadforge.plans import settlement_sql as Q
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, data_folder
 
 NUMERIC = list(S.NUMERIC)
 
@@ -39,7 +39,7 @@ def _reference_fit(train: pd.DataFrame):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_coefficients_match_minimum_norm_least_squares(spark, data_root, folder, tmp_dir):
-    d = os.path.join(data_root, folder)
+    d = data_folder(data_root, folder)
     got = S.settlement_coefficients_job(spark, d, out_dir=os.path.join(tmp_dir, "coef")).toPandas()
     pdf = _cases(d).dropna()
     names, ref, makes, models = _reference_fit(pdf[pdf.case_id % 5 != 0])
@@ -227,7 +227,7 @@ WITH_SQL = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", WITH_SQL, ids=[j.__name__ for j, _ in WITH_SQL])
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
-    d = os.path.join(data_root, folder)
+    d = data_folder(data_root, folder)
     assert_same_rows(job(spark, d), sql, d)
 
 
@@ -244,7 +244,7 @@ def _numpy_predictions(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_held_out_predictions_match_numpy(spark, data_root, folder):
-    d = os.path.join(data_root, folder)
+    d = data_folder(data_root, folder)
     pdf = _cases(d).dropna()
     train, test = pdf[pdf.case_id % 5 != 0], pdf[pdf.case_id % 5 == 0]
     want = _numpy_predictions(train, test)

@@ -16,7 +16,7 @@ from leadforge.sources.tables import read_table_at
 from leadforge.streaming import pages as streaming
 from leadforge.streaming import pages_sql
 from tests import brute
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, data_folder
 
 
 @pytest.fixture()
@@ -175,5 +175,5 @@ WITH_SQL = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", WITH_SQL, ids=[j.__name__ for j, _ in WITH_SQL])
 def test_stream_result_matches_reference_sql(spark, data_root, folder, job, sql):
-    d = os.path.join(data_root, folder)
+    d = data_folder(data_root, folder)
     assert_same_rows(job(spark, d), sql, d)
