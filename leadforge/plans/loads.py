@@ -126,10 +126,15 @@ def flatten_for_table(records: DataFrame, names: Sequence[str], schema: T.Struct
 
 
 def _staged_records(pages: DataFrame) -> DataFrame:
-    recs = scan_record_pages(pages)
-    return recs.withColumn("__reason", rejection_reason()).withColumn(
-        "__change_time", parse_change_time(property_text(CHANGE_TIME_PROPERTY))
-    )
+    """Scanned records with their rejection reason and change time.
+
+    The raw JSON text is kept only for rejected records (it goes to quarantine), so a cached
+    copy of the staged records holds the parsed fields once, not the record text as well.
+    """
+    recs = scan_record_pages(pages).withColumn("__reason", rejection_reason())
+    return recs.withColumn(
+        "record_json", F.when(F.col("__reason").isNotNull(), F.col("record_json"))
+    ).withColumn("__change_time", parse_change_time(property_text(CHANGE_TIME_PROPERTY)))
 
 
 def _quarantine(rejected: DataFrame, quarantine_path: str) -> int:
