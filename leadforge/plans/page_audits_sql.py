@@ -158,8 +158,8 @@ WITH {RECORDS_CTE}, {MARKS_CTE},
 bounds AS (SELECT coalesce(mark, {_ts(DEFAULT_FIRST_MARK)}) AS start, {_ts(DEFAULT_UNTIL)} AS until FROM contacts_mark),
 slices AS (
   SELECT CAST(row_number() OVER (ORDER BY s) - 1 AS INTEGER) AS slice_index, s AS slice_start,
-    least(s + INTERVAL 7 DAY, b.until) AS slice_end
-  FROM bounds b, LATERAL (SELECT unnest(range(b.start, b.until, INTERVAL 7 DAY)) AS s) r)
+    least(s + INTERVAL 168 HOUR, b.until) AS slice_end
+  FROM bounds b, LATERAL (SELECT unnest(range(b.start, b.until, INTERVAL 168 HOUR)) AS s) r)
 SELECT s.slice_index, s.slice_start, s.slice_end, count(t.change_time) AS records
 FROM slices s LEFT JOIN timed t ON t.change_time >= s.slice_start AND t.change_time < s.slice_end
 GROUP BY ALL
