@@ -45,8 +45,12 @@ def load_mark(marks: DataFrame, target: str = CONTACTS_TARGET) -> dt.datetime |
 
 
 def as_utc(value: dt.datetime) -> dt.datetime:
-    """Collected timestamps are naive in the session zone (UTC); make them aware."""
-    return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value.astimezone(dt.timezone.utc)
+    """An aware UTC datetime from a collected timestamp.
+
+    PySpark returns timestamps as naive datetimes in the Python process's local zone;
+    ``astimezone`` reads a naive value as local time, which is exactly that convention.
+    """
+    return value.astimezone(dt.timezone.utc)
 
 
 def save_mark(
