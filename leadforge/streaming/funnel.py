@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leadforge.functions import classify_channel, is_integer_text, safe_divide
-from leadforge.streaming.versions import read_version, write_version
+from leadforge.streaming.versions import OwnVersions, read_version, write_version
 
 GROUP_KEYS = ("utm_campaign", "utm_source", "traffic", "utm_medium")
 
@@ -181,10 +181,12 @@ def maintain_funnel(spark: SparkSession, records: DataFrame, out_dir: str, run)
     ``run(query_builder, checkpoint)`` starts the streaming query and waits for it.
     """
     counts_path = posixpath.join(out_dir, "counts")
+    own = OwnVersions(spark, counts_path)
 
     def process(deltas: DataFrame, batch_id: int) -> None:
         previous = read_version(spark, counts_path, COUNTS_DDL, before=batch_id)
         write_version(fold_deltas(previous, deltas), counts_path, batch_id)
+        own.wrote(batch_id)
 
     run(funnel_deltas(records).writeStream.outputMode("append").foreachBatch(process), posixpath.join(out_dir, "_checkpoint"))
     return report_from_counts(read_version(spark, counts_path, COUNTS_DDL))

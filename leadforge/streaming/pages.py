@@ -38,7 +38,7 @@ from leadforge.sources.pages import (
 from leadforge.sources.tables import read_table_at, table_exists
 from leadforge.plans import contacts as reports
 from leadforge.streaming.funnel import maintain_funnel
-from leadforge.streaming.versions import merge_changed, read_version, versions, write_version
+from leadforge.streaming.versions import OwnVersions, merge_changed, read_version, versions, write_version
 
 # Properties carried into the lead columns by the streaming funnel report.
 FUNNEL_PROPERTIES = (
@@ -284,11 +284,13 @@ FUNNEL_DDL = (
 def _maintain_newest(spark: SparkSession, state: DataFrame, out_dir: str, ddl: str, after_merge=None) -> None:
     """Run the newest-version aggregation; merge each batch's changed contacts into a snapshot."""
     snapshot_path = posixpath.join(out_dir, "current")
+    own = OwnVersions(spark, snapshot_path)
 
     def process(changed: DataFrame, batch_id: int) -> None:
         merge_changed(spark, snapshot_path, ddl, changed, batch_id)
         if after_merge is not None:
             after_merge(read_version(spark, snapshot_path, ddl), batch_id)
+        own.wrote(batch_id)
 
     _run(state.writeStream.outputMode("update").foreachBatch(process), posixpath.join(out_dir, "_checkpoint"))
 
@@ -347,9 +349,11 @@ def streaming_marketing_performance(
     if incremental:
         return maintain_funnel(spark, records, out_dir, _run)
     report_path = posixpath.join(out_dir, "marketing_performance")
+    own_reports = OwnVersions(spark, report_path)
 
     def rebuild(snapshot: DataFrame, batch_id: int) -> None:
         write_version(_funnel_from_snapshot(snapshot), report_path, batch_id)
+        own_reports.wrote(batch_id)
 
     state = _latest_state(records, ("createdAt", *FUNNEL_PROPERTIES))
     _maintain_newest(spark, state, out_dir, FUNNEL_DDL, rebuild)

@@ -49,3 +49,28 @@ def merge_changed(spark: SparkSession, path: str, ddl: str, changed: DataFrame,
     previous = read_version(spark, path, ddl, before=batch_id)
     kept = previous.join(changed.select(key), key, "left_anti")
     write_version(kept.unionByName(changed.select(*previous.columns)), path, batch_id)
+
+
+class OwnVersions:
+    """Versions one running query wrote, so it can drop its own superseded snapshots.
+
+    Only folders written by this object in the current run are ever removed, and the newest
+    ``keep`` of them stay, so a replayed batch still finds the version it builds on.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
+        self.spark = spark
+        self.path = path
+        self.keep = keep
+        self.written: list[int] = []
+
+    def wrote(self, batch_id: int) -> None:
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        self.written.sort()
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            target = jvm.org.apache.hadoop.fs.Path(posixpath.join(self.path, f"v={old}"))
+            target.getFileSystem(conf).delete(target, True)

@@ -177,3 +177,16 @@ WITH_SQL = [
 def test_stream_result_matches_reference_sql(spark, data_root, folder, job, sql):
     d = data_folder(data_root, folder)
     assert_same_rows(job(spark, d), sql, d)
+
+
+def test_a_run_drops_only_its_own_superseded_snapshots(spark, tmp_dir):
+    from leadforge.streaming.versions import OwnVersions, versions, write_version
+
+    path = os.path.join(tmp_dir, "snapshots")
+    df = spark.createDataFrame([(1,)], "x int")
+    write_version(df, path, 0)  # written by an earlier run: never removed
+    own = OwnVersions(spark, path, keep=2)
+    for b in (1, 2, 3, 4):
+        write_version(df, path, b)
+        own.wrote(b)
+    assert versions(spark, path) == [0, 3, 4]
