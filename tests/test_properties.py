@@ -114,3 +114,25 @@ def test_stream_picks_up_new_catalog_names_on_restart(spark, sf001, tmp_dir):
     assert new
     first_rows = after.where(F.col("batch_id") == 0)
     assert first_rows.where(F.col(f"`{new[0]}`").isNotNull()).count() == 0
+
+
+def test_fit_ignores_partitioning(spark, sf001):
+    from leadforge.plans import settlement
+
+    cases = spark.read.parquet(os.path.join(sf001, "settlement_cases.parquet"))
+    base = settlement.coefficient_rows(settlement.fit_settlements(settlement.training_rows(cases)))
+    other = settlement.coefficient_rows(settlement.fit_settlements(settlement.training_rows(cases.repartition(11))))
+    scale = max(abs(w) for _, _, w, _ in base)
+    assert [n for _, n, _, _ in base] == [n for _, n, _, _ in other]
+    assert max(abs(a[2] - b[2]) for a, b in zip(base, other)) <= 1e-9 * scale
+
+
+def test_page_audits_ignore_how_pages_are_split(spark, sf001):
+    from leadforge.plans import page_audits
+
+    pages = spark.read.parquet(os.path.join(sf001, "contact_pages.parquet"))
+    for job in (page_audits.late_record_audit, page_audits.replayed_page_audit, page_audits.cursor_chain_audit):
+        args = (None,) if job is page_audits.late_record_audit else ()
+        base = sorted((tuple(r) for r in job(pages, *args).collect()), key=str)
+        again = sorted((tuple(r) for r in job(pages.repartition(7, "page_id"), *args).collect()), key=str)
+        assert base == again
