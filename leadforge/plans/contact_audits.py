@@ -185,32 +185,32 @@ def traffic_channel_mapping_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def latest_version_per_contact_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest version of every contact id."""
+    """Newest stored version of every contact id (creation time or not) with its version count."""
     return latest_version_per_contact(_contacts(spark, data_dir))
 
 
 def contact_version_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored versions per contact id."""
+    """Stored and distinct versions per contact id with the span of their change times."""
     return contact_version_counts(_contacts(spark, data_dir))
 
 
 def duplicate_version_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact repeated contact rows."""
+    """Groups of stored contact rows that are exact repeats, with their copy counts."""
     return duplicate_version_audit(_contacts(spark, data_dir))
 
 
 def integer_text_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed integer text in the counter columns."""
+    """NULL and malformed values of the four integer-text counters the lead table casts."""
     return integer_text_audit(_contacts(spark, data_dir))
 
 
 def status_value_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact lead-status and lifecycle-stage values."""
+    """Every exact lead-status and lifecycle-stage text with its version count and normalised form."""
     return status_value_profile(_contacts(spark, data_dir))
 
 
 def owner_dimension_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated owner ids."""
+    """Owner ids listed in more than one owner row, with row and distinct-row counts."""
     prepare(spark)
     return owner_dimension_check(read_table(spark, data_dir, "owners"))
 

@@ -437,46 +437,46 @@ def creation_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketing_performance_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily campaign and channel funnel."""
+    """Leads and conversions per UTC creation date, campaign and channel."""
     return marketing_performance_daily(_leads(spark, data_dir, DAILY_COLUMNS))
 
 
 def team_hourly_lead_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lead volume per team, weekday and hour."""
+    """Leads, conversions and losses per team, weekday and hour of creation, for staffing."""
     return team_hourly_lead_volume(_leads(spark, data_dir, HOURLY_COLUMNS))
 
 
 def owner_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-owner outcomes and durations."""
+    """Leads, conversions, losses and mean days to update and to last activity per contact owner."""
     return owner_performance(_leads(spark, data_dir, OWNER_COLUMNS))
 
 
 def channel_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-channel funnel."""
+    """Leads, customers, losses and conversion rate per marketing channel over all current leads."""
     return channel_conversion(_leads(spark, data_dir, CHANNEL_COLUMNS))
 
 
 def team_response_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-team response times."""
+    """Leads, leads with a sales activity and mean days to that activity per team."""
     return team_response_times(_leads(spark, data_dir, RESPONSE_COLUMNS))
 
 
 def lead_owner_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leads with owner names and teams."""
+    """Every current lead with its owner's names and teams (unknown owners give NULLs)."""
     return lead_owner_enrichment(_leads(spark, data_dir, ENRICHMENT_COLUMNS), read_table(spark, data_dir, "owners"))
 
 
 def orphan_owner_leads_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leads whose owner is unknown."""
+    """Current leads whose owner id matches no owner record exactly."""
     return orphan_owner_leads(_leads(spark, data_dir, ORPHAN_COLUMNS), read_table(spark, data_dir, "owners"))
 
 
 def owner_team_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lead outcomes per owner team name."""
+    """Leads, customers, conversions and losses per team name of each lead's owner."""
     leads = _leads(spark, data_dir, TEAM_NAME_COLUMNS)
     return owner_team_rollup(leads, read_table(spark, data_dir, "owners"))
 
 
 def campaign_medium_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case and spacing variants of the medium text per campaign."""
+    """Leads per campaign and exact medium text, with the normalised medium and its share of the campaign."""
     return campaign_medium_variants(_leads(spark, data_dir, MEDIUM_COLUMNS))

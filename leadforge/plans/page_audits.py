@@ -306,7 +306,7 @@ def _contacts_mark(spark: SparkSession, data_dir: str) -> dt.datetime | None:
 
 
 def record_pages_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per landed record with its property map."""
+    """One row per landed record: envelope fields as text and the property map."""
     return record_pages(_pages(spark, data_dir))
 
 
@@ -317,12 +317,12 @@ def rejected_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def property_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed records flattened into the report properties."""
+    """Landed records flattened into instants and the properties the lead reports read."""
     return property_flatten(_pages(spark, data_dir))
 
 
 def property_type_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inferred type per property."""
+    """Column type inferred from every landed JSON value, per property name."""
     return property_type_inference(_pages(spark, data_dir))
 
 
@@ -337,17 +337,17 @@ def changed_in_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cursor_chain_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages requested with a cursor nobody handed out."""
+    """Pages whose request cursor no earlier page handed out (a sign of lost pages)."""
     return cursor_chain_audit(_pages(spark, data_dir))
 
 
 def replayed_page_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages landed again with an identical body."""
+    """Pages landed again with a body identical to an earlier page, with the delay."""
     return replayed_page_audit(_pages(spark, data_dir))
 
 
 def late_record_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records an incremental load would never fetch."""
+    """Records whose change time was already behind the extraction mark when they landed."""
     pages = _pages(spark, data_dir)
     return late_record_audit(pages, _contacts_mark(spark, data_dir))
 
@@ -359,7 +359,7 @@ def page_table_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def property_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog listing and record coverage of every property name."""
+    """Every property name of the latest catalog or any record: listed or not, and how often valued."""
     pages = _pages(spark, data_dir)
     return property_coverage(pages, read_table(spark, data_dir, "contact_properties"))
 

@@ -391,12 +391,12 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settlement_complete_cases_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases with no missing value."""
+    """Settlement cases with no missing value in any column (the estimator's input)."""
     return complete_cases(_cases(spark, data_dir))
 
 
 def settlement_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train/test part of every complete case number."""
+    """Train or test part (every fifth case number is held out) of each complete case."""
     return settlement_split(_cases(spark, data_dir))
 
 
@@ -415,28 +415,28 @@ def settlement_design_columns_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def settlement_fit_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of the fitted estimator."""
+    """Predictions and residuals of the fitted estimator on the held-out cases."""
     return fit_and_score(_cases(spark, data_dir))
 
 
 def settlement_holdout_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out error of the fitted estimator."""
+    """Count, RMSE, MAE and R2 of the fitted estimator on the held-out cases."""
     return holdout_evaluation(fit_and_score(_cases(spark, data_dir)))
 
 
 def settlement_residual_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases far from the fitted prediction."""
+    """Complete cases whose residual exceeds three times the training RMSE."""
     return residual_outliers(_cases(spark, data_dir))
 
 
 def settlement_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of every case under each stored coefficient list."""
+    """Score of every case under each published coefficient list, in either layout."""
     cases = _cases(spark, data_dir)
     return score_with_weights(cases, read_table(spark, data_dir, "estimator_weights"))
 
 
 def weights_normalized_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored coefficient lists in one uniform shape."""
+    """Both published coefficient layouts as kind, column, level and weight."""
     prepare(spark)
     return weights_normalized_view(read_table(spark, data_dir, "estimator_weights"))
 
@@ -448,7 +448,7 @@ def case_vehicle_normalization_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def alias_conflict_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ambiguous alias entries."""
+    """Alias entries that point to more than one vehicle and so match nothing."""
     prepare(spark)
     return alias_conflicts(read_table(spark, data_dir, "vehicle_aliases"))
 
@@ -461,37 +461,37 @@ def normalized_settlement_coefficients_job(spark: SparkSession, data_dir: str) -
 
 
 def make_level_effects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-factor make effects."""
+    """Mean amount per make and its effect against the unweighted mean of make means."""
     return make_level_effects(_cases(spark, data_dir))
 
 
 def amount_year_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount trend over model year."""
+    """Least-squares line of settlement amount over model year."""
     return amount_year_trend(_cases(spark, data_dir))
 
 
 def settlement_amounts_by_make_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount summary per make."""
+    """Cases and amount count, mean, min, max and total per entered make."""
     return settlement_amounts_by_make(_cases(spark, data_dir))
 
 
 def settlement_amount_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate amount quantiles per make."""
+    """Cases and approximate median and 90th percentile of amounts per make."""
     return settlement_amount_quantiles(_cases(spark, data_dir))
 
 
 def case_duplicate_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case numbers exported more than once."""
+    """Case numbers in more than one exported row, with row and distinct-row counts."""
     return case_duplicate_audit(_cases(spark, data_dir))
 
 
 def defect_rates_by_make_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Defect shares per make."""
+    """Share of cases reporting each modelled defect, per entered make."""
     return defect_rates_by_make(_cases(spark, data_dir))
 
 
 def settlement_csv_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CSV export and typed read-back profile of the cases."""
+    """Type and NULL count of every column after a headed-CSV export and typed read-back."""
     cases = _cases(spark, data_dir)
     return csv_roundtrip_profile(cases, new_work_dir(spark, "settlement-csv"))
 
