@@ -2,8 +2,9 @@
 
 Pages are read with ``readStream`` from a landing folder. Each query keeps its progress in a
 checkpoint folder, so a stopped query resumes where it left off, and writes every micro-batch
-into a ``batch_id`` partition of its output tables with dynamic partition overwrite: when a
-batch is replayed after a failure, its partition is rewritten rather than appended twice.
+into a ``batch_id`` partition (dynamic partition overwrite) or a ``v=<batch_id>`` version
+folder of its outputs: when a batch is replayed after a failure, its output is rewritten
+rather than appended twice.
 
 * ``resumable_page_ingest``: flattened records into a sink table, plus per-page statistics.
 * ``streaming_landing_monitor``: per-day page, record and rejection counts; replayed pages are
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadforge.plans import contacts as reports
 from leadforge.plans.loads import catalog_columns, flatten_for_table
 from leadforge.session import new_work_dir, prepare, read_table
 from leadforge.sources.catalog import latest_catalog_names
@@ -36,7 +38,6 @@ from leadforge.sources.pages import (
     scan_record_pages,
 )
 from leadforge.sources.tables import read_table_at, table_exists
-from leadforge.plans import contacts as reports
 from leadforge.streaming.funnel import maintain_funnel
 from leadforge.streaming.versions import OwnVersions, merge_changed, read_version, versions, write_version
 
@@ -49,7 +50,6 @@ FUNNEL_PROPERTIES = (
     "gclid", "hubspot_owner_id", "hubspot_team_id", "source_traffic",
 )
 
-
 # Landed files per micro-batch: a large backlog is worked off in bounded, separately committed
 # batches (the available-now trigger honours this limit) rather than in one huge batch.
 FILES_PER_BATCH = 1000
