@@ -51,6 +51,7 @@ from leadforge.sources.tables import (
     append_rows,
     ensure_table,
     evolve_schema,
+    evolve_schema_to,
     materialize,
     quote,
     read_table_at,
@@ -83,14 +84,18 @@ def catalog_columns(names: Sequence[str]) -> list[str]:
     return [cut_name(n, LOADER_NAME_LIMIT) for n in names]
 
 
-def prepare_contact_table(spark: SparkSession, table_path: str, names: Sequence[str]) -> list[str]:
-    """Create the contact table if needed and add the catalog columns it lacks (as strings)."""
+def prepare_contact_table(spark: SparkSession, table_path: str, names: Sequence[str]) -> tuple[list[str], T.StructType]:
+    """Create the contact table if needed and add the catalog columns it lacks (as strings).
+
+    Returns the columns added and the table's schema afterwards, so later steps read the table
+    with a known schema instead of scanning its footers again.
+    """
     cut = catalog_columns(names)
     base = T.StructType([T.StructField("id", T.StringType()), T.StructField("createdAt", T.TimestampType()),
                          T.StructField("updatedAt", T.TimestampType()),
                          T.StructField(CHANGE_TIME_PROPERTY, T.TimestampType())])
     ensure_table(spark, table_path, base)
-    return evolve_schema(spark, table_path, [(c, T.StringType()) for c in cut])
+    return evolve_schema_to(spark, table_path, [(c, T.StringType()) for c in cut])
 
 
 def flatten_for_table(records: DataFrame, names: Sequence[str], schema: T.StructType) -> DataFrame:
@@ -151,9 +156,9 @@ def _load(
     names: Sequence[str],
     table_path: str,
     quarantine_path: str,
+    schema: T.StructType,
 ) -> tuple[int, int]:
     """Append valid staged records to the table and set rejected ones aside."""
-    schema = table_schema(spark, table_path)
     valid = staged.where(F.col("__reason").isNull())
     inserted = append_rows(flatten_for_table(valid, names, schema), table_path, "contacts")
     rejected = _quarantine(staged.where(F.col("__reason").isNotNull()), quarantine_path)
@@ -177,13 +182,13 @@ def snapshot_contact_load(
     if not names:
         rows = read_table_at(spark, table_path).count() if table_exists(spark, table_path) else 0
         return spark.createDataFrame([(pages_read, 0, 0, 0, 0, rows)], STATS_DDL)
-    added = prepare_contact_table(spark, table_path, names)
+    added, schema = prepare_contact_table(spark, table_path, names)
     staged = _staged_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        inserted, rejected = _load(spark, staged, names, table_path, quarantine_path)
+        inserted, rejected = _load(spark, staged, names, table_path, quarantine_path, schema)
     finally:
         staged.unpersist()
-    rows = read_table_at(spark, table_path).count()
+    rows = read_table_at(spark, table_path, schema).count()
     return spark.createDataFrame(
         [(pages_read, inserted + rejected, inserted, rejected, len(added), rows)], STATS_DDL
     )
@@ -205,7 +210,7 @@ def _slice_loads(
     per-slice figures come from an aggregation of the same staged rows.
     """
     names = latest_catalog_names(catalog)
-    prepare_contact_table(spark, table_path, names)
+    _, schema = prepare_contact_table(spark, table_path, names)
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     staged = (
         _staged_records(pages)
@@ -214,7 +219,7 @@ def _slice_loads(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        _load(spark, staged, names, table_path, quarantine_path)
+        _load(spark, staged, names, table_path, quarantine_path, schema)
         per_slice = staged.groupBy("slice_index").agg(
             F.count(F.when(F.col("__reason").isNull(), 1)).alias("rows_inserted"),
             F.count(F.when(F.col("__reason").isNotNull(), 1)).alias("rows_rejected"),
@@ -344,8 +349,8 @@ def apply_schema_additions(spark: SparkSession, catalog: DataFrame, table_path:
     prepare(spark)
     names = latest_catalog_names(catalog)
     cut = catalog_columns(names)
-    prepare_contact_table(spark, table_path, [])
-    existing = {c.lower() for c in table_schema(spark, table_path).fieldNames()}
+    _, current = prepare_contact_table(spark, table_path, [])
+    existing = {c.lower() for c in current.fieldNames()}
     additions = []
     for pos, c in enumerate(cut):
         if c.lower() not in existing:

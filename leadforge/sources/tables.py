@@ -40,8 +40,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(s.getPath().getName().endswith(".parquet") for s in statuses)
 
 
-def read_table_at(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table with every column any of its files carries."""
+def read_table_at(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a table with every column any of its files carries.
+
+    With a known ``schema`` (for example the one an evolution just wrote) the files are read
+    with it directly, skipping the footer scan that merging schemas needs.
+    """
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
@@ -62,6 +68,13 @@ def evolve_schema(spark: SparkSession, path: str, new_columns: list[tuple[str, T
 
     Returns the names added, in order.
     """
+    return evolve_schema_to(spark, path, new_columns)[0]
+
+
+def evolve_schema_to(
+    spark: SparkSession, path: str, new_columns: list[tuple[str, T.DataType]]
+) -> tuple[list[str], T.StructType]:
+    """``evolve_schema`` that also returns the table's schema afterwards."""
     current = table_schema(spark, path)
     have = {f.name.lower() for f in current.fields}
     fields = list(current.fields)
@@ -72,9 +85,10 @@ def evolve_schema(spark: SparkSession, path: str, new_columns: list[tuple[str, T
         have.add(name.lower())
         fields.append(T.StructField(name, dtype, True))
         added.append(name)
+    evolved = T.StructType(fields)
     if added:
-        spark.createDataFrame([], T.StructType(fields)).write.mode("append").parquet(path)
-    return added
+        spark.createDataFrame([], evolved).write.mode("append").parquet(path)
+    return added, evolved
 
 
 def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
