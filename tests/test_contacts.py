@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadforge.plans import contact_audits, contacts, contacts_sql
 from tests.compare import assert_same_rows, data_folder
@@ -203,3 +204,31 @@ def test_owner_team_rollup_counts_each_lead_once_per_team(spark, hand_contacts):
     leads = contacts.lead_table(hand_contacts, as_of="2024-01-10", columns=contacts.TEAM_NAME_COLUMNS)
     got = {r["team_name"]: tuple(r)[1:] for r in contacts.owner_team_rollup(leads, owners).collect()}
     assert got == {"North": (3, 1, 1, 1), None: (2, 0, 0, 0)}
+
+
+def _with(hand_contacts, **changes):
+    """The hand-built contacts with some columns replaced on every row."""
+    df = hand_contacts
+    for col, value in changes.items():
+        df = df.withColumn(col, F.lit(value))
+    return df
+
+
+def test_bad_counter_fails_only_in_current_versions(spark, hand_contacts):
+    import pyspark.errors
+
+    # A superseded version of contact 1 (r1) carries malformed counter text: it is never read.
+    older = hand_contacts.where("id = '1' AND hs_lead_status = 'New'").withColumn("num_notes", F.lit("3.0"))
+    rest = hand_contacts.where("NOT (id = '1' AND hs_lead_status = 'New')")
+    ok = contacts.lead_table(older.unionByName(rest), as_of="2024-01-10")
+    assert len(ok.collect()) == 5
+    with pytest.raises(pyspark.errors.PySparkException):
+        contacts.lead_table(_with(hand_contacts, num_notes="3.0"), as_of="2024-01-10").collect()
+
+
+def test_unreadable_activity_text_fails_the_team_report(spark, hand_contacts, hand_owners):
+    import pyspark.errors
+
+    bad = _with(hand_contacts, hs_last_sales_activity_date="yesterday")
+    with pytest.raises(pyspark.errors.PySparkException):
+        contacts.team_performance(contacts.lead_table(bad, as_of="2024-01-10"), hand_owners).collect()
