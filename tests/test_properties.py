@@ -136,3 +136,29 @@ def test_page_audits_ignore_how_pages_are_split(spark, sf001):
         base = sorted((tuple(r) for r in job(pages, *args).collect()), key=str)
         again = sorted((tuple(r) for r in job(pages.repartition(7, "page_id"), *args).collect()), key=str)
         assert base == again
+
+
+_row = st.tuples(
+    st.sampled_from(["a", "b", "c"]),
+    st.one_of(st.none(), st.integers(min_value=0, max_value=3)),
+    st.one_of(st.none(), st.sampled_from(["x", "y", ""])),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(_row, min_size=1, max_size=25))
+def test_newest_row_per_key_matches_a_plain_reading(spark, rows):
+    from leadforge.operators.relational import latest_per_key
+
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    got = sorted(
+        (tuple(r) for r in latest_per_key(df, ["k"], "t", tie_break=[F.col("v").asc_nulls_last()]).collect()),
+        key=str,
+    )
+
+    def rank(r):
+        # Greatest t first (NULL last), then v ascending with NULL last.
+        return (r[1] is None, -(r[1] or 0), r[2] is None, r[2] or "")
+
+    want = sorted((min((r for r in rows if r[0] == k), key=rank) for k in {r[0] for r in rows}), key=str)
+    assert got == want
