@@ -162,3 +162,36 @@ def test_newest_row_per_key_matches_a_plain_reading(spark, rows):
 
     want = sorted((min((r for r in rows if r[0] == k), key=rank) for k in {r[0] for r in rows}), key=str)
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.integers(min_value=-50, max_value=50)), min_size=1, max_size=40),
+    st.integers(min_value=1, max_value=6),
+)
+def test_exclusive_running_max_matches_a_plain_scan(spark, values, partitions):
+    from leadforge.operators.relational import exclusive_running_max
+
+    df = spark.createDataFrame(list(enumerate(values)), "k long, v long")
+    got = {r["k"]: r["m"] for r in exclusive_running_max(df, "k", "v", "m", partitions=partitions).collect()}
+    want, best = {}, None
+    for k, v in enumerate(values):
+        want[k] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["1", "2"]), st.one_of(st.none(), st.sampled_from(["p", "q"]))), min_size=1, max_size=30))
+def test_repeat_counts_match_a_counter(spark, rows):
+    from collections import Counter
+
+    from leadforge.operators.relational import count_row_copies, duplicate_groups
+
+    df = spark.createDataFrame(rows, "id string, s string")
+    got = sorted((r["id"], r["copies"]) for r in count_row_copies(df, ["id"]).collect())
+    want = sorted((row[0], n) for row, n in Counter(rows).items())
+    assert got == want
+    dups = sorted((r["id"], r["copies"]) for r in duplicate_groups(df, ["id"]).collect())
+    assert dups == sorted((i, n) for i, n in want if n > 1)
