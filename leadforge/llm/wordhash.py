@@ -8,7 +8,6 @@ memory does not depend on how long a text is (only on its longest word).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,18 +43,19 @@ class Words:
 class WordHasher:
     """Splits lower-cased (A-Z only) texts at separator bytes and hashes the words."""
 
-    def __init__(self, separators: bytes, lower: bool = True):
-        self.is_word = np.ones(256, dtype=bool)
-        self.is_word[np.frombuffer(separators, dtype=np.uint8)] = False
-        self.byte_value = (LOWER if lower else np.arange(256, dtype=np.uint8)).astype(np.uint64) + np.uint64(1)
+    def __init__(self, separators: bytes):
+        is_word = np.ones(256, dtype=bool)
+        is_word[np.frombuffer(separators, dtype=np.uint8)] = False
+        self.is_word = is_word[LOWER]
+        self.byte_value = LOWER.astype(np.uint64) + np.uint64(1)
         self._reserve(PIECE_BYTES + 1)
 
     def _reserve(self, n: int) -> None:
         self.powers = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n, BASE)]))
         self.inverses = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n, BASE_INVERSE)]))
 
-    def _piece(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word hashes and word starts of bytes that begin and end at word boundaries."""
+    def _piece(self, data: np.ndarray) -> np.ndarray:
+        """Hashes of the words in bytes that begin and end at word boundaries."""
         if len(data) >= len(self.powers):
             self._reserve(len(data) + 1)
         word = np.zeros(len(data) + 2, dtype=np.int8)
@@ -64,18 +64,18 @@ class WordHasher:
         starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(self.byte_value[data] * self.powers[: len(data)], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * self.inverses[starts]), starts
+        return mix((sums[ends] - sums[starts]) * self.inverses[starts])
 
     def words(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         """Words of the texts ``data[offsets[i]:offsets[i + 1]]``."""
         hashes, counts = [], np.zeros(len(offsets) - 1, dtype=np.int64)
-        for i in range(0, len(offsets) - 1):
+        for i in range(len(offsets) - 1):
             begin, end = int(offsets[i]), int(offsets[i + 1])
             while begin < end:
                 cut = end
                 if end - begin > PIECE_BYTES:
                     cut = self._cut(data, begin, end)
-                found, _ = self._piece(data[begin:cut])
+                found = self._piece(data[begin:cut])
                 hashes.append(found)
                 counts[i] += len(found)
                 begin = cut
