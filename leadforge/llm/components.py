@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     those between the targets. The graph at least halves per step, so the number of steps grows
     with the logarithm of its size. Nothing is gathered on the driver, and each step is stored.
     """
-    edges = edges.select("a", "b").where("a <> b")
+    edges = store(edges.select("a", "b").where("a <> b"), "edges")
     steps: list[DataFrame] = []
     while True:
         both = edges.select("a", "b").union(edges.select("b", "a"))
@@ -29,10 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(target)
         a = target.select(F.col("node").alias("a"), F.col("target").alias("to_a"))
         b = target.select(F.col("node").alias("b"), F.col("target").alias("to_b"))
-        edges = (
+        edges = store(
             edges.join(a, "a").join(b, "b")
             .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-            .where("a <> b").distinct()
+            .where("a <> b").distinct(),
+            "edges",
         )
     if not steps:
         return target.select("node", F.col("target").alias("component"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.session import new_work_dir
@@ -81,3 +81,8 @@ class BitFilter:
 def broadcast_value(spark: SparkSession, value):
     """Send a value of bounded size to every executor once."""
     return spark.sparkContext.broadcast(value)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
