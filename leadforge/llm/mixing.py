@@ -25,7 +25,7 @@ ROW_CELLS = 4096
 MOST_SHARES = 10
 
 
-def balanced_shares(source: Column, rows: Column, most_rows: Column) -> Column:
+def balanced_shares(rows: Column, most_rows: Column) -> Column:
     """Shares that grow with the square root of a source's rows: 10 for the largest, 1 at least."""
     return F.greatest(F.round(MOST_SHARES * F.sqrt(rows / most_rows)), F.lit(1)).cast("long")
 
@@ -93,6 +93,21 @@ def block_slots(sources: DataFrame) -> DataFrame:
     ).select("source", (F.col("cycle") * F.col("shares") + F.col("place")).alias("block"), "slot")
 
 
+def cell_slots(cells: DataFrame, slots: DataFrame, block_rows: int) -> DataFrame:
+    """(source, cell, offset, slots): where a cell's rows begin in its source, and its blocks' slots.
+
+    Joined by cell, the documents need no other shuffle than the one that ranks them.
+    """
+    before = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cells.select("source", "cell", "count", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    first, last = (F.floor(at / block_rows) for at in (F.col("offset"), F.col("offset") + F.col("count") - 1))
+    return (
+        offsets.select("source", "cell", "offset", F.explode(F.sequence(first, last)).alias("block"))
+        .join(slots, ["source", "block"]).groupBy("source", "cell", "offset")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "slot"))).alias("slots"))
+    )
+
+
 def mix_sources(documents: DataFrame, shares: dict[str, int] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``documents`` with ``mix_slot`` and ``mix_rank``; ordered by both they are the mixture.
 
@@ -110,20 +125,17 @@ def mix_sources(documents: DataFrame, shares: dict[str, int] | None = None, bloc
     cells = store(rows.groupBy("source", "cell").count(), "source-cells")
     sizes = cells.groupBy("source").agg(F.sum("count").alias("rows"))
     if shares is None:
-        most = sizes.agg(F.max("rows").alias("most"))
-        sized = sizes.join(F.broadcast(most)).withColumn("shares", balanced_shares(F.col("source"), F.col("rows"), F.col("most")))
+        given = balanced_shares(F.col("rows"), F.max("rows").over(Window.partitionBy()))
     else:
         given = F.coalesce(*[F.when(F.col("source") == f"={s}", F.lit(n)) for s, n in shares.items()], F.lit(1))
-        sized = sizes.withColumn("shares", given.cast("long"))
-    slots = block_slots(sized.select("source", "shares", F.ceil(F.col("rows") / block_rows).alias("blocks")))
-    before = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = cells.select("source", "cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    slots = block_slots(sizes.select(
+        "source", given.cast("long").alias("shares"), F.ceil(F.col("rows") / block_rows).alias("blocks")
+    ))
+    placed = cell_slots(cells, slots, block_rows)
     rank = F.row_number().over(Window.partitionBy("source", "cell").orderBy("order")) - 1
-    ranked = rows.withColumn("rank", rank).join(offsets, ["source", "cell"]).withColumn("rank", F.col("offset") + F.col("rank"))
-    return (
-        ranked.withColumn("block", F.floor(F.col("rank") / block_rows)).join(slots, ["source", "block"])
-        .select("document.*", F.col("slot").alias("mix_slot"), F.col("rank").alias("mix_rank"))
-    )
+    ranked = rows.withColumn("rank", rank).join(placed, ["source", "cell"]).withColumn("rank", F.col("offset") + F.col("rank"))
+    slot = F.get("slots", (F.floor(F.col("rank") / block_rows) - F.floor(F.col("offset") / block_rows)).cast("int"))
+    return ranked.select("document.*", slot["slot"].alias("mix_slot"), F.col("rank").alias("mix_rank"))
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
