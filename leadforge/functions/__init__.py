@@ -11,6 +11,7 @@ from leadforge.functions.scalars import (
     classify_channel,
     count_if,
     elapsed_days,
+    has_text,
     hour_of_day,
     instant_to_iso,
     instant_to_millis,
@@ -18,6 +19,7 @@ from leadforge.functions.scalars import (
     parse_change_time,
     parse_iso_instant,
     safe_divide,
+    trim_white_space,
     weekday_name,
 )
 
@@ -32,6 +34,7 @@ __all__ = [
     "classify_channel",
     "count_if",
     "elapsed_days",
+    "has_text",
     "hour_of_day",
     "instant_to_iso",
     "instant_to_millis",
@@ -39,5 +42,6 @@ __all__ = [
     "parse_change_time",
     "parse_iso_instant",
     "safe_divide",
+    "trim_white_space",
     "weekday_name",
 ]

@@ -151,3 +151,13 @@ def safe_divide(a: Column | str, b: Column | str) -> Column:
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` is true (0 when none)."""
     return F.count(F.when(cond, F.lit(1)))
+
+
+def trim_white_space(text: Column | str) -> Column:
+    """Text without leading and trailing white space (tabs and line breaks as well as spaces)."""
+    return F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\n\x0b\x0c\r"))
+
+
+def has_text(text: Column | str) -> Column:
+    """True where a text holds anything but white space; false for NULL."""
+    return F.coalesce(trim_white_space(text) != "", F.lit(False))

@@ -4,8 +4,7 @@ The design is an intercept, one 0/1 indicator per level of each categorical colu
 dropped) and unscaled numeric columns. Only moments reach the driver: Spark groups the rows
 by their combination of levels and sums, per group, the row count, the numerics, their
 pairwise products, the label and numeric-label products. Those sums assemble the centred
-Gram matrix ``ZcᵀZc`` and ``Zcᵀyc`` exactly; the driver then needs memory for p² doubles, and
-p is capped. The minimum-norm solution of the (possibly rank-deficient) normal equations is
+Gram matrix ``ZcᵀZc`` and ``Zcᵀyc`` exactly; the driver then needs memory for p² doubles. The minimum-norm solution of the (possibly rank-deficient) normal equations is
 the least-squares fit of least Euclidean norm, the same answer a dense solver gives on the
 centred design.
 
@@ -22,10 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of features (levels plus numerics) the driver-side solve accepts.
-MAX_FEATURES = 4000
-
-# Eigenvalues of the centred Gram matrix below this fraction of the largest count as zero.
+# Eigenvalues of the scaled, centred Gram matrix below this fraction of the largest count as zero.
 RANK_TOLERANCE = 1e-10
 
 
@@ -58,12 +54,37 @@ def _sq(a: str, b: str) -> str:
     return f"__xx_{a}__{b}"
 
 
+def centred_products(products: np.ndarray, left: np.ndarray, right: np.ndarray, rows: int) -> np.ndarray:
+    """Sums of products of centred columns, from the plain sums of products and of the columns.
+
+    A level that nearly every row has loses all its digits in a plain subtraction. Extended
+    precision holds the products of counts exactly for billions of rows.
+    """
+    exact = np.longdouble(rows) * products - np.outer(left.astype(np.longdouble), right)
+    return (exact / rows).astype(float)
+
+
+def least_norm_solution(gram: np.ndarray, rhs: np.ndarray, tolerance: float = RANK_TOLERANCE) -> tuple[np.ndarray, int]:
+    """The shortest solution of ``gram @ w = rhs`` and the rank of ``gram``.
+
+    Rank is judged after scaling every column to unit length, so a level seen once counts as much
+    as one seen in every row, whatever the number of rows. What scaling adds along directions the
+    data say nothing about is then removed in the original units.
+    """
+    scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
+    values, vectors = np.linalg.eigh(gram / np.outer(scale, scale))
+    keep = values > tolerance * max(values.max(initial=0.0), 0.0)
+    known = vectors[:, keep]
+    w = (known @ ((known.T @ (rhs / scale)) / values[keep])) / scale
+    free, _ = np.linalg.qr(vectors[:, ~keep] / scale[:, None])
+    return w - free @ (free.T @ w), int(keep.sum())
+
+
 def fit_least_squares(
     df: DataFrame,
     categorical: Sequence[str],
     numeric: Sequence[str],
     label: str,
-    max_features: int = MAX_FEATURES,
     tolerance: float = RANK_TOLERANCE,
 ) -> LinearFit:
     """Fit ``label`` on one-hot ``categorical`` levels and ``numeric`` columns with an intercept.
@@ -87,14 +108,8 @@ def fit_least_squares(
 
     levels: dict[str, list[str]] = {}
     counts: dict[str, list[int]] = {}
-    budget = max_features - len(numeric)
     for c in categorical:
-        # At most one row past the remaining budget is read, so an oversized design fails
-        # before its level list could crowd the driver.
-        rows = df.groupBy(c).agg(F.count(F.lit(1)).alias("n")).orderBy(c).limit(budget + 1).collect()
-        budget -= len(rows)
-        if budget < 0:
-            raise ValueError(f"design has more than the {max_features} features the solver accepts")
+        rows = df.groupBy(c).agg(F.count(F.lit(1)).alias("n")).orderBy(c).collect()
         levels[c] = [r[c] for r in rows]
         counts[c] = [int(r["n"]) for r in rows]
     p = sum(len(v) for v in levels.values()) + len(numeric)
@@ -111,12 +126,8 @@ def fit_least_squares(
         aggs.append(F.sum(F.col(a) * F.col(label)).alias(f"__xy_{a}"))
         for b in numeric[i:]:
             aggs.append(F.sum(F.col(a) * F.col(b)).alias(_sq(a, b)))
-    # One row per combination of levels that occurs: never more than p² of them, the size of
-    # the Gram matrix the driver holds anyway.
-    cell_limit = max(p * p, 1)
-    cells = shifted.groupBy(*categorical).agg(*aggs).limit(cell_limit + 1).collect()
-    if len(cells) > cell_limit:
-        raise ValueError(f"more than {cell_limit} combinations of levels; the design is too wide to solve")
+    # One row per combination of levels that occurs, read one partition at a time.
+    cells = shifted.groupBy(*categorical).agg(*aggs).toLocalIterator()
 
     pos = 0
     index: dict[str, dict[str, int]] = {}
@@ -154,13 +165,9 @@ def fit_least_squares(
 
     zbar = zsum / n
     ybar = ysum / n
-    centred = gram - n * np.outer(zbar, zbar)
-    rhs = zty - n * zbar * ybar
-    vals, vecs = np.linalg.eigh((centred + centred.T) / 2.0)
-    keep = vals > tolerance * max(vals.max(), 0.0) if vals.size else vals > 0
-    inv = np.zeros_like(vals)
-    inv[keep] = 1.0 / vals[keep]
-    w = vecs @ (inv * (vecs.T @ rhs))
+    centred = centred_products(gram, zsum, zsum, n)
+    rhs = centred_products(zty[:, None], zsum, np.array([ysum]), n)[:, 0]
+    w, rank = least_norm_solution((centred + centred.T) / 2.0, rhs, tolerance)
 
     num_w = [float(w[num_pos[c]]) for c in numeric]
     intercept = shift[label] + ybar - float(zbar @ w) - sum(shift[c] * wc for c, wc in zip(numeric, num_w))
@@ -174,15 +181,14 @@ def fit_least_squares(
         intercept=float(intercept),
         level_weights=level_weights,
         numeric_weights=num_w,
-        rank=int(keep.sum()),
+        rank=rank,
     )
 
 
 def predict(df: DataFrame, fit: LinearFit, out_col: str = "predicted") -> DataFrame:
     """Score rows with a fit: intercept + weights of their levels + numeric weights × values.
 
-    Level weights join as broadcast tables whose size is the fit's level count (bounded by
-    the feature cap); a level absent from training adds 0.
+    Level weights join as small tables, one row per level of the fit; a level absent from training adds 0.
     """
     spark = df.sparkSession
     out = df
@@ -192,7 +198,7 @@ def predict(df: DataFrame, fit: LinearFit, out_col: str = "predicted") -> DataFr
         table = spark.createDataFrame(
             list(zip(fit.levels[c], fit.level_weights[c])), f"__lvl{i} string, {wcol} double"
         )
-        out = out.join(F.broadcast(table), out[c] == table[f"__lvl{i}"], "left").drop(f"__lvl{i}")
+        out = out.join(table, out[c] == table[f"__lvl{i}"], "left").drop(f"__lvl{i}")
         terms.append(F.coalesce(F.col(wcol), F.lit(0.0)))
     for c, wc in zip(fit.numeric, fit.numeric_weights):
         terms.append(F.col(c).cast("double") * F.lit(wc))

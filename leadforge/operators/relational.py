@@ -8,9 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that a join will broadcast; larger sides use a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
+from leadforge.session import store_step
 
 def columns_first(df: DataFrame, first: Sequence[str]) -> DataFrame:
     """Put the key columns first, then every other column in table order."""
@@ -47,82 +45,24 @@ def latest_per_key(
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
-def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
-    """Exact number of distinct non-NULL ``col`` values per group; NULL keys form groups.
-
-    Planned as two aggregations (distinct pairs, then counts), each combining map-side, so a
-    group holding a large share of the rows never gathers its values in one task.
-    """
-    pairs = df.select(*keys, col).where(F.col(col).isNotNull()).distinct()
-    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias or f"distinct_{col}"))
-
-
-def distinct_values(df: DataFrame, *cols: Column | str) -> DataFrame:
-    """Distinct values (NULL included) of the given expressions."""
-    return df.select(*cols).distinct()
-
-
-def sort_descending(df: DataFrame, col: str) -> DataFrame:
-    """Global descending sort with NULLs last."""
-    return df.orderBy(F.col(col).desc_nulls_last())
-
-
-def union_rows(*dfs: DataFrame) -> DataFrame:
-    """Concatenate rows by column name, keeping duplicates."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
-
-
-def constant_relation(spark: SparkSession, **values: object) -> DataFrame:
-    """One row of literal values, one column per keyword."""
-    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``dim`` for broadcast only after checking that it holds at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the side turns
-    out to be large; a larger side is returned unhinted and joins through a shuffle, where
-    adaptive execution splits skewed keys.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def left_join_dimension(
     facts: DataFrame,
     dim: DataFrame,
     left_key: str,
     right_key: str,
     cols: Sequence[tuple[str, str]],
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left equi-join that attaches ``cols`` (``(dim column, output name)``) of a dimension.
 
     Unmatched or NULL keys keep the fact row with NULL attributes; a key repeated in the
-    dimension repeats the fact row once per match.
+    dimension repeats the fact row once per match. Spark chooses the join by the side's measured
+    size.
     """
     rk = "__dim_key"
     right = dim.select(F.col(right_key).alias(rk), *[F.col(src).alias(dst) for src, dst in cols])
-    right = bounded_broadcast(right, max_broadcast_rows)
     return facts.join(right, facts[left_key] == right[rk], "left").drop(rk)
 
 
-def high_water_mark(df: DataFrame, col: str, previous: dt.datetime | None = None) -> Column:
-    """Aggregate expression: greatest ``col`` seen, never below ``previous``.
-
-    Empty input (or all-NULL values) keeps ``previous``.
-    """
-    seen = F.max(F.col(col))
-    if previous is None:
-        return seen
-    prev = F.lit(previous).cast("timestamp")
-    return F.greatest(seen, prev)
-
-
 def time_slices(
     spark: SparkSession, start: dt.datetime, end: dt.datetime, days: int = 7
 ) -> DataFrame:
@@ -202,11 +142,13 @@ def exclusive_running_max(
     computed as a parallel scan rather than a window over a single partition: rows are range
     partitioned by ``order_col`` (equal keys share a partition), each partition is scanned on
     its own, and only one summary row per partition - the partition's maximum - is combined
-    across partitions and joined back.
+    across partitions and joined back. The range-partitioned rows are stored before they are used
+    twice: range bounds are sampled, so computing them again could deal the rows out differently.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("__part", F.spark_partition_id())
+    ranged = store_step(ranged, "running-max")
     summary = ranged.groupBy("__part").agg(F.max(value_col).alias("__part_max"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select("__part", F.max("__part_max").over(before).alias("__carry"))

@@ -16,6 +16,7 @@ from leadforge.functions import (
     classify_channel,
     elapsed_days,
     is_integer_text,
+    trim_white_space,
 )
 from leadforge.operators.relational import count_row_copies, duplicate_groups, filter_not_null, latest_per_key
 from leadforge.plans.contacts import RESPONSE_COLUMNS, lead_table
@@ -108,7 +109,7 @@ def status_value_profile(raw: DataFrame) -> DataFrame:
         ).alias("p")
     ).select("p.*")
     counted = pairs.groupBy("field", "value").agg(F.count(F.lit(1)).alias("versions"))
-    return counted.select("field", "value", "versions", F.lower(F.trim("value")).alias("normalized"))
+    return counted.select("field", "value", "versions", F.lower(trim_white_space("value")).alias("normalized"))
 
 
 def owner_dimension_check(owners: DataFrame) -> DataFrame:

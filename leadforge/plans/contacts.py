@@ -26,10 +26,10 @@ from leadforge.functions import (
     elapsed_days,
     hour_of_day,
     safe_divide,
+    trim_white_space,
     weekday_name,
 )
 from leadforge.operators.relational import (
-    bounded_broadcast,
     columns_first,
     filter_not_null,
     latest_per_key,
@@ -345,7 +345,6 @@ def orphan_owner_leads(leads: DataFrame, owners: DataFrame) -> DataFrame:
     base = filter_not_null(leads, ["contact_owner_id"]).select(
         "contact_id", "contact_owner_id", "team_id"
     )
-    known = bounded_broadcast(known)
     return base.join(known, base["contact_owner_id"] == known["__owner"], "left_anti")
 
 
@@ -383,7 +382,7 @@ def campaign_medium_variants(leads: DataFrame) -> DataFrame:
         filter_not_null(leads, ["utm_campaign"])
         .groupBy("utm_campaign", "utm_medium")
         .agg(F.count(F.lit(1)).alias("leads"))
-        .withColumn("normalized_medium", F.lower(F.trim("utm_medium")))
+        .withColumn("normalized_medium", F.lower(trim_white_space("utm_medium")))
     )
     campaign = Window.partitionBy("utm_campaign")
     variant = Window.partitionBy("utm_campaign", "normalized_medium")

@@ -52,12 +52,13 @@ from leadforge.sources.tables import (
     ensure_table,
     evolve_schema,
     evolve_schema_to,
-    materialize,
+    put_in_place,
     quote,
     read_table_at,
     replace_table,
     table_exists,
     table_schema,
+    write_aside,
 )
 
 ENVELOPE = ("id", "createdAt", "updatedAt")
@@ -78,6 +79,14 @@ SLICE_STATS_DDL = (
 )
 
 
+def first_spellings(names: Sequence[str]) -> list[str]:
+    """The names without those that equal an earlier one ignoring case (tables ignore case)."""
+    first: dict[str, str] = {}
+    for name in names:
+        first.setdefault(name.lower(), name)
+    return list(first.values())
+
+
 def catalog_columns(names: Sequence[str]) -> list[str]:
     """Catalog names cut to the loader's column-name limit (collisions raise)."""
     check_cut_collisions(list(names), LOADER_NAME_LIMIT)
@@ -159,9 +168,10 @@ def _load(
     schema: T.StructType,
 ) -> tuple[int, int]:
     """Append valid staged records to the table and set rejected ones aside."""
+    # Rejected records first: if that write fails, no contact has been appended yet.
+    rejected = _quarantine(staged.where(F.col("__reason").isNotNull()), quarantine_path)
     valid = staged.where(F.col("__reason").isNull())
     inserted = append_rows(flatten_for_table(valid, names, schema), table_path, "contacts")
-    rejected = _quarantine(staged.where(F.col("__reason").isNotNull()), quarantine_path)
     return inserted, rejected
 
 
@@ -178,7 +188,7 @@ def snapshot_contact_load(
     """
     prepare(spark)
     pages_read = pages.count()
-    names = latest_catalog_names(catalog)
+    names = first_spellings(latest_catalog_names(catalog))
     if not names:
         rows = read_table_at(spark, table_path).count() if table_exists(spark, table_path) else 0
         return spark.createDataFrame([(pages_read, 0, 0, 0, 0, rows)], STATS_DDL)
@@ -207,9 +217,16 @@ def _slice_loads(
     """Load records changed in ``[start, end)`` and return per-slice counts and change maxima.
 
     All slices are appended by one job (one atomic commit) instead of one job per slice; the
-    per-slice figures come from an aggregation of the same staged rows.
+    per-slice figures come from an aggregation of the same staged rows. With an empty catalog
+    nothing is written and every slice is empty.
     """
-    names = latest_catalog_names(catalog)
+    names = first_spellings(latest_catalog_names(catalog))
+    if not names:
+        nothing = F.lit(0).cast("long")
+        return time_slices(spark, start, end, days).select(
+            "slice_index", "slice_start", "slice_end", nothing.alias("rows_inserted"), nothing.alias("rows_rejected"),
+            F.lit(None).cast("timestamp").alias("slice_max"),
+        )
     _, schema = prepare_contact_table(spark, table_path, names)
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     staged = (
@@ -260,11 +277,34 @@ def incremental_contact_load(
     (greatest change time appended, never below the old one) is saved only after every write
     succeeded; a failure leaves the saved state unchanged.
     """
+    slices, mark = _load_since_mark(
+        spark, pages, catalog, table_path, marks_path, quarantine_path, until, first_mark, days
+    )
+    if mark is not None:
+        save_mark(spark, marks_path, mark, CONTACTS_TARGET)
+    return slices
+
+
+def _load_since_mark(
+    spark: SparkSession,
+    pages: DataFrame,
+    catalog: DataFrame,
+    table_path: str,
+    marks_path: str,
+    quarantine_path: str,
+    until: dt.datetime = DEFAULT_UNTIL,
+    first_mark: dt.datetime = DEFAULT_FIRST_MARK,
+    days: int = SLICE_DAYS,
+) -> tuple[DataFrame, dt.datetime | None]:
+    """Append the records changed since the saved mark; return the slices and the mark to save.
+
+    The mark is None when there is nothing to save: no slice lies ahead, or the catalog is empty.
+    """
     prepare(spark)
     saved = load_mark(read_table_at(spark, marks_path), CONTACTS_TARGET)
     start = saved or first_mark
     if start >= until:
-        return spark.createDataFrame([], SLICE_STATS_DDL)
+        return spark.createDataFrame([], SLICE_STATS_DDL), None
     slices = _slice_loads(spark, pages, catalog, table_path, quarantine_path, start, until, days)
     # One row per slice: the running mark is a window over the slice list, not over records.
     running = Window.orderBy("slice_index").rowsBetween(Window.unboundedPreceding, 0)
@@ -276,12 +316,11 @@ def incremental_contact_load(
         "rows_rejected",
         F.greatest(F.max("slice_max").over(running), F.lit(start).cast("timestamp")).alias("mark_after"),
     ).orderBy("slice_index").collect()
-    final = as_utc(out[-1]["mark_after"]) if out else start
-    save_mark(spark, marks_path, final, CONTACTS_TARGET)
-    return spark.createDataFrame(
+    stats = spark.createDataFrame(
         [(r["slice_start"], r["slice_end"], r["rows_inserted"], r["rows_rejected"], r["mark_after"]) for r in out],
         SLICE_STATS_DDL,
     )
+    return stats, as_utc(out[-1]["mark_after"]) if latest_catalog_names(catalog) else None
 
 
 def slice_backfill(
@@ -301,15 +340,21 @@ def slice_backfill(
 
 
 def report_refresh(spark: SparkSession, contacts: DataFrame, owners: DataFrame, out_dir: str) -> DataFrame:
-    """Rebuild and store the marketing and team reports; intermediate results are not stored."""
+    """Rebuild and store the marketing and team reports; intermediate results are not stored.
+
+    Both are written aside first. Stored reports are replaced only when both new ones are
+    complete, and stay beside them as backups.
+    """
     prepare(spark)
     marketing = reports.marketing_performance(reports.lead_table(contacts, columns=reports.MARKETING_COLUMNS))
     team = reports.team_performance(reports.lead_table(contacts, columns=reports.TEAM_COLUMNS), owners)
-    stored = [
-        ("marketing_performance", materialize(marketing, posixpath.join(out_dir, "marketing_performance"))),
-        ("team_performance", materialize(team, posixpath.join(out_dir, "team_performance"))),
+    written = [
+        (name, *write_aside(report, posixpath.join(out_dir, name)))
+        for name, report in (("marketing_performance", marketing), ("team_performance", team))
     ]
-    counted = [(name, spark.read.parquet(posixpath.join(out_dir, name)).count()) for name, _ in stored]
+    for name, aside, _ in written:
+        put_in_place(spark, aside, posixpath.join(out_dir, name))
+    counted = [(name, rows) for name, _, rows in written]
     return spark.createDataFrame(counted, "table_name string, rows bigint")
 
 
@@ -326,15 +371,19 @@ def daily_refresh(
 ) -> DataFrame:
     """Scheduled entry point: incremental load, then rebuild of both stored reports.
 
-    If the load fails, the exception propagates before the mark is saved or any report is
-    replaced, so both stay as they were.
+    The mark is saved last, after both reports are in place. If the load or a report fails, mark
+    and reports stay as they were; the next run loads the same records again, and the reports
+    count each contact once however many versions of it are stored.
     """
     prepare(spark)
     before = load_mark(read_table_at(spark, marks_path), CONTACTS_TARGET)
-    slices = incremental_contact_load(spark, pages, catalog, table_path, marks_path, quarantine_path, until).collect()
+    loaded, mark = _load_since_mark(spark, pages, catalog, table_path, marks_path, quarantine_path, until)
+    slices = loaded.collect()
     inserted = sum(r["rows_inserted"] for r in slices)
     after = slices[-1]["mark_after"] if slices else before
     stored = {r["table_name"]: r["rows"] for r in report_refresh(spark, read_table_at(spark, table_path), owners, reports_dir).collect()}
+    if mark is not None:
+        save_mark(spark, marks_path, mark, CONTACTS_TARGET)
     return spark.createDataFrame(
         [(before, after, inserted, stored["marketing_performance"], stored["team_performance"])],
         "mark_before timestamp, mark_after timestamp, rows_inserted bigint, marketing_rows bigint, team_rows bigint",
@@ -347,7 +396,7 @@ def apply_schema_additions(spark: SparkSession, catalog: DataFrame, table_path:
     Returns the added columns with their position in the deduplicated catalog list.
     """
     prepare(spark)
-    names = latest_catalog_names(catalog)
+    names = first_spellings(latest_catalog_names(catalog))
     cut = catalog_columns(names)
     _, current = prepare_contact_table(spark, table_path, [])
     existing = {c.lower() for c in current.fieldNames()}

@@ -12,14 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadforge.functions import instant_to_iso, instant_to_millis, parse_change_time
+from leadforge.functions import has_text, instant_to_iso, instant_to_millis, parse_change_time
 from leadforge.operators.relational import (
     exclusive_running_max,
     filter_time_range,
     slice_index,
     time_slices,
 )
-from leadforge.session import new_work_dir, prepare, read_table
+from leadforge.session import new_work_dir, prepare, read_table, store_step
 from leadforge.sources.catalog import (
     LOADER_NAME_LIMIT,
     column_name_truncation,
@@ -180,9 +180,9 @@ def late_record_audit(pages: DataFrame, mark: dt.datetime | None) -> DataFrame:
     A page's mark at landing is the greatest of the saved mark and every change time in pages
     landed strictly earlier; pages with the same landing time do not see each other.
     """
-    recs = scan_record_pages(pages).select(
+    recs = store_step(scan_record_pages(pages).select(
         "page_id", "landed_at", "record_index", "id", record_change_time().alias("change_time")
-    )
+    ), "change-times")
     per_landing = recs.groupBy("landed_at").agg(F.max("change_time").alias("__landing_max"))
     all_landings = pages.select("landed_at").distinct()
     per_landing = all_landings.join(per_landing, "landed_at", "left")
@@ -204,7 +204,7 @@ def late_record_audit(pages: DataFrame, mark: dt.datetime | None) -> DataFrame:
 def page_table_reconciliation(pages: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per contact id in the pages: record occurrences there and rows in the contact table."""
     recs = scan_record_pages(pages)
-    ids = recs.where(F.col("id").isNotNull() & (F.trim("id") != "")).groupBy("id").agg(
+    ids = recs.where(has_text("id")).groupBy("id").agg(
         F.count(F.lit(1)).alias("page_records")
     )
     table = contacts.groupBy("id").agg(F.count(F.lit(1)).alias("table_rows"))

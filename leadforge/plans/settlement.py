@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadforge.operators.regression import LinearFit, fit_least_squares, predict
-from leadforge.operators.relational import bounded_broadcast, count_row_copies
+from leadforge.operators.relational import count_row_copies
 from leadforge.session import new_work_dir, prepare, read_table
 from leadforge.sources.files import scan_csv, write_csv
 
@@ -155,7 +155,7 @@ def weights_normalized_view(weights: DataFrame) -> DataFrame:
     prefixed = F.col("layout") == "prefixed"
 
     def strip(prefix: str) -> Column:
-        return F.substring(f, len(prefix) + 1, 1_000_000)
+        return F.substr(f, F.lit(len(prefix) + 1))
 
     kind = (
         F.when(f == INTERCEPT, F.lit("intercept"))
@@ -212,7 +212,7 @@ def score_with_weights(cases: DataFrame, weights: DataFrame) -> DataFrame:
             has_nan = table.where(F.col(f"__{kind}_level") == "nan").limit(1).count() > 0
             key = F.coalesce(F.col(col), F.lit("nan")) if has_nan else F.col(col)
             frame = frame.withColumn(f"__{kind}_key", key)
-            frame = frame.join(bounded_broadcast(table), frame[f"__{kind}_key"] == table[f"__{kind}_level"], "left")
+            frame = frame.join(table, frame[f"__{kind}_key"] == table[f"__{kind}_level"], "left")
             terms.append(F.coalesce(F.col(f"__{kind}_w"), F.lit(0.0)))
         for r in numeric:
             if r["layout"] == layout and r["column_name"] in case_cols:
@@ -257,7 +257,7 @@ def normalize_vehicles(cases: DataFrame, aliases: DataFrame) -> DataFrame:
     table = usable_aliases(aliases).select(
         F.col("original_entry").alias("__entry"), F.col("make").alias("__make"), F.col("model").alias("__model")
     )
-    joined = cases.join(bounded_broadcast(table), cases["vehicle"] == table["__entry"], "left")
+    joined = cases.join(table, cases["vehicle"] == table["__entry"], "left")
     return joined.withColumn("__matched", F.col("__entry").isNotNull())
 
 

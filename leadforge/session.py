@@ -51,3 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return posixpath.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def store_step(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to the shared checkpoint folder and read it back.
+
+    Whatever follows starts from the files: the step runs once, however often it is used, and
+    a lost executor takes nothing of it away.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 # Field texts read as missing values.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL")
 
+# Texts keep their outer white space, and quotes are doubled, both ways.
+TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
 
 def scan_csv(
     spark: SparkSession,
@@ -23,7 +26,7 @@ def scan_csv(
     present values are 64-bit integer text, double when all read as numbers, date when all are
     yyyy-MM-dd dates, and string otherwise.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).options(**TEXT_OPTIONS, multiLine=True).csv(path)
     cleaned = raw.select(
         *[F.when(F.col(f"`{c}`").isin(*missing), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
     )
@@ -74,4 +77,4 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, null_value: s
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", True).option("nullValue", null_value).option(
         "dateFormat", "yyyy-MM-dd"
-    ).csv(path)
+    ).options(**TEXT_OPTIONS).csv(path)

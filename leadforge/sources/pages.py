@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadforge.functions import parse_change_time, parse_iso_instant
+from leadforge.functions import has_text, parse_change_time, parse_iso_instant
 
 # The property that carries a record's change time.
 CHANGE_TIME_PROPERTY = "hs_lastmodifieddate"
@@ -52,29 +52,11 @@ PAGE_SCHEMA = T.StructType(
 )
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Spread page rows over all cores when the scan yields fewer splits than cores.
-
-    JSON parsing is CPU-bound; a landing of a few large files would otherwise parse in a few
-    tasks. A large landing already has many more splits than cores and is left as it is, so
-    its bodies are never shuffled.
-    """
-    if pages.isStreaming:
-        return pages
-    try:
-        cores = pages.sparkSession.sparkContext.defaultParallelism
-        splits = pages.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the RDD layer keep the scan's own splits.
-        return pages
-    return pages.repartition(cores) if splits < cores else pages
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Page rows with the parsed body: ``results`` (array of record texts, NULL when absent),
     ``records`` (0 when absent) and ``next_after`` (the cursor the page hands out)."""
     body = F.from_json(F.col("body"), BODY_SCHEMA)
-    parsed = spread_for_parsing(pages).withColumn("__body", body)
+    parsed = pages.withColumn("__body", body)
     results = F.col("__body.results")
     return parsed.select(
         *[c for c in pages.columns],
@@ -127,7 +109,7 @@ def rejection_reason() -> Column:
     return (
         F.when(~F.col("id_key_present"), F.lit("missing id"))
         .when(F.col("id").isNull(), F.lit("null id"))
-        .when(F.trim(F.col("id")) == "", F.lit("empty id"))
+        .when(~has_text("id"), F.lit("empty id"))
     )
 
 
@@ -143,18 +125,19 @@ def property_values(records: DataFrame) -> DataFrame:
     """One row per (record, property key) with the key's JSON value type.
 
     Columns: ``page_id``, ``record_index``, ``name``, ``json_type`` (``null``, ``integer``,
-    ``boolean``, ``number`` for non-integers, or ``other`` for strings, objects and arrays).
+    ``boolean``, ``number`` for numbers with a fraction or exponent, or ``other`` for strings,
+    objects, arrays, and integers of more than 64 bits, which only text keeps whole).
     Values are typed by parsing the record text as a variant, which keeps the JSON types.
     """
     # A record whose properties are not an object has no keys (try_ keeps the query alive).
-    props = F.expr("try_variant_get(parse_json(record_json), '$.properties', 'map<string,variant>')")
+    props = F.expr("try_variant_get(try_parse_json(record_json), '$.properties', 'map<string,variant>')")
     pairs = records.select("page_id", "record_index", F.explode(props).alias("name", "value"))
     kind = F.expr("schema_of_variant(value)")
     json_type = (
         F.when(F.expr("is_variant_null(value)"), F.lit("null"))
         .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
         .when(kind == "BOOLEAN", F.lit("boolean"))
-        .when(kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit("integer"))
+        .when(kind.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$"), F.lit("other"))
         .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.lit("number"))
         .otherwise(F.lit("other"))
     )

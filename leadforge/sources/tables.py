@@ -116,7 +116,7 @@ def append_rows(df: DataFrame, path: str, name: str = "append") -> int:
 
 
 def materialize(df: DataFrame, path: str, mode: str = "table") -> int | None:
-    """Store a result, replacing earlier contents; returns the stored row count.
+    """Store a result, replacing earlier contents once it is complete; returns the row count.
 
     ``mode="table"`` writes a Parquet table at ``path``; ``mode="ephemeral"`` stores nothing
     and only registers the result as a temporary view named ``path`` for later queries.
@@ -124,32 +124,39 @@ def materialize(df: DataFrame, path: str, mode: str = "table") -> int | None:
     if mode == "ephemeral":
         df.createOrReplaceTempView(path)
         return None
-    obs = Observation(f"materialize-{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get.get("rows", 0))
+    aside, rows = write_aside(df, path)
+    put_in_place(df.sparkSession, aside, path)
+    return rows
+
 
+def write_aside(df: DataFrame, path: str) -> tuple[str, int]:
+    """Write the coming contents of ``path`` to a new folder beside it; return folder and row count."""
+    aside = f"{path.rstrip('/')}.__new_{uuid.uuid4().hex[:12]}"
+    obs = Observation(f"aside-{uuid.uuid4().hex[:8]}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(aside)
+    return aside, int(obs.get.get("rows", 0))
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:
-    """Replace the table at ``path`` with ``df`` only after the new copy is complete.
 
-    The new copy is written beside the table first. Only when that write has committed is
-    the current folder renamed aside (kept as a backup, returned) and the new copy renamed
-    into place, so readers see either the old table or the new one, never a partial one.
+def put_in_place(spark: SparkSession, aside: str, path: str) -> str | None:
+    """Rename a complete folder to ``path``; what was there stays as a backup, whose name is returned.
+
+    Between the two renames a reader finds no table at ``path``; it never finds a partial one.
     """
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.__rewrite_{tag}"
-    backup = f"{path.rstrip('/')}.__replaced_{tag}"
-    df.write.mode("errorifexists").parquet(staging)
-    src, fs = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(backup)):
-        raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), src):
-        fs.rename(jvm.org.apache.hadoop.fs.Path(backup), src)
-        raise RuntimeError(f"could not move the rewritten copy into {path}")
+    target, fs = _fs(spark, path)
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(aside)
+    backup = None
+    if fs.exists(target):
+        backup = f"{path.rstrip('/')}.__replaced_{uuid.uuid4().hex[:12]}"
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(backup)
+        if not fs.rename(target, old):
+            raise RuntimeError(f"could not move {path} aside")
+    if not fs.rename(new, target):
+        if backup:
+            fs.rename(old, target)
+        raise RuntimeError(f"could not move the new copy into {path}")
     return backup
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write a new table (fails if one exists)."""
-    df.write.mode("errorifexists").parquet(path)
+def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str | None:
+    """Replace the table at ``path`` with ``df``, which may read it, once the new copy is complete."""
+    return put_in_place(spark, write_aside(df, path)[0], path)

@@ -11,8 +11,8 @@ rather than appended twice.
   resolved on read from compact per-batch digests, so arrival order does not matter.
 * ``streaming_latest_contacts`` / ``streaming_marketing_performance``: newest version per
   contact kept in the state store by a streaming aggregation (update mode); each batch merges
-  the changed contacts into a compacted snapshot, from which the funnel report is rebuilt.
-  A retraction-based funnel (``streaming.funnel``) is available for streams of small batches.
+  the changed contacts into a compacted snapshot; the funnel report is built from it once, when
+  all landed pages are processed.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadforge.functions import has_text
 from leadforge.plans import contacts as reports
-from leadforge.plans.loads import catalog_columns, flatten_for_table
+from leadforge.plans.loads import catalog_columns, first_spellings, flatten_for_table
 from leadforge.session import new_work_dir, prepare, read_table
 from leadforge.sources.catalog import latest_catalog_names
 from leadforge.sources.pages import (
@@ -38,7 +39,6 @@ from leadforge.sources.pages import (
     scan_record_pages,
 )
 from leadforge.sources.tables import read_table_at, table_exists
-from leadforge.streaming.funnel import maintain_funnel
 from leadforge.streaming.versions import OwnVersions, merge_changed, read_version, versions, write_version
 
 # Properties carried into the lead columns by the streaming funnel report.
@@ -111,11 +111,12 @@ def resumable_page_ingest(
 
     Records are flattened with the catalog current when the stream (re)starts, so names added
     to the catalog are picked up on restart; older files read NULL for them. Records without
-    an id go to ``out_dir/rejected``. Result: one row per processed page with its record,
+    an id go to ``out_dir/rejected``. With an empty catalog no page is processed, so none is lost
+    to later runs. Result: one row per processed page with its record,
     written and rejected counts.
     """
     prepare(spark)
-    names = latest_catalog_names(catalog)
+    names = first_spellings(latest_catalog_names(catalog))
     columns = catalog_columns(names)
     schema = T.StructType(
         [T.StructField("id", T.StringType()), T.StructField("createdAt", T.TimestampType()),
@@ -158,8 +159,9 @@ def resumable_page_ingest(
         finally:
             batch.unpersist()
 
-    stream = read_page_stream(spark, landing_dir, file_pattern)
-    _run(stream.writeStream.foreachBatch(process), posixpath.join(out_dir, "_checkpoint"))
+    if names:
+        stream = read_page_stream(spark, landing_dir, file_pattern)
+        _run(stream.writeStream.foreachBatch(process), posixpath.join(out_dir, "_checkpoint"))
     pages = _empty_or_read(
         spark, pages_path,
         "page_id bigint, landed_at timestamp, records bigint, rows_written bigint, rows_rejected bigint, batch_id bigint",
@@ -262,7 +264,7 @@ def _latest_state(records: DataFrame, payload: Sequence[str]) -> DataFrame:
 
 def _contact_records(stream: DataFrame, properties: Sequence[str], require_created: bool) -> DataFrame:
     recs = scan_record_pages(stream).where(
-        F.col("id").isNotNull() & (F.trim("id") != "")
+        has_text("id")
     )
     typed = recs.select(
         "id", "page_id", "record_index", *envelope_instants(),
@@ -281,15 +283,17 @@ FUNNEL_DDL = (
 )
 
 
-def _maintain_newest(spark: SparkSession, state: DataFrame, out_dir: str, ddl: str, after_merge=None) -> None:
+def _maintain_newest(spark: SparkSession, state: DataFrame, out_dir: str, ddl: str) -> None:
     """Run the newest-version aggregation; merge each batch's changed contacts into a snapshot."""
     snapshot_path = posixpath.join(out_dir, "current")
     own = OwnVersions(spark, snapshot_path)
 
     def process(changed: DataFrame, batch_id: int) -> None:
-        merge_changed(spark, snapshot_path, ddl, changed, batch_id)
-        if after_merge is not None:
-            after_merge(read_version(spark, snapshot_path, ddl), batch_id)
+        changed.persist()
+        try:
+            merge_changed(spark, snapshot_path, ddl, changed, batch_id)
+        finally:
+            changed.unpersist()
         own.wrote(batch_id)
 
     _run(state.writeStream.outputMode("update").foreachBatch(process), posixpath.join(out_dir, "_checkpoint"))
@@ -331,66 +335,55 @@ def streaming_marketing_performance(
     landing_dir: str,
     out_dir: str,
     file_pattern: str | None = None,
-    incremental: bool = False,
 ) -> DataFrame:
     """Campaign funnel maintained from landed pages.
 
     Records without an id or a creation time are left out; each contact's newest version by
-    updatedAt (late records included) counts once, as in the batch report. By default the
-    newest versions are kept by a JVM streaming aggregation, merged into a compacted snapshot
-    after every micro-batch, and the stored report is rebuilt from that snapshot: the cost
-    per batch follows the number of contacts, never the history of the stream. With
-    ``incremental=True`` the report is instead updated by retractions
-    (``leadforge.streaming.funnel``), whose cost follows the contacts a batch changes.
+    updatedAt (late records included) counts once, as in the batch report. The newest
+    versions are kept by a JVM streaming aggregation and merged into a compacted snapshot after
+    every micro-batch; the report is built and stored once, when all landed pages are processed.
     """
     prepare(spark)
     stream = read_page_stream(spark, landing_dir, file_pattern)
     records = _contact_records(stream, FUNNEL_PROPERTIES, True)
-    if incremental:
-        return maintain_funnel(spark, records, out_dir, _run)
-    report_path = posixpath.join(out_dir, "marketing_performance")
-    own_reports = OwnVersions(spark, report_path)
-
-    def rebuild(snapshot: DataFrame, batch_id: int) -> None:
-        write_version(_funnel_from_snapshot(snapshot), report_path, batch_id)
-        own_reports.wrote(batch_id)
-
     state = _latest_state(records, ("createdAt", *FUNNEL_PROPERTIES))
-    _maintain_newest(spark, state, out_dir, FUNNEL_DDL, rebuild)
-    if versions(spark, report_path):
+    _maintain_newest(spark, state, out_dir, FUNNEL_DDL)
+    snapshot_path, report_path = (posixpath.join(out_dir, name) for name in ("current", "marketing_performance"))
+    newest = versions(spark, snapshot_path)[-1:]
+    if newest and newest != versions(spark, report_path)[-1:]:
+        write_version(_funnel_from_snapshot(read_version(spark, snapshot_path, FUNNEL_DDL)), report_path, newest[0])
+    if newest:
         return read_version(spark, report_path, "")
-    return _funnel_from_snapshot(read_version(spark, posixpath.join(out_dir, "current"), FUNNEL_DDL))
+    return _funnel_from_snapshot(read_version(spark, snapshot_path, FUNNEL_DDL))
 
 
 # ---------------------------------------------------------------------------------------
 # Jobs over the landed-page table of a data folder
 
 
-def _landing(data_dir: str) -> tuple[str, str]:
-    return data_dir, "contact_pages.parquet"
+def _landing(data_dir: str) -> str:
+    # A pattern that matches the table itself makes the stream read it whether it is one file or
+    # a folder of part files.
+    return posixpath.join(data_dir, "contact_pages.parque[t]")
 
 
 def resumable_page_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed pages into a fresh sink and report per-page counts."""
     prepare(spark)
-    landing, pattern = _landing(data_dir)
     catalog = read_table(spark, data_dir, "contact_properties")
-    return resumable_page_ingest(spark, landing, catalog, new_work_dir(spark, "page-ingest"), pattern)
+    return resumable_page_ingest(spark, _landing(data_dir), catalog, new_work_dir(spark, "page-ingest"))
 
 
 def streaming_landing_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day landing counts from a stream over the landed pages."""
-    landing, pattern = _landing(data_dir)
-    return streaming_landing_monitor(spark, landing, new_work_dir(spark, "landing-monitor"), pattern)
+    return streaming_landing_monitor(spark, _landing(data_dir), new_work_dir(spark, "landing-monitor"))
 
 
 def streaming_latest_contacts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest landed version per contact from a stream over the landed pages."""
-    landing, pattern = _landing(data_dir)
-    return streaming_latest_contacts(spark, landing, new_work_dir(spark, "latest-contacts"), pattern)
+    return streaming_latest_contacts(spark, _landing(data_dir), new_work_dir(spark, "latest-contacts"))
 
 
 def streaming_marketing_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign funnel maintained from a stream over the landed pages."""
-    landing, pattern = _landing(data_dir)
-    return streaming_marketing_performance(spark, landing, new_work_dir(spark, "streaming-funnel"), pattern)
+    return streaming_marketing_performance(spark, _landing(data_dir), new_work_dir(spark, "streaming-funnel"))

@@ -272,6 +272,58 @@ def test_daily_refresh_end_to_end_and_on_failure(spark, sf0001, tmp_dir):
     assert os.listdir(reports_dir) == []
 
 
+def test_a_failed_report_leaves_reports_and_mark(spark, sf0001, tmp_dir):
+    for t in ("contact_versions", "load_marks"):
+        spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")).write.parquet(os.path.join(tmp_dir, t))
+    table, marks, reports = (os.path.join(tmp_dir, n) for n in ("contact_versions", "load_marks", "reports"))
+    pages = spark.read.parquet(os.path.join(sf0001, "contact_pages.parquet"))
+    catalog = spark.read.parquet(os.path.join(sf0001, "contact_properties.parquet"))
+    owners = spark.read.parquet(os.path.join(sf0001, "owners.parquet"))
+    loads.report_refresh(spark, read_table_at(spark, table), owners, reports)
+    names = ("marketing_performance", "team_performance")
+    before = [sorted(map(str, spark.read.parquet(os.path.join(reports, n)).collect())) for n in names]
+    mark = load_mark(read_table_at(spark, marks))
+    # A current version with an activity date that no report can read.
+    newest = read_table_at(spark, table).where("createdAt is not null").limit(1)
+    newest.withColumn("updatedAt", F.lit("2030-01-01").cast("timestamp")).withColumn(
+        "hs_last_sales_activity_date", F.lit("soon")
+    ).write.mode("append").parquet(table)
+    with pytest.raises(Exception):
+        loads.daily_refresh(spark, pages, catalog, owners, table, marks, os.path.join(tmp_dir, "q"), reports)
+    assert before == [sorted(map(str, spark.read.parquet(os.path.join(reports, n)).collect())) for n in names]
+    assert load_mark(read_table_at(spark, marks)) == mark
+
+
+def test_an_empty_catalog_loads_nothing_and_keeps_the_mark(spark, sf0001, tmp_dir):
+    for t in ("contact_versions", "load_marks"):
+        spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")).write.parquet(os.path.join(tmp_dir, t))
+    table, marks, q = (os.path.join(tmp_dir, n) for n in ("contact_versions", "load_marks", "q"))
+    pages = spark.read.parquet(os.path.join(sf0001, "contact_pages.parquet"))
+    catalog = spark.read.parquet(os.path.join(sf0001, "contact_properties.parquet")).limit(0)
+    rows, mark = read_table_at(spark, table).count(), load_mark(read_table_at(spark, marks))
+    slices = loads.incremental_contact_load(spark, pages, catalog, table, marks, q).collect()
+    assert slices and sum(r["rows_inserted"] for r in slices) == 0
+    day = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    assert loads.slice_backfill(spark, pages, catalog, table, q, day, day + dt.timedelta(days=2)).count() == 1
+    assert read_table_at(spark, table).count() == rows and load_mark(read_table_at(spark, marks)) == mark
+
+
+def test_numbers_in_landed_json_keep_their_values(spark, tmp_dir):
+    # Made-up records: 3.0 and 1e3 are no integers, twenty digits exceed 64 bits, one key repeats.
+    bodies = [
+        '{"results": [{"id": "1", "properties": {"a": 3.0, "b": 1e3, "c": 12345678901234567890, "d": 7}}]}',
+        '{"results": [{"id": "2", "properties": {"a": 4.0, "b": 2, "c": 1, "d": true}}]}',
+        '{"results": [{"id": "3", "id": "3", "properties": {"d": 9}}]}',
+    ]
+    rows = [(i, dt.datetime(2024, 1, 1), None, b) for i, b in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, landed_at timestamp, request_after string, body string")
+    out = {r["column_name"]: tuple(r)[1:] for r in loads.script_contact_load(
+        spark, pages, os.path.join(tmp_dir, "t"), os.path.join(tmp_dir, "s")).collect()}
+    assert [out[c] for c in "abc"] == [("double", 2), ("double", 2), ("string", 2)] and out["d"][0] == "bigint"
+    assert out["d"][1] == 3
+    assert read_table_at(spark, os.path.join(tmp_dir, "t")).where("id = '1'").first()["c"] == "12345678901234567890"
+
+
 def _aware(x):
     return x.replace(tzinfo=UTC)
 

@@ -5,21 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from leadforge.functions import has_text, trim_white_space
+from leadforge.operators.regression import centred_products, fit_least_squares, least_norm_solution
 from leadforge.operators.relational import (
-    bounded_broadcast,
     columns_first,
-    constant_relation,
-    count_distinct_by,
-    distinct_values,
     exclusive_running_max,
     filter_not_null,
     filter_time_range,
-    high_water_mark,
     left_join_dimension,
-    sort_descending,
-    union_rows,
 )
 from leadforge.sources.files import scan_csv, write_csv
 from leadforge.sources.tables import materialize
@@ -27,39 +23,12 @@ from leadforge.sources.tables import materialize
 UTC = dt.timezone.utc
 
 
-def test_constant_relation_and_union(spark):
-    owner = constant_relation(spark, owner_id="0", owner_name="unassigned", team_name="none")
-    assert [tuple(r) for r in owner.collect()] == [("0", "unassigned", "none")]
-    both = union_rows(owner, owner.select("team_name", "owner_name", "owner_id"))
-    assert both.count() == 2 and both.columns == ["owner_id", "owner_name", "team_name"]
-
-
-def test_sort_distinct_and_not_null(spark):
+def test_not_null_and_column_order(spark):
     df = spark.createDataFrame([("b", 1), (None, 2), ("a", 3), ("b", 4), ("", 5)], "k string, v long")
-    assert [r["k"] for r in sort_descending(df, "k").collect()] == ["b", "b", "a", "", None]
-    assert sorted(distinct_values(df, "k").collect(), key=str) == sorted([(x,) for x in ["b", None, "a", ""]], key=str)
     assert filter_not_null(df, ["k"]).count() == 4
     assert columns_first(df, ["v"]).columns == ["v", "k"]
 
 
-def test_count_distinct_by_keeps_null_groups(spark):
-    df = spark.createDataFrame(
-        [("x", "1"), ("x", "1"), ("x", "2"), (None, "3"), (None, None), ("y", None)], "g string, id string"
-    )
-    got = {r["g"]: r["distinct_id"] for r in count_distinct_by(df, ["g"], "id").collect()}
-    assert got == {"x": 2, None: 1}
-
-
-def test_high_water_mark_never_moves_back(spark):
-    prev = dt.datetime(2024, 1, 10, tzinfo=UTC)
-    df = spark.createDataFrame([(dt.datetime(2024, 1, 5, tzinfo=UTC),), (None,)], "t timestamp")
-    assert df.agg(high_water_mark(df, "t", prev)).collect()[0][0] == dt.datetime(2024, 1, 10)
-    empty = df.limit(0)
-    assert empty.agg(high_water_mark(empty, "t", prev)).collect()[0][0] == dt.datetime(2024, 1, 10)
-    later = spark.createDataFrame([(dt.datetime(2024, 2, 1, tzinfo=UTC),)], "t timestamp")
-    assert later.agg(high_water_mark(later, "t", prev)).collect()[0][0] == dt.datetime(2024, 2, 1)
-
-
 def test_time_range_is_half_open(spark):
     lo, hi = dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2024, 1, 2, tzinfo=UTC)
     df = spark.createDataFrame([(lo,), (hi,), (None,), (lo + dt.timedelta(hours=5),)], "t timestamp")
@@ -69,11 +38,10 @@ def test_time_range_is_half_open(spark):
 def test_dimension_join_keeps_unmatched_and_repeats_duplicates(spark):
     facts = spark.createDataFrame([("1",), ("2",), (None,)], "owner string")
     dim = spark.createDataFrame([("1", "Ada"), ("1", "Ada2")], "id string, name string")
-    out = left_join_dimension(facts, dim, "owner", "id", [("name", "owner_name")], max_broadcast_rows=1)
+    out = left_join_dimension(facts, dim, "owner", "id", [("name", "owner_name")])
     assert sorted((tuple(r) for r in out.collect()), key=str) == sorted(
         [("1", "Ada"), ("1", "Ada2"), ("2", None), (None, None)], key=str
     )
-    assert "Broadcast" not in bounded_broadcast(dim, 1)._jdf.queryExecution().analyzed().toString()
 
 
 def test_exclusive_running_max(spark):
@@ -105,3 +73,46 @@ def test_csv_round_trip_with_tokens_and_schema(spark, tmp_dir):
     assert inferred.where(F.col("make").isNull()).count() == 1
     typed = scan_csv(spark, path, "case_id int, make string, amount double, filed_on date")
     assert dict(typed.dtypes)["case_id"] == "int"
+
+
+def test_running_max_does_not_depend_on_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(0, 300_000, 1, 6).select(F.xxhash64("id").alias("k"), F.pmod(F.hash("id"), F.lit(10**9)).alias("v"))
+        got = exclusive_running_max(rows, "k", "v", "m", partitions=50).toPandas().sort_values("k")
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got["m"].fillna(-1).tolist() == [-1, *got["v"].cummax().tolist()[:-1]]
+
+
+def test_csv_keeps_outer_spaces_quotes_and_line_breaks(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "vehicles")
+    texts = [" Civic ", "a\nb", 'say "x", y', "\tq"]
+    write_csv(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n long, vehicle string"), path)
+    assert [r["vehicle"] for r in scan_csv(spark, path).orderBy("n").collect()] == texts
+
+
+def test_white_space_is_more_than_spaces(spark):
+    df = spark.createDataFrame([("\t",), ("Lost\t",), (None,), (" x\n",)], "t string")
+    assert [tuple(r) for r in df.select(trim_white_space("t"), has_text("t")).collect()] == [
+        ("", False), ("Lost", True), (None, False), ("x", True)
+    ]
+
+
+def test_least_norm_solution_ignores_the_number_of_rows():
+    # A level seen once beside one seen a billion times; the exact fit gives the levels' means.
+    n = 1e9
+    counts, means = np.array([n, 1.0, 5.0]), np.array([10.0, -30.0, 4.0])
+    rows, total = int(counts.sum()), (counts * means).sum()
+    gram = centred_products(np.diag(counts), counts, counts, rows)
+    w, rank = least_norm_solution(gram, centred_products((counts * means)[:, None], counts, np.array([total]), rows)[:, 0])
+    assert rank == 2 and np.allclose(w - w[0], means - means[0], rtol=1e-6) and abs(w.sum()) < 1e-6
+
+
+def test_a_fit_takes_thousands_of_levels(spark):
+    rows = spark.range(9000).select(
+        F.format_string("m%05d", F.col("id") % 4500).alias("model"), (F.col("id") % 7).cast("double").alias("x"),
+        (F.col("id") % 4500 + 3 * (F.col("id") % 7)).cast("double").alias("y"),
+    )
+    fit = fit_least_squares(rows, ["model"], ["x"], "y")
+    assert len(fit.levels["model"]) == 4500 and abs(fit.numeric_weights[0] - 3) < 1e-6

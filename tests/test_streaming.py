@@ -108,14 +108,13 @@ def test_latest_contacts_matches_brute_force(spark, sf001, tmp_dir, landing):
         assert g["page_id"] == r["page_id"]
 
 
-@pytest.mark.parametrize("incremental", [False, True])
-def test_streaming_funnel_matches_batch_report(spark, sf001, tmp_dir, landing, incremental):
+def test_streaming_funnel_matches_batch_report(spark, sf001, tmp_dir, landing):
     folder, land, pages = landing
     land(1)
     out_dir = os.path.join(tmp_dir, "funnel")
-    streaming.streaming_marketing_performance(spark, folder, out_dir, incremental=incremental)
+    streaming.streaming_marketing_performance(spark, folder, out_dir)
     land(2)
-    got = streaming.streaming_marketing_performance(spark, folder, out_dir, incremental=incremental)
+    got = streaming.streaming_marketing_performance(spark, folder, out_dir)
 
     recs = scan_record_pages(pages).where(F.col("id").isNotNull() & (F.trim("id") != ""))
     from leadforge.functions import parse_iso_instant
@@ -131,8 +130,7 @@ def test_streaming_funnel_matches_batch_report(spark, sf001, tmp_dir, landing, i
     assert _sorted(got) == _sorted(want)
 
 
-@pytest.mark.parametrize("incremental", [False, True])
-def test_funnel_follows_superseded_versions(spark, tmp_dir, incremental):
+def test_funnel_follows_superseded_versions(spark, tmp_dir):
     import json
 
     def page(pid, records):
@@ -155,7 +153,7 @@ def test_funnel_follows_superseded_versions(spark, tmp_dir, incremental):
         spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(folder)
         got = {
             r["utm_campaign"]: tuple(r)[4:]
-            for r in streaming.streaming_marketing_performance(spark, folder, out_dir, incremental=incremental).collect()
+            for r in streaming.streaming_marketing_performance(spark, folder, out_dir).collect()
         }
         if i == 0:
             assert got == {"c1": (2, 1, 0, 0.5, 1 / 6)}
@@ -190,3 +188,23 @@ def test_a_run_drops_only_its_own_superseded_snapshots(spark, tmp_dir):
         write_version(df, path, b)
         own.wrote(b)
     assert versions(spark, path) == [0, 3, 4]
+
+
+JOBS = [j for j, _ in WITH_SQL]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+def test_streams_read_a_table_of_part_files_like_a_single_file(spark, sf001, tmp_dir, job):
+    name = "contact_pages.parquet"
+    spark.read.parquet(os.path.join(sf001, name)).repartition(3).write.parquet(os.path.join(tmp_dir, name))
+    os.symlink(os.path.join(sf001, "contact_properties.parquet"), os.path.join(tmp_dir, "contact_properties.parquet"))
+    got = _sorted(job(spark, tmp_dir))
+    assert got and got == _sorted(job(spark, sf001))
+
+
+def test_an_empty_catalog_leaves_the_pages_for_later(spark, sf001, tmp_dir, landing):
+    folder, land, _ = landing
+    land(1)
+    catalog = spark.read.parquet(os.path.join(sf001, "contact_properties.parquet"))
+    assert streaming.resumable_page_ingest(spark, folder, catalog.limit(0), tmp_dir).count() == 0
+    assert streaming.resumable_page_ingest(spark, folder, catalog, tmp_dir).count() > 0
