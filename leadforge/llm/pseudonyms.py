@@ -27,10 +27,14 @@ DATE = (
     r"(?<![\p{L}\p{N}.-])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]\.[01][0-9]\.(?:19|20)[0-9]{2})(?![\p{L}\p{N}-])"
 )
 PHONE = (
-    r"(?<![\p{L}\p{N}+])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}"
+    r"(?<![\p{L}\p{N}+])(?:\+[0-9]{1,3} ?\([0-9]{2,4}\) ?[0-9]{3}[ -]?[0-9]{4}"
+    r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}"
     r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\p{L}\p{N}])"
 )
-NUMBER = r"(?<![\p{L}\p{N}])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])"
+NUMBER = (
+    r"(?<![\p{L}\p{N}])(?:[0-9]{13,19}|[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}(?:-[0-9]{4}){3}"
+    r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\p{L}\p{N}])"
+)
 PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, NUMBER))
 
 # 1904 to 2099 are 49 spans of four years: 147 times 487 days.

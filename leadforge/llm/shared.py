@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadforge.session import new_work_dir
+from leadforge.session import store_step as store
+
+__all__ = ["BitFilter", "broadcast_value", "let", "store", "text_bytes", "text_slices"]
 
 BATCH_BYTES = 8 << 20
 
@@ -36,17 +38,6 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8), offsets
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
-    """Write a step to the shared checkpoint folder and read it back.
-
-    Later steps start from the files, so they neither repeat the work nor depend on the
-    executors that did it.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 class BitFilter:
     """Set membership in a fixed number of bits: never misses a member, rarely admits others.
 

@@ -28,6 +28,7 @@ BUCKET_BITS = 20
 TRAINING_ROWS = 20_000
 EPOCHS = 2
 TOXIC_FROM = 0.3
+NOTHING_LEARNED = -35.0
 
 
 def text_features(words: np.ndarray) -> np.ndarray:
@@ -70,7 +71,7 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarr
 
     ``labels`` has doc_id and toxic (0 or 1). Repeated labels of one document count as toxic if
     any is. The sample is drawn by a hash of the id, so it does not depend on the row order.
-    Without any labelled document all weights are zero.
+    If nothing can be learned, for want of labels, every document gets a score of almost 0.
     """
     sample = (
         labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -109,6 +110,8 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarr
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], names=["bucket", "weight"])
 
     model = examples.repartition(1).sortWithinPartitions("place").mapInArrow(fit, "bucket long, weight double").toArrow()
+    if not model.num_rows:
+        return np.array([1 << BUCKET_BITS]), np.array([NOTHING_LEARNED])
     return model["bucket"].to_numpy(), model["weight"].to_numpy()
 
 
