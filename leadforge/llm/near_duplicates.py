@@ -17,7 +17,10 @@ Steps:
 3. bands that occur in one node only cannot match and are dropped before pairs are formed;
 4. within a table key every node is compared with the key's few most typical nodes (those that
    share most keys), so candidates grow with the nodes, not with the square of a group;
-5. candidates are confirmed on their full shingle sets.
+5. candidates are confirmed on their full shingle sets;
+6. keys whose other nodes do not all belong to one component by then go through steps 4 and 5
+   again with those nodes, until no key is left. Only nodes of different components are compared,
+   so a large group of copies is settled by its first round and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -38,6 +41,7 @@ from leadforge.session import read_table
 BANDS = 14
 BAND_SIZE = 3
 PIVOTS = 8
+MOST_PIVOTS = 512
 SIMILAR_PERCENT = 80
 SIGNATURE_SEED = 20240229
 
@@ -135,26 +139,36 @@ def table_keys(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "left", "right").mapInArrow(keys, "key long, node long")
 
 
-def candidate_pairs(keys: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of nodes under one key, one of them among its most typical nodes."""
-    sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = store(keys.join(sizes, "key"), "table-keys")
+def shared_keys(members: DataFrame) -> DataFrame:
+    """``members`` (key, node, component) of the keys that join several components, with ``size``."""
+    keys = members.groupBy("key").agg(
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    return members.join(keys.where("low <> high").select("key", "size"), "key")
+
+
+def typical_members(members: DataFrame, pivots: int) -> DataFrame:
+    """Per key, the ``pivots`` members that share most keys with others."""
     typical = members.groupBy("node").agg(F.sum("size").alias("shared"))
     order = Window.partitionBy("key").orderBy(F.desc("shared"), "node")
-    pivots = (
+    return (
         members.join(typical, "node")
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS)
-        .select("key", F.col("node").alias("pivot"))
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
+        .select("key", F.col("node").alias("pivot"), F.col("component").alias("pivot_component"))
     )
+
+
+def candidate_pairs(members: DataFrame, typical: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of a member and a typical member of its key, in different components."""
     return (
-        members.join(pivots, "key").where("node <> pivot")
+        members.join(typical, "key").where("component <> pivot_component")
         .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
         .distinct()
     )
 
 
-def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets overlap by at least 80 %."""
+def needed_sets(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """(node, shingles) of every node in ``pairs``: its full shingle set as bytes."""
     spark = pairs.sparkSession
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     place = F.xxhash64("node")
@@ -171,13 +185,16 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                     names=["node", "shingles"],
                 )
 
-    texts = (
+    return (
         documents.where("doc_id is not null")
         .select(F.col("doc_id").cast("long").alias("node"), "text").withColumn("h", place)
         .mapInArrow(sets, "node long, shingles binary")
         .join(needed, "node", "left_semi")
     )
-    texts = store(texts, "shingle-sets")
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets overlap by at least 80 %."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,8 +208,8 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 linked.append(100 * common >= SIMILAR_PERCENT * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    one = texts.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
-    other = texts.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
+    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
+    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
     smaller, larger = F.least(*(F.length(c) for c in ("set_a", "set_b"))), F.greatest(*(F.length(c) for c in ("set_a", "set_b")))
     return (
         pairs.join(one, "a").join(other, "b").where(100 * smaller >= SIMILAR_PERCENT * larger)
@@ -200,6 +217,33 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def linked_components(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """(node, component) of every node with a link to another one."""
+    keys = table_keys(nodes).withColumn("component", F.col("node"))
+    members = store(shared_keys(keys), "table-keys")
+    pivots, sets, links = PIVOTS, None, None
+    while True:
+        typical = store(typical_members(members, pivots), "typical-nodes")
+        pairs = store(candidate_pairs(members, typical), "candidates")
+        if sets is None:
+            # The first round pairs every member of every shared key, so later ones need no other set.
+            sets = store(needed_sets(pairs, documents), "shingle-sets")
+        found = confirmed_links(pairs, sets)
+        links = store(found if links is None else links.union(found), "links")
+        components = store(connected_components(links), "linked-components")
+        # A key's typical members have met all others; one member left over has nobody to meet.
+        rest = (
+            members.where(F.col("size") > pivots + 1).select("key", "node")
+            .join(typical.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti")
+            .join(components, "node", "left")
+            .select("key", "node", F.coalesce("component", "node").alias("component"))
+        )
+        members = store(shared_keys(rest), "table-keys")
+        if members.isEmpty():
+            return components
+        pivots = min(4 * pivots, MOST_PIVOTS)
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and whether it is kept.
 
@@ -215,8 +259,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("node"), F.any_value("left").alias("left"), F.any_value("right").alias("right")),
         "shingle-nodes",
     )
-    links = confirmed_links(store(candidate_pairs(table_keys(nodes)), "candidates"), documents)
-    named = nodes.select(*digest, "node").join(connected_components(links), "node", "left")
+    named = nodes.select(*digest, "node").join(linked_components(nodes, documents), "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     return features.join(named, digest, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
