@@ -18,9 +18,13 @@ Steps:
 4. within a table key every node is compared with the key's few most typical nodes (those that
    share most keys), so candidates grow with the nodes, not with the square of a group;
 5. candidates are confirmed on their full shingle sets;
-6. keys whose other nodes do not all belong to one component by then go through steps 4 and 5
-   again with those nodes, until no key is left. Only nodes of different components are compared,
-   so a large group of copies is settled by its first round and no link between groups is lost.
+6. nodes of keys that still join several components are compared by an exact search on their
+   rarest shingles, which loses no link between two components.
+
+The exact search sorts every set by how rare its shingles are. Sets that overlap by 80 % share a
+shingle among the first fifth of the larger one and the first ninth of the smaller one, and what
+follows the first shared shingle bounds their overlap. Texts that merely share a long passage
+differ in their rare shingles and never meet, so a large group of them costs little.
 """
 
 from __future__ import annotations
@@ -41,9 +45,11 @@ from leadforge.session import read_table
 BANDS = 14
 BAND_SIZE = 3
 PIVOTS = 8
-MOST_PIVOTS = 512
+RARITY_BUCKETS = 1 << 20
+SIZE_STEP = 1.05
 SIMILAR_PERCENT = 80
 SIGNATURE_SEED = 20240229
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>"
 
@@ -139,31 +145,23 @@ def table_keys(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "left", "right").mapInArrow(keys, "key long, node long")
 
 
-def shared_keys(members: DataFrame) -> DataFrame:
-    """``members`` (key, node, component) of the keys that join several components, with ``size``."""
-    keys = members.groupBy("key").agg(
-        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+def candidate_pairs(members: DataFrame, typical: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of a node and a typical node of one of its keys."""
+    return (
+        members.join(typical, "key").where("node <> pivot")
+        .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+        .distinct()
     )
-    return members.join(keys.where("low <> high").select("key", "size"), "key")
 
 
-def typical_members(members: DataFrame, pivots: int) -> DataFrame:
-    """Per key, the ``pivots`` members that share most keys with others."""
+def typical_nodes(members: DataFrame) -> DataFrame:
+    """(key, pivot): the few nodes of each key that share most keys with others."""
     typical = members.groupBy("node").agg(F.sum("size").alias("shared"))
     order = Window.partitionBy("key").orderBy(F.desc("shared"), "node")
     return (
         members.join(typical, "node")
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-        .select("key", F.col("node").alias("pivot"), F.col("component").alias("pivot_component"))
-    )
-
-
-def candidate_pairs(members: DataFrame, typical: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of a member and a typical member of its key, in different components."""
-    return (
-        members.join(typical, "key").where("component <> pivot_component")
-        .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-        .distinct()
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS)
+        .select("key", F.col("node").alias("pivot"))
     )
 
 
@@ -217,31 +215,111 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def unsettled_nodes(members: DataFrame, typical: DataFrame, components: DataFrame) -> DataFrame:
+    """(node, component, weight) of nodes under a key where different components have not all met.
+
+    A key's typical nodes have met all others, and one node left over has nobody to meet.
+    ``weight`` is the number of such nodes in the component.
+    """
+    rest = (
+        members.where(F.col("size") > PIVOTS + 1).select("key", "node")
+        .join(typical.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti")
+        .join(components, "node", "left")
+        .select("key", "node", F.coalesce("component", "node").alias("component"))
+    )
+    mixed = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    nodes = store(rest.join(mixed.select("key"), "key", "left_semi").select("node", "component").distinct(), "unsettled")
+    return nodes.join(nodes.groupBy("component").agg(F.count("*").alias("weight")), "component")
+
+
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle of each bucket; the table's size is fixed."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+            buckets, counts = np.unique(shingles % np.uint64(RARITY_BUCKETS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), pa.array(counts)], names=["bucket", "n"])
+
+    rows = sets.select("shingles").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(RARITY_BUCKETS, np.int64)
+    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
+    return counts
+
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """(key, node, component, weight, n, left, finds): where sets that may be linked meet.
+
+    A set waits (``finds`` is false) under the shingles of its first ninth, with its own size
+    class, and looks for sets that are not larger under those of its first fifth, in the size
+    classes that can still reach the overlap. ``left`` counts the shingles from there on.
+    """
+    rarity = broadcast_value(sets.sparkSession, shingle_counts(sets))
+
+    def size_class(n):
+        return np.floor(np.log(np.maximum(n, 1)) / np.log(SIZE_STEP)).astype(np.int64)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, shingles in enumerate(batch.column("shingles")):
+                shingles = np.frombuffer(shingles.as_buffer(), np.uint64)
+                n = len(shingles)
+                order = np.lexsort((shingles, rarity.value[shingles % np.uint64(RARITY_BUCKETS)]))
+                first = shingles[order[: n // 5 + 1]]
+                left = n - np.arange(len(first))
+                reach = size_class(np.minimum(n, 2.25 * left - n + 1e-6))
+                places = [(size_class(n), np.flatnonzero(9 * left >= 8 * n), False)]
+                for size in range(size_class(0.8 * n - 1e-6), reach.max() + 1):
+                    places.append((size, np.flatnonzero(reach >= size), True))
+                keys = np.concatenate([mix(first[at] + np.array([size], np.uint64) * STEP) for size, at, _ in places])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)),
+                     *(pa.repeat(batch.column(c)[i], len(keys)) for c in ("node", "component", "weight")),
+                     pa.repeat(pa.scalar(n, pa.int64()), len(keys)),
+                     pa.array(np.concatenate([left[at] for _, at, _ in places])),
+                     pa.array(np.concatenate([np.full(len(at), finds) for _, at, finds in places]))],
+                    names=["key", "node", "component", "weight", "n", "left", "finds"],
+                )
+
+    return sets.mapInArrow(entries, "key long, node long, component long, weight long, n long, left long, finds boolean")
+
+
+def rare_pairs(sets: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of nodes in different components that may overlap by 80 %.
+
+    Under each key only nodes outside its largest component look at the others, so the members of
+    a large component are not compared with one another.
+    """
+    entries = store(rare_shingles(sets), "rare-shingles")
+    rank = F.struct("weight", "component")
+    keys = entries.groupBy("key").agg(F.max(rank).alias("main"), F.min(rank).alias("least")).where("main <> least")
+    shared = store(entries.join(keys.select("key", F.col("main.component").alias("main")), "key"), "shared-shingles")
+    one, other = shared.where("component <> main").alias("one"), shared.alias("other")
+    reach = F.least("one.left", "other.left")
+    may_link = (
+        (F.col("one.key") == F.col("other.key")) & (F.col("one.component") != F.col("other.component"))
+        & (F.col("one.finds") != F.col("other.finds")) & (9 * reach >= 4 * (F.col("one.n") + F.col("other.n")))
+    )
+    return one.join(other, may_link).select(
+        F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")
+    ).distinct()
+
+
 def linked_components(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """(node, component) of every node with a link to another one."""
-    keys = table_keys(nodes).withColumn("component", F.col("node"))
-    members = store(shared_keys(keys), "table-keys")
-    pivots, sets, links = PIVOTS, None, None
-    while True:
-        typical = store(typical_members(members, pivots), "typical-nodes")
-        pairs = store(candidate_pairs(members, typical), "candidates")
-        if sets is None:
-            # The first round pairs every member of every shared key, so later ones need no other set.
-            sets = store(needed_sets(pairs, documents), "shingle-sets")
-        found = confirmed_links(pairs, sets)
-        links = store(found if links is None else links.union(found), "links")
-        components = store(connected_components(links), "linked-components")
-        # A key's typical members have met all others; one member left over has nobody to meet.
-        rest = (
-            members.where(F.col("size") > pivots + 1).select("key", "node")
-            .join(typical.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti")
-            .join(components, "node", "left")
-            .select("key", "node", F.coalesce("component", "node").alias("component"))
-        )
-        members = store(shared_keys(rest), "table-keys")
-        if members.isEmpty():
-            return components
-        pivots = min(4 * pivots, MOST_PIVOTS)
+    keys = table_keys(nodes)
+    sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    members = store(keys.join(sizes, "key"), "table-keys")
+    typical = store(typical_nodes(members), "typical-nodes")
+    pairs = store(candidate_pairs(members, typical), "candidates")
+    sets = store(needed_sets(pairs, documents), "shingle-sets")
+    links = store(confirmed_links(pairs, sets), "links")
+    components = store(connected_components(links), "linked-components")
+    unsettled = unsettled_nodes(members, typical, components)
+    if unsettled.isEmpty():
+        return components
+    more = confirmed_links(store(rare_pairs(sets.join(unsettled, "node")), "candidates"), sets)
+    return connected_components(links.union(more))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
