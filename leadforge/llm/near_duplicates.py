@@ -216,7 +216,7 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def unsettled_nodes(members: DataFrame, typical: DataFrame, components: DataFrame) -> DataFrame:
-    """(node, component, weight) of nodes under a key where different components have not all met.
+    """(node, component, weight) of nodes whose component shares a key with one it has not all met.
 
     A key's typical nodes have met all others, and one node left over has nobody to meet.
     ``weight`` is the number of such nodes in the component.
@@ -227,8 +227,10 @@ def unsettled_nodes(members: DataFrame, typical: DataFrame, components: DataFram
         .join(components, "node", "left")
         .select("key", "node", F.coalesce("component", "node").alias("component"))
     )
-    mixed = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    nodes = store(rest.join(mixed.select("key"), "key", "left_semi").select("node", "component").distinct(), "unsettled")
+    groups = rest.select("key", "component").distinct()
+    mixed = groups.groupBy("key").count().where("count > 1").select("key")
+    apart = groups.join(mixed, "key", "left_semi").select("component").distinct()
+    nodes = store(rest.select("node", "component").distinct().join(apart, "component", "left_semi"), "unsettled")
     return nodes.join(nodes.groupBy("component").agg(F.count("*").alias("weight")), "component")
 
 
