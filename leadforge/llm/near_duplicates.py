@@ -1,6 +1,7 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
-A document is the set of its distinct two-word shingles. Two documents are linked when their
+A document is the set of its distinct shingles, runs of five words by default. Shorter runs are
+shared by unrelated texts too and link more of them. Two documents are linked when their
 sets overlap by at least 80 %; linked documents form components, of which the document with the
 smallest id is kept.
 
@@ -47,6 +48,7 @@ BAND_SIZE = 3
 PIVOTS = 8
 RARITY_BUCKETS = 1 << 20
 SIZE_STEP = 1.05
+SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 SIGNATURE_SEED = 20240229
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -54,19 +56,24 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>"
 
 
-def shingle_set(words: np.ndarray) -> np.ndarray:
-    """Sorted distinct hashes of a text's two-word shingles; a single word is its own shingle."""
-    if len(words) > 1:
-        words = mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
+def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
+    """Sorted distinct hashes of every run of ``length`` words; a shorter text is one shingle."""
+    length = min(length, len(words))
+    if length > 1:
+        n = len(words) - length + 1
+        shingles = words[:n]
+        for i in range(1, length):
+            shingles = shingles * STEP + words[i : i + n]
+        words = mix(shingles)
     return np.unique(words)
 
 
-def shingle_sets(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, hasher: WordHasher, length: int) -> Iterator[np.ndarray]:
     """The shingle set of each text."""
     data, offsets = text_bytes(texts)
     words = hasher.words(data, offsets)
     for begin, end in zip(words.bounds[:-1], words.bounds[1:]):
-        yield shingle_set(words.hashes[begin:end])
+        yield shingle_set(words.hashes[begin:end], length)
 
 
 class BandHasher:
@@ -90,7 +97,7 @@ class BandHasher:
         return folded
 
 
-def document_features(documents: DataFrame) -> DataFrame:
+def document_features(documents: DataFrame, shingle_words: int) -> DataFrame:
     """Per document: its set's size, a 128-bit digest of the set, and its band hashes."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +105,7 @@ def document_features(documents: DataFrame) -> DataFrame:
         none = np.empty(0, np.uint64)
         for batch in text_slices(batches):
             sizes, digests, bands = [], [], []
-            for shingles in shingle_sets(batch.column("text"), hasher):
+            for shingles in shingle_sets(batch.column("text"), hasher, shingle_words):
                 sizes.append(len(shingles))
                 digests.append((shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D)).sum(dtype=np.uint64)))
                 bands.append(bander.bands(shingles) if len(shingles) else none)
@@ -165,7 +172,7 @@ def typical_nodes(members: DataFrame) -> DataFrame:
     )
 
 
-def needed_sets(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def needed_sets(pairs: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
     """(node, shingles) of every node in ``pairs``: its full shingle set as bytes."""
     spark = pairs.sparkSession
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -179,7 +186,7 @@ def needed_sets(pairs: DataFrame, documents: DataFrame) -> DataFrame:
             for part in text_slices(iter([batch])):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("node"),
-                     pa.array([s.tobytes() for s in shingle_sets(part.column("text"), hasher)], pa.binary())],
+                     pa.array([s.tobytes() for s in shingle_sets(part.column("text"), hasher, shingle_words)], pa.binary())],
                     names=["node", "shingles"],
                 )
 
@@ -307,14 +314,14 @@ def rare_pairs(sets: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def linked_components(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+def linked_components(nodes: DataFrame, documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(node, component) of every node with a link to another one."""
     keys = table_keys(nodes)
     sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = store(keys.join(sizes, "key"), "table-keys")
     typical = store(typical_nodes(members), "typical-nodes")
     pairs = store(candidate_pairs(members, typical), "candidates")
-    sets = store(needed_sets(pairs, documents), "shingle-sets")
+    sets = store(needed_sets(pairs, documents, shingle_words), "shingle-sets")
     links = store(confirmed_links(pairs, sets), "links")
     components = store(connected_components(links), "linked-components")
     unsettled = unsettled_nodes(members, typical, components)
@@ -324,7 +331,7 @@ def linked_components(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     return connected_components(links.union(more))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and whether it is kept.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. A text without words
@@ -332,14 +339,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     link of one counts for the others. Rows without a doc_id are linked with nothing, have no
     component and are kept. An empty table gives an empty result.
     """
-    features = store(document_features(documents), "shingle-features")
+    features = store(document_features(documents, shingle_words), "shingle-features")
     digest = ["n_shingles", "set_a", "set_b"]
     nodes = store(
         features.where("doc_id is not null and n_shingles > 0").groupBy(*digest)
         .agg(F.min("doc_id").alias("node"), F.any_value("left").alias("left"), F.any_value("right").alias("right")),
         "shingle-nodes",
     )
-    named = nodes.select(*digest, "node").join(linked_components(nodes, documents), "node", "left")
+    named = nodes.select(*digest, "node").join(linked_components(nodes, documents, shingle_words), "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     return features.join(named, digest, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
@@ -348,5 +355,5 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate components of every document."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    """Near-duplicate components of every document, by two-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
