@@ -2,8 +2,10 @@
 
 The last kind is found by token efficiency. A tokenizer's vocabulary holds the strings that
 people write, so names and words need few tokens, while random strings fall apart: under two
-characters per token marks a secret. Strings that are random by design but no secret (digests of
-the usual lengths, UUIDs, web addresses and paths) are left out.
+characters per token marks a secret. A value is tested apart from the name it is assigned to.
+Strings that are random by design but no secret (digests of the usual lengths, UUIDs) and strings
+without letters (numbers, dates, rules) are left out. Slashes count neither as characters nor as
+tokens, so paths of ordinary names are no secrets while keys with slashes are.
 """
 
 from __future__ import annotations
@@ -34,10 +36,10 @@ ASSIGNED = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
-LONG_STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LONG_STRING = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 KNOWN_RANDOM = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{64}"
-    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9]+|/.*)"
+    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[^A-Za-z]+)"
 )
 CHARACTERS_PER_TOKEN = 2.0
 
@@ -55,10 +57,12 @@ def vocabulary(path: str) -> tiktoken.Encoding:
 
 
 def is_random(found: str, encoding: tiktoken.Encoding) -> bool:
-    """Whether a string mixes letters and digits and needs a token for under two characters."""
-    if found.isalpha() or KNOWN_RANDOM.fullmatch(found) or not any(c.isdigit() for c in found):
+    """Whether a string needs a token for under two characters."""
+    if KNOWN_RANDOM.fullmatch(found):
         return False
-    return len(found) < CHARACTERS_PER_TOKEN * len(encoding.encode_ordinary(found))
+    parts = [part for part in found.split("/") if part and not KNOWN_RANDOM.fullmatch(part)]
+    tokens = sum(len(encoding.encode_ordinary(part)) for part in parts)
+    return sum(map(len, parts)) < CHARACTERS_PER_TOKEN * tokens
 
 
 def secret_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:
