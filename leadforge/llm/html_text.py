@@ -4,7 +4,9 @@ A page is read as a tree of blocks. Elements that never hold the article (menus,
 adverts, comments and the like, by tag or class) are left out first. Every other node gets a
 density: its characters per tag, lowered by the share of its text that is in links. The node
 whose children's densities have the largest sum is the article. The lowest density on the way
-from it up to the body is the threshold by which other parts of the page belong to it as well.
+from it up to the body is the threshold by which other parts of the page belong to it as well: of
+every node that reaches it, the part with the largest sum is kept. Headings and other short blocks
+never reach it; they are kept where they lie between kept parts of the article or open it.
 """
 
 from __future__ import annotations
@@ -45,6 +47,7 @@ BLOCKS = {
 NEVER_CLOSED = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Blocks that end where another one of these begins, without an end tag.
 ENDED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -55,7 +58,7 @@ class PageTree:
     """Blocks of a page with their text, and per block the counts that densities need."""
 
     def __init__(self, html: str):
-        self.parents, self.tags, self.links = [-1], [1], [0]
+        self.parents, self.names, self.tags, self.links = [-1], [""], [1], [0]
         self.chars, self.link_chars = [0], [0]
         self.texts: list[tuple[int, str]] = []
         self._read(html)
@@ -119,6 +122,7 @@ class PageTree:
             left_out = left_out or tag in LEFT_OUT or self._is_left_out(attributes)
             if tag in BLOCKS and not left_out:
                 self.parents.append(block)
+                self.names.append(tag)
                 for counts, first in ((self.tags, 0), (self.links, 0), (self.chars, 0), (self.link_chars, 0)):
                     counts.append(first)
                 block = len(self.parents) - 1
@@ -174,12 +178,51 @@ class PageTree:
         while node > 0:
             node = self.parents[node]
             threshold = min(threshold, densities[node])
+        largest = list(range(len(sums)))
+        for node in range(len(sums) - 1, 0, -1):
+            parent = self.parents[node]
+            largest[parent] = max(largest[parent], largest[node], key=lambda n: (sums[n], -n))
         inside = [False] * len(sums)
-        inside[best] = True
+        for node in range(len(sums)):
+            if densities[node] >= threshold:
+                inside[largest[node]] = True
         for node in range(1, len(sums)):
-            parent = self.parents[node]
-            inside[node] = inside[node] or inside[parent] or (densities[node] >= threshold and sums[node] >= 0.5 * sums[best])
-        return "\n\n".join(text for node, text in self.texts if inside[node])
+            inside[node] = inside[node] or inside[self.parents[node]]
+        kept = [inside[node] for node, _ in self.texts]
+        self._keep_short_blocks(kept, best)
+        return "\n\n".join(text for (_, text), keep in zip(self.texts, kept) if keep)
+
+    def _keep_short_blocks(self, kept: list[bool], best: int) -> None:
+        """Keep what lies between kept texts of the article around ``best``, and its heading.
+
+        The article is the outermost element marked as one, or else the parent of ``best``. Blocks
+        that are mostly links stay out.
+        """
+        article, node = max(self.parents[best], 0), best
+        while node > 0:
+            if self.names[node] in ("article", "main"):
+                article = node
+            node = self.parents[node]
+        within = [node == article for node in range(len(self.parents))]
+        for node in range(article + 1, len(within)):
+            within[node] = within[self.parents[node]]
+        places = [i for i, (node, _) in enumerate(self.texts) if within[node]]
+        found = [i for i in places if kept[i]]
+        if not found:
+            return
+        around, node = set(), self.texts[found[0]][0]
+        while node >= 0:
+            around.add(node)
+            node = self.parents[node]
+        opening = (
+            i for i in places
+            if i < found[0] and self.names[self.texts[i][0]] in HEADINGS and self.parents[self.texts[i][0]] in around
+        )
+        first = next(opening, found[0])
+        for i in places:
+            node = self.texts[i][0]
+            if first <= i <= found[-1] and 2 * self.link_chars[node] <= self.chars[node]:
+                kept[i] = True
 
 
 def main_text(html: str | None) -> str:
