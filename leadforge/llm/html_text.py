@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
-A page is read as a tree of blocks. Elements that never hold the article (menus, forms, scripts,
-adverts, comments and the like, by tag or class) are left out first. Every other node gets a
+A page is read as a tree of blocks. Elements that never hold the article (menus, form controls,
+scripts, adverts, comments and the like, by tag or class) are left out first. Some pages wrap all
+they show in one form, so a form is left out only if the article is not in it. Every other node gets a
 density: its characters per tag, lowered by the share of its text that is in links. The node
 whose children's densities have the largest sum is the article. The lowest density on the way
 from it up to the body is the threshold by which other parts of the page belong to it as well: of
@@ -29,8 +30,8 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 
 RAW_TEXT = {"script", "style", "title", "textarea", "noscript", "iframe", "template", "xmp", "noframes"}
 LEFT_OUT = {
-    "head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "canvas",
-    "object", "audio", "video", "map", "datalist",
+    "head", "nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "svg", "canvas",
+    "object", "audio", "video", "map", "datalist", "label", "output",
 }
 LEFT_OUT_NAMES = {
     "ad", "ads", "adsense", "adsbygoogle", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb",
@@ -41,7 +42,7 @@ LEFT_OUT_NAMES = {
 }
 BLOCKS = {
     "address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
-    "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "legend", "li", "main", "ol", "p", "pre", "section",
+    "figure", "form", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "legend", "li", "main", "ol", "p", "pre", "section",
     "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul", "caption",
 } | LEFT_OUT
 NEVER_CLOSED = {
@@ -55,18 +56,22 @@ RESULT = "page_id long, url string, text string, n_chars long"
 
 
 class PageTree:
-    """Blocks of a page with their text, and per block the counts that densities need."""
+    """Blocks of a page with their text, and per block the counts that densities need.
 
-    def __init__(self, html: str):
+    ``forms`` names the forms to read by their place in ``html``; by default all are read.
+    """
+
+    def __init__(self, html: str, forms: set[int] | None = None):
         self.parents, self.names, self.tags, self.links = [-1], [""], [1], [0]
         self.chars, self.link_chars = [0], [0]
         self.texts: list[tuple[int, str]] = []
-        self._read(html)
+        self.forms: dict[int, int] = {}
+        self._read(html, forms)
         for node in range(len(self.parents) - 1, 0, -1):
             for counts in (self.tags, self.links, self.chars, self.link_chars):
                 counts[self.parents[node]] += counts[node]
 
-    def _read(self, html: str) -> None:
+    def _read(self, html: str, forms: set[int] | None) -> None:
         open_tags: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, its block, left out
         words: list[str] = []
         in_link = at = 0
@@ -120,12 +125,15 @@ class PageTree:
             if tag in NEVER_CLOSED or attributes.endswith("/") and tag not in BLOCKS:
                 continue
             left_out = left_out or tag in LEFT_OUT or self._is_left_out(attributes)
+            left_out = left_out or tag == "form" and forms is not None and markup.start() not in forms
             if tag in BLOCKS and not left_out:
                 self.parents.append(block)
                 self.names.append(tag)
                 for counts, first in ((self.tags, 0), (self.links, 0), (self.chars, 0), (self.link_chars, 0)):
                     counts.append(first)
                 block = len(self.parents) - 1
+                if tag == "form":
+                    self.forms[block] = markup.start()
             elif left_out and not open_tags[-1][2]:
                 words.append(" ")
             open_tags.append((tag, block, left_out))
@@ -164,15 +172,30 @@ class PageTree:
             found.append(chars / tags * max(log(max(spread, 1)), 0.01) / log(base))
         return found
 
-    def main_text(self) -> str:
-        """Blocks of the article in page order, joined by an empty line."""
-        densities = self.densities()
+    def density_sums(self, densities: list[float]) -> list[float]:
+        """Per block the densities of its children, or its own if it holds text and that is more."""
         sums = [0.0] * len(densities)
         for node in range(len(densities) - 1, 0, -1):
             sums[self.parents[node]] += densities[node]
         own = {node for node, _ in self.texts}
         for node in own:
             sums[node] = max(sums[node], densities[node])
+        return sums
+
+    def forms_around_article(self) -> set[int]:
+        """Places of the forms that hold the node with the largest density sum."""
+        sums = self.density_sums(self.densities())
+        node, around = max(range(len(sums)), key=lambda n: (sums[n], -n)), set()
+        while node > 0:
+            if node in self.forms:
+                around.add(self.forms[node])
+            node = self.parents[node]
+        return around
+
+    def main_text(self) -> str:
+        """Blocks of the article in page order, joined by an empty line."""
+        densities = self.densities()
+        sums = self.density_sums(densities)
         best = max(range(len(sums)), key=lambda n: (sums[n], -n))
         threshold, node = densities[best], best
         while node > 0:
@@ -227,7 +250,12 @@ class PageTree:
 
 def main_text(html: str | None) -> str:
     """Main text of a page; empty if there is none."""
-    return PageTree(html).main_text() if html else ""
+    if not html:
+        return ""
+    page = PageTree(html)
+    if page.forms:
+        page = PageTree(html, page.forms_around_article())
+    return page.main_text()
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
