@@ -27,10 +27,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies; documents without an id all stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one_each.unionByName(docs.where("doc_id is null"))
+    """The document with the smallest id of each group of near copies; those without an id all stay.
+
+    Different texts under one id are documents of their own; repeated rows are one document.
+    """
+    named = docs.where("doc_id is not null").withColumn("place", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(named.select(F.col("place").alias("doc_id"), "text"))
+    kept = (
+        groups.select(F.col("doc_id").alias("place"), "component_id").distinct()
+        .join(named.select("place", "doc_id").distinct(), "place")
+        .groupBy("component_id").agg(F.min(F.struct("doc_id", "place")).alias("first")).select("first.place")
+    )
+    one_each = named.join(kept, "place", "left_semi").dropDuplicates(["doc_id", "text"])
+    return one_each.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

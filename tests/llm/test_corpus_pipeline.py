@@ -17,3 +17,11 @@ def test_stages_pass_on_documents_and_keep_the_mixture(spark, sf0001):
     mixed = [r.doc_id for r in docs.select("doc_id", "_metadata.file_name", "_metadata.row_index").orderBy("file_name", "row_index").collect()]
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert [r.doc_id for r in tokens.orderBy("start").collect()] == mixed
+
+
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    one, other, third = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, one), (1, other), (1, other), (2, one), (3, third), (3, f"{other} end"), (4, ""), (5, ""), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, one), (1, other), (3, third), (4, ""), (5, ""), (None, one)], key=str)
