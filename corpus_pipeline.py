@@ -43,9 +43,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated")
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents without a passage of the benchmark, judged by their texts whatever their ids."""
+    digest = F.xxhash64("text")
+    texts = docs.select(digest.alias("doc_id"), "text")
+    found = contamination(texts, read_table(spark, sf_dir, "benchmark")).where("contaminated")
+    found = found.select(F.col("doc_id").alias("digest")).distinct()
+    return docs.withColumn("digest", digest).join(found, "digest", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,3 +25,12 @@ def test_texts_that_share_an_id_are_documents_of_their_own(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(left, key=str) == sorted([(1, one), (1, other), (3, third), (4, ""), (5, ""), (None, one)], key=str)
+
+
+def test_contaminated_texts_are_found_by_text_not_by_id(spark, tmp_path):
+    passage, clean = (" ".join(f"{name}{i}" for i in range(12)) for name in "ab")
+    spark.createDataFrame([("q1", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"see {passage}"), (None, clean), (1, passage), (1, clean), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()]
+    assert sorted(left, key=str) == sorted([(None, clean), (1, clean), (2, None)], key=str)
