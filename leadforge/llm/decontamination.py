@@ -75,7 +75,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
                     names=["item_id", "length", "fingerprint", "window"],
                 )
 
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), "text")
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
     return items.mapInArrow(windows, WINDOWS).distinct()
 
 
@@ -126,7 +126,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``;
     other columns are ignored. NULL and empty texts have no words and no hits; items without an
-    id are ignored. Rows that repeat, or share a doc_id, are judged one by one. With an empty
+    id count for the hit words and the verdict, but not among the items found. Rows that repeat, or share a doc_id, are judged one by one. With an empty
     benchmark nothing is contaminated.
     """
     windows = store(benchmark_windows(benchmark), "benchmark-windows")
