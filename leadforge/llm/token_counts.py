@@ -7,8 +7,8 @@ to be split only once for the whole corpus:
 
 1. one pass over the texts leaves a row per block of a few megabytes: how often each of its
    documents holds each pre-token. Pre-tokens that are tokens of the vocabulary count as one there;
-2. all others are gathered, split once each, and joined to the blocks that hold them. A pre-token
-   meets one row per block, so even one that every document holds is no heavy key;
+2. all others are brought together, split once each, and joined to the blocks that hold them. A
+   block names a pre-token once, so even one that every document holds is no heavy key;
 3. each block sums frequency times tokens for its documents.
 """
 
@@ -40,7 +40,7 @@ BYTE_ALPHABET = "".join(chr(256 + INVISIBLE.index(b) if b in INVISIBLE else b) f
 
 BLOCKS = (
     "block long, doc_id array<long>, n_bytes array<long>, n_known array<long>, "
-    "pre_tokens array<string>, document array<int>, pre_token array<int>, times array<int>"
+    "pre_tokens array<string>, n_documents array<int>, document array<int>, times array<int>"
 )
 COUNTS = "doc_id long, n_bytes long, n_tokens long"
 
@@ -154,17 +154,17 @@ def frequencies(doc_ids: pa.Array, texts: pa.Array, rules: PreTokenizer, block:
     # Every piece's other pre-tokens, one after another, each with the document that holds it.
     held = n_rest[place]
     within = np.arange(held.sum()) - np.repeat(np.cumsum(held) - held, held)
-    pairs = np.repeat(owner, held) * max(len(others), 1) + np.repeat(n_before[first][place], held) + within
+    pairs = (np.repeat(n_before[first][place], held) + within) * len(texts) + np.repeat(owner, held)
     pairs, times = np.unique(pairs, return_counts=True)
-    document, pre_token = np.divmod(pairs, max(len(others), 1))
+    pre_token, document = np.divmod(pairs, len(texts))
     n_known = np.bincount(owner, known[place], len(texts)).astype(np.int64) + n_parts - 1
     columns = {
         "doc_id": doc_ids.cast(pa.int64()),
         "n_bytes": pc.binary_length(texts).cast(pa.int64()),
         "n_known": pa.array(n_known),
         "pre_tokens": others.cast(pa.string()),
+        "n_documents": pa.array(np.bincount(pre_token, minlength=len(others)), pa.int32()),
         "document": pa.array(document, pa.int32()),
-        "pre_token": pa.array(pre_token, pa.int32()),
         "times": pa.array(times, pa.int32()),
     }
     return pa.RecordBatch.from_arrays(
@@ -184,16 +184,27 @@ def block_frequencies(documents: DataFrame, tokenizer: str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(read, BLOCKS)
 
 
-def split_once(pre_tokens: DataFrame, tokenizer: str) -> DataFrame:
-    """(pre_token, n_tokens) of every different pre-token."""
+def split_once(held: DataFrame, tokenizer: str) -> DataFrame:
+    """(block, place, n_tokens) for (block, place, pre_token); equal pre-tokens are split together."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = pre_tokenizer(tokenizer)
+        last, n_last = None, 0
         for batch in batches:
-            found = [rules.n_tokens(p) for p in batch.column("pre_token").to_pylist()]
-            yield batch.append_column("n_tokens", pa.array(found, pa.int64()))
-
-    return pre_tokens.select("pre_token").distinct().mapInArrow(count, "pre_token string, n_tokens long")
+            runs = pc.run_end_encode(batch.column("pre_token"))
+            n_tokens = []
+            for pre_token in runs.values.to_pylist():
+                if pre_token != last:
+                    last, n_last = pre_token, rules.n_tokens(pre_token)
+                n_tokens.append(n_last)
+            lengths = np.diff(runs.run_ends.to_numpy(), prepend=0)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("block"), batch.column("place"), pa.array(np.repeat(n_tokens, lengths), pa.int32())],
+                names=["block", "place", "n_tokens"],
+            )
+
+    dealt = held.repartition("pre_token").sortWithinPartitions("pre_token")
+    return dealt.mapInArrow(count, "block long, place int, n_tokens int")
 
 
 def block_sums(blocks: DataFrame) -> DataFrame:
@@ -204,9 +215,9 @@ def block_sums(blocks: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i].values for c in batch.schema.names}
                 split = row["split"]
-                tokens = np.zeros(len(split), np.int64)
+                tokens = np.zeros(len(row["n_documents"]), np.int64)
                 tokens[split.field("place").to_numpy()] = split.field("n_tokens").to_numpy()
-                found = tokens[row["pre_token"].to_numpy()] * row["times"].to_numpy()
+                found = np.repeat(tokens, row["n_documents"].to_numpy()) * row["times"].to_numpy()
                 n_tokens = np.bincount(row["document"].to_numpy(), found, len(row["doc_id"])).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [row["doc_id"], row["n_bytes"], pa.array(n_tokens + row["n_known"].to_numpy())],
@@ -229,13 +240,10 @@ def token_counts(documents: DataFrame, tokenizer: str | None = None, limit: int
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     blocks = store(block_frequencies(documents, tokenizer), "pre-token-blocks")
     held = blocks.select("block", F.posexplode("pre_tokens").alias("place", "pre_token"))
-    split = (
-        held.join(split_once(held, tokenizer), "pre_token")
-        .groupBy("block").agg(F.collect_list(F.struct("place", "n_tokens")).alias("split"))
-    )
+    split = split_once(held, tokenizer).groupBy("block").agg(F.collect_list(F.struct("place", "n_tokens")).alias("split"))
     rows = blocks.drop("pre_tokens").join(split, "block", "left").select(
-        "doc_id", "n_bytes", "n_known", "document", "pre_token", "times",
-        F.coalesce("split", F.expr("cast(array() as array<struct<place: int, n_tokens: bigint>>)")).alias("split"),
+        "doc_id", "n_bytes", "n_known", "n_documents", "document", "times",
+        F.coalesce("split", F.expr("cast(array() as array<struct<place: int, n_tokens: int>>)")).alias("split"),
     )
     return block_sums(rows).withColumn("over_limit", F.col("n_tokens") > limit)
 
