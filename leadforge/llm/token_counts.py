@@ -5,7 +5,7 @@ run of digits or of punctuation) and then splits each pre-token into tokens, wha
 to it. A text's count is therefore a sum over its different pre-tokens, and every pre-token has
 to be split only once for the whole corpus:
 
-1. one pass over the texts leaves a row per block of a few megabytes: how often each of its
+1. one pass over the texts leaves a row per block of some megabytes: how often each of its
    documents holds each pre-token. Pre-tokens that are tokens of the vocabulary count as one there;
 2. all others are brought together, split once each, and joined to the blocks that hold them. A
    block names a pre-token once, so even one that every document holds is no heavy key;
@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,10 @@ WHOLE = r"^ ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[!-/:-@\[-`{-~]+)$"
 INVISIBLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_ALPHABET = "".join(chr(256 + INVISIBLE.index(b) if b in INVISIBLE else b) for b in range(256))
 
+BLOCK_BYTES = 32 << 20
 BLOCKS = (
     "block long, doc_id array<long>, n_bytes array<long>, n_known array<long>, "
-    "pre_tokens array<string>, n_documents array<int>, document array<int>, times array<int>"
+    "pre_tokens array<string>, n_documents binary, document binary, times binary"
 )
 COUNTS = "doc_id long, n_bytes long, n_tokens long"
 
@@ -130,13 +132,23 @@ def pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return found.dictionary_encode(), np.diff(np.searchsorted(starts, offsets))
 
 
-def lists(values: pa.Array, counts: np.ndarray | list[int]) -> pa.ListArray:
-    """Consecutive runs of ``values`` of these lengths as list rows."""
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), values)
+class Held(NamedTuple):
+    """Documents, and how often (``times``) each (``document``) holds which of the pre-tokens.
+
+    Pre-tokens that are single tokens are only counted (``n_known``).
+    """
+
+    doc_id: pa.Array
+    n_bytes: pa.Array
+    n_known: np.ndarray
+    pre_tokens: pa.Array
+    pre_token: np.ndarray
+    document: np.ndarray
+    times: np.ndarray
 
 
-def frequencies(doc_ids: pa.Array, texts: pa.Array, rules: PreTokenizer, block: int) -> pa.RecordBatch:
-    """A block's documents with their pre-tokens, as one row."""
+def held_pre_tokens(doc_ids: pa.Array, texts: pa.Array, rules: PreTokenizer) -> Held:
+    """The pre-tokens of a few megabytes of text."""
     texts = texts.fill_null("").cast(pa.large_string())
     parts = pc.split_pattern_regex(texts, rules.special)
     n_parts = pc.list_value_length(parts).to_numpy()
@@ -149,26 +161,52 @@ def frequencies(doc_ids: pa.Array, texts: pa.Array, rules: PreTokenizer, block:
     n_before = np.concatenate([[0], np.cumsum(~is_single)])
     n_rest = n_before[last] - n_before[first]
     known = last - first - n_rest
-    others = pre_tokens.filter(pa.array(~is_single))
 
     # Every piece's other pre-tokens, one after another, each with the document that holds it.
     held = n_rest[place]
     within = np.arange(held.sum()) - np.repeat(np.cumsum(held) - held, held)
     pairs = (np.repeat(n_before[first][place], held) + within) * len(texts) + np.repeat(owner, held)
     pairs, times = np.unique(pairs, return_counts=True)
-    pre_token, document = np.divmod(pairs, len(texts))
     n_known = np.bincount(owner, known[place], len(texts)).astype(np.int64) + n_parts - 1
-    columns = {
-        "doc_id": doc_ids.cast(pa.int64()),
-        "n_bytes": pc.binary_length(texts).cast(pa.int64()),
-        "n_known": pa.array(n_known),
-        "pre_tokens": others.cast(pa.string()),
-        "n_documents": pa.array(np.bincount(pre_token, minlength=len(others)), pa.int32()),
-        "document": pa.array(document, pa.int32()),
-        "times": pa.array(times, pa.int32()),
-    }
+    return Held(
+        doc_ids.cast(pa.int64()), pc.binary_length(texts).cast(pa.int64()), n_known,
+        pre_tokens.filter(pa.array(~is_single)), *np.divmod(pairs, len(texts)), times,
+    )
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2 ** 32, compressed; equal bytes of neighbours stand together."""
+    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: pa.Scalar, n: int) -> np.ndarray:
+    whole = pa.decompress(data.as_buffer(), 4 * n, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(whole, np.uint8).reshape(4, n).T).view("<u4").ravel()
+
+
+def block_row(parts: list[Held], block: int) -> pa.RecordBatch:
+    """One row for all these documents, which names each pre-token once, in alphabetical order."""
+    names = pa.concat_arrays([p.pre_tokens for p in parts]).dictionary_encode()
+    order = pc.sort_indices(names.dictionary)
+    rank = np.empty(len(order), np.int64)
+    rank[order.to_numpy()] = np.arange(len(order))
+    rank = rank[names.indices.to_numpy()]
+    firsts = np.cumsum([0, *(len(p.pre_tokens) for p in parts)])
+    documents = np.cumsum([0, *(len(p.doc_id) for p in parts)])
+    pre_token = np.concatenate([rank[first + p.pre_token] for p, first in zip(parts, firsts)])
+    document = np.concatenate([p.document + first for p, first in zip(parts, documents)])
+    by_name = np.lexsort((document, pre_token))
+    lists = [
+        pa.concat_arrays([p.doc_id for p in parts]), pa.concat_arrays([p.n_bytes for p in parts]),
+        pa.array(np.concatenate([p.n_known for p in parts])), names.dictionary.take(order).cast(pa.string()),
+    ]
+    numbers = [
+        np.bincount(pre_token, minlength=len(order)), document[by_name], np.concatenate([p.times for p in parts])[by_name]
+    ]
     return pa.RecordBatch.from_arrays(
-        [pa.array([block], pa.int64()), *(lists(c, [len(c)]) for c in columns.values())], names=["block", *columns]
+        [pa.array([block], pa.int64()), *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists),
+         *(pa.array([packed(n)], pa.binary()) for n in numbers)],
+        names=["block", "doc_id", "n_bytes", "n_known", "pre_tokens", "n_documents", "document", "times"],
     )
 
 
@@ -177,9 +215,15 @@ def block_frequencies(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = pre_tokenizer(tokenizer)
-        first = TaskContext.get().partitionId() << 32
-        for i, batch in enumerate(text_slices(batches)):
-            yield frequencies(batch.column("doc_id"), batch.column("text"), rules, first + i)
+        block, size, parts = TaskContext.get().partitionId() << 32, 0, []
+        for batch in text_slices(batches):
+            parts.append(held_pre_tokens(batch.column("doc_id"), batch.column("text"), rules))
+            size += pc.sum(parts[-1].n_bytes).as_py()
+            if size >= BLOCK_BYTES:
+                yield block_row(parts, block)
+                block, size, parts = block + 1, 0, []
+        if parts:
+            yield block_row(parts, block)
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(read, BLOCKS)
 
@@ -213,15 +257,14 @@ def block_sums(blocks: DataFrame) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {c: batch.column(c)[i].values for c in batch.schema.names}
-                split = row["split"]
-                tokens = np.zeros(len(row["n_documents"]), np.int64)
+                doc_id, n_bytes, n_known, split = (batch.column(c)[i].values for c in ("doc_id", "n_bytes", "n_known", "split"))
+                tokens = np.zeros(len(split), np.int64)
                 tokens[split.field("place").to_numpy()] = split.field("n_tokens").to_numpy()
-                found = np.repeat(tokens, row["n_documents"].to_numpy()) * row["times"].to_numpy()
-                n_tokens = np.bincount(row["document"].to_numpy(), found, len(row["doc_id"])).astype(np.int64)
+                n_documents = unpacked(batch.column("n_documents")[i], len(tokens))
+                document, times = (unpacked(batch.column(c)[i], n_documents.sum()) for c in ("document", "times"))
+                n_tokens = np.bincount(document, np.repeat(tokens, n_documents) * times, len(doc_id)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [row["doc_id"], row["n_bytes"], pa.array(n_tokens + row["n_known"].to_numpy())],
-                    names=["doc_id", "n_bytes", "n_tokens"],
+                    [doc_id, n_bytes, pa.array(n_tokens + n_known.to_numpy())], names=["doc_id", "n_bytes", "n_tokens"]
                 )
 
     return blocks.mapInArrow(add, COUNTS)

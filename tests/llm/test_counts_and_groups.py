@@ -28,7 +28,10 @@ def check_token_counts(df, texts, tokenizer=None):
     assert all(r.over_limit == (r.n_tokens > 512) for r in got)
 
 
-def test_token_counts_match_the_tokenizer(corpus, rows):
+@pytest.mark.parametrize("block_bytes", [32 << 20, 1])
+def test_token_counts_match_the_tokenizer(corpus, rows, monkeypatch, block_bytes):
+    monkeypatch.setattr("leadforge.llm.token_counts.BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr("leadforge.llm.shared.BATCH_BYTES", 20_000)
     check_token_counts(corpus, [(r[0], r[1]) for r in rows])
     assert token_counts(corpus.limit(0)).count() == 0
 
