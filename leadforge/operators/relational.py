@@ -45,6 +45,51 @@ def latest_per_key(
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
+def current_rows(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The newest rows of every contact that has a creation time, all of them where several tie.
+
+    Rows without ``createdAt`` do not take part; a NULL ``updatedAt`` is the oldest. Returned are
+    ``id``, ``createdAt``, ``updatedAt`` and ``columns``, without repeated rows. As in
+    ``latest_per_key``, each map task forwards only its own newest rows of a contact.
+    """
+    newest = Window.partitionBy("id").orderBy(F.col("updatedAt").desc_nulls_last())
+    names = list(dict.fromkeys(["id", "createdAt", "updatedAt", *columns]))
+    rows = raw.where("createdAt is not null").select(*names)
+    rank = "__rank_in_contact"
+    return rows.withColumn(rank, F.rank().over(newest)).where(F.col(rank) == 1).drop(rank).distinct()
+
+
+def deal_in_order(df: DataFrame, order: Sequence[str], part: str = "__part") -> DataFrame:
+    """Rows stored in ranges of ``order``; ``part`` numbers the ranges in ascending order.
+
+    A key with a large share of all rows spreads over several ranges if ``order`` goes on with a
+    column that tells its rows apart. Range bounds are sampled, so the rows are stored with the
+    range they were dealt to.
+    """
+    ranged = df.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
+    return store_step(ranged, "ranges")
+
+
+def with_neighbour(
+    dealt: DataFrame, key: str, order: str, values: Sequence[str], name: str, later: bool = False, part: str = "__part"
+) -> DataFrame:
+    """Add the struct ``name`` of ``values`` from the row before (or after) each row of the same key.
+
+    ``dealt`` holds rows in ranges of (``key``, ``order``), whose pairs are unique. Every range is
+    gone through on its own. Only a range's outermost row needs another range; for it, one row per
+    range is compared.
+    """
+    entry = F.struct(key, order, *values)
+    step = -1 if later else 1
+    within = Window.partitionBy(part).orderBy(key, order)
+    edge = F.min(entry) if later else F.max(entry)
+    across = Window.orderBy(part)
+    edges = dealt.groupBy(part).agg(edge.alias("__edge")).select(part, F.lag("__edge", step).over(across).alias("__outer"))
+    near = F.coalesce(F.lag(entry, step).over(within), F.col("__outer"))
+    found = dealt.join(edges, part).withColumn(name, near)
+    return found.withColumn(name, F.when(F.col(f"{name}.{key}") == F.col(key), F.col(name))).drop("__outer")
+
+
 def left_join_dimension(
     facts: DataFrame,
     dim: DataFrame,

@@ -31,6 +31,7 @@ from leadforge.functions import (
 )
 from leadforge.operators.relational import (
     columns_first,
+    current_rows,
     filter_not_null,
     latest_per_key,
     left_join_dimension,
@@ -396,6 +397,30 @@ def campaign_medium_variants(leads: DataFrame) -> DataFrame:
     )
 
 
+def campaign_source_variants(raw: DataFrame) -> DataFrame:
+    """Leads per campaign and exact source text, with how many spellings share its normal form.
+
+    The normal form of ``utm_source`` is its text in lower case without outer white space, that of
+    ``source_traffic`` its marketing channel. A lead counts under every text of its current rows.
+    """
+    fields = F.array(
+        F.struct(F.lit("utm_source").alias("field"), F.col("utm_source").alias("value"),
+                 F.lower(trim_white_space("utm_source")).alias("normalized")),
+        F.struct(F.lit("source_traffic").alias("field"), F.col("source_traffic").alias("value"),
+                 classify_channel("source_traffic").alias("normalized")),
+    )
+    rows = current_rows(raw, ["utm_campaign", "utm_source", "source_traffic"]).where("utm_campaign is not null")
+    sizes = rows.groupBy("utm_campaign").agg(F.count_distinct("id").alias("campaign_leads"))
+    counted = (
+        rows.select("id", "utm_campaign", F.explode(fields).alias("f")).select("id", "utm_campaign", "f.*").distinct()
+        .groupBy("utm_campaign", "field", "value", "normalized").agg(F.count("*").alias("leads"))
+    )
+    variants = F.count("*").over(Window.partitionBy("utm_campaign", "field", "normalized"))
+    return counted.withColumn("variants", variants).join(sizes, "utm_campaign").select(
+        "utm_campaign", "field", "value", "normalized", "leads", "variants", (F.col("leads") / F.col("campaign_leads")).alias("share")
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs: (spark, data_dir) -> DataFrame
 
@@ -479,3 +504,8 @@ def owner_team_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_medium_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads per campaign and exact medium text, with the normalised medium and its share of the campaign."""
     return campaign_medium_variants(_leads(spark, data_dir, MEDIUM_COLUMNS))
+
+
+def campaign_source_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads per campaign and exact source text, with the spellings that split its report rows."""
+    return campaign_source_variants(_contacts(spark, data_dir))

@@ -271,3 +271,22 @@ SELECT utm_campaign, utm_medium, normalized_medium, leads,
   leads::DOUBLE / sum(leads) OVER (PARTITION BY utm_campaign) AS share_of_campaign
 FROM counted
 """
+
+
+CAMPAIGN_SOURCE_VARIANTS_SQL = f"""
+WITH current AS (
+  SELECT DISTINCT id, utm_campaign, utm_source, source_traffic
+  FROM (SELECT * FROM contact_versions WHERE "createdAt" IS NOT NULL QUALIFY rank() OVER (PARTITION BY id ORDER BY "updatedAt" DESC NULLS LAST) = 1)
+  WHERE utm_campaign IS NOT NULL
+),
+texts AS (
+  SELECT id, utm_campaign, 'utm_source' AS field, utm_source AS value,
+    lower(trim(utm_source, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS normalized FROM current
+  UNION ALL
+  SELECT id, utm_campaign, 'source_traffic', source_traffic, {_CHANNEL_CASE} FROM current
+)
+SELECT utm_campaign, field, value, normalized, count(DISTINCT id) AS leads,
+  count(*) OVER (PARTITION BY utm_campaign, field, normalized) AS variants,
+  count(DISTINCT id) / (SELECT count(DISTINCT id) FROM current c WHERE c.utm_campaign = t.utm_campaign) AS share
+FROM texts t GROUP BY utm_campaign, field, value, normalized
+"""

@@ -5,6 +5,7 @@
 * ``incremental_contact_load``: records changed since the saved mark, cut into 7-day slices
   up to a cutoff; the new mark is saved only after every write has succeeded.
 * ``slice_backfill``: a past range, slice by slice, without touching the mark.
+* ``missing_version_repair``: every landed version the table lacks, whatever its change time.
 * ``script_contact_load``: a table typed from the JSON values, with 63-character names, loaded
   in page order with a cursor saved after each committed batch of pages.
 * ``report_refresh`` / ``daily_refresh``: rebuild the stored reports after a load.
@@ -19,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 from leadforge.functions import parse_change_time, parse_iso_instant
 from leadforge.operators.relational import slice_index, time_slices
 from leadforge.plans import contacts as reports
-from leadforge.session import new_work_dir, prepare, read_table
+from leadforge.session import new_work_dir, prepare, read_table, store_step
 from leadforge.sources.catalog import (
     LOADER_NAME_LIMIT,
     SCRIPT_NAME_LIMIT,
@@ -409,6 +411,28 @@ def apply_schema_additions(spark: SparkSession, catalog: DataFrame, table_path:
     return spark.createDataFrame(additions, "column_name string, catalog_position int")
 
 
+def missing_version_repair(spark: SparkSession, pages: DataFrame, catalog: DataFrame, table_path: str) -> DataFrame:
+    """Append every landed version of a contact that the contact table lacks; return them with their rows.
+
+    A version is a contact id with a change time. Neither the saved mark nor the time a page landed
+    plays a part, so records that failed to load or arrived late are found too. The missing rows are
+    stored before the table is touched and appended by one job: a run that stops leaves all or none of
+    them, and the next run finds nothing that this one has added. An empty catalog makes it a no-op.
+    """
+    prepare(spark)
+    names = first_spellings(latest_catalog_names(catalog))
+    if not names:
+        return spark.createDataFrame([], "id string, updatedAt timestamp, rows_added bigint")
+    _, schema = prepare_contact_table(spark, table_path, names)
+    landed = flatten_for_table(scan_record_pages(pages).where(rejection_reason().isNull()), names, schema).distinct()
+    stored = read_table_at(spark, table_path, schema).select(F.col("id").alias("known"), F.col("updatedAt").alias("at")).distinct()
+    same = (F.col("id") == F.col("known")) & F.col("updatedAt").eqNullSafe(F.col("at"))
+    missing = store_step(landed.join(stored, same, "left_anti"), "missing-versions")
+    if not missing.isEmpty():
+        append_rows(missing, table_path, "repair")
+    return missing.groupBy("id", "updatedAt").agg(F.count("*").alias("rows_added"))
+
+
 def dedup_rewrite(spark: SparkSession, table_path: str) -> DataFrame:
     """Rewrite the contact table without exact repeated rows, keeping every distinct version.
 
@@ -425,6 +449,8 @@ def dedup_rewrite(spark: SparkSession, table_path: str) -> DataFrame:
 # Script loader: JSON-typed table, 63-character names, cursor saved after each batch
 
 
+# Partition column of the table: first page of the range that a row was loaded with.
+SCRIPT_RANGE = "pages_from"
 SCRIPT_STATE_DDL = "target string, after string, page_id bigint, saved_at timestamp"
 
 _SPARK_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
@@ -473,6 +499,46 @@ def script_rows(records: DataFrame, schema: T.StructType, source: dict[str, str]
     return valid.select(*cols)
 
 
+def widest(one: T.DataType, other: T.DataType) -> T.DataType:
+    """The type that holds the values of both: integers fit doubles, and everything fits text."""
+    if one == other:
+        return one
+    return T.DoubleType() if {one, other} == {T.LongType(), T.DoubleType()} else T.StringType()
+
+
+def as_wider(column: str, old: T.DataType, new: T.DataType):
+    """A stored value in a wider type; whole numbers become text without a fraction."""
+    value = F.col(quote(column))
+    if old == T.DoubleType() and new == T.StringType():
+        whole = (F.floor(value) == value) & (F.abs(value) < 1e15)
+        return F.when(whole, value.cast("long").cast("string")).otherwise(value.cast("string")).alias(column)
+    return value.cast(new).alias(column)
+
+
+def widen_script_table(spark: SparkSession, table_path: str, wanted: T.StructType) -> T.StructType:
+    """Fit the stored table to the values landed since: add new columns, widen those that need it.
+
+    Adding columns writes an empty file. Widening writes a complete new copy before it replaces the
+    table. A stored true or false has become 1 or 0 and stays so as text.
+    """
+    stored = read_table_at(spark, table_path)
+    fields = [f for f in stored.schema.fields if f.name != SCRIPT_RANGE]
+    landed = {f.name.lower(): f.dataType for f in wanted.fields}
+    types = [widest(f.dataType, landed.get(f.name.lower(), f.dataType)) for f in fields]
+    have = {f.name.lower() for f in fields}
+    merged = T.StructType([T.StructField(f.name, t) for f, t in zip(fields, types)] + [f for f in wanted.fields if f.name.lower() not in have])
+    if any(f.dataType != t for f, t in zip(fields, types)):
+        rows = stored.select(*(as_wider(f.name, f.dataType, t) for f, t in zip(fields, types)), *([SCRIPT_RANGE] if SCRIPT_RANGE in stored.columns else []))
+        aside = f"{table_path.rstrip('/')}.__new_{uuid.uuid4().hex[:12]}"
+        spark.createDataFrame([], merged).write.parquet(aside)
+        if SCRIPT_RANGE in stored.columns:
+            rows.write.mode("append").partitionBy(SCRIPT_RANGE).parquet(aside)
+        put_in_place(spark, aside, table_path)
+    elif len(merged) > len(fields):
+        spark.createDataFrame([], merged).write.mode("append").parquet(table_path)
+    return merged
+
+
 def script_contact_load(
     spark: SparkSession,
     pages: DataFrame,
@@ -482,25 +548,26 @@ def script_contact_load(
 ) -> DataFrame:
     """Load landed records into a JSON-typed table in page order, resuming after the last saved page.
 
-    Pages are cut into consecutive page_id ranges of about ``pages_per_batch`` pages. Each
-    range is appended by one job; only after it commits is the cursor it handed out saved with
-    the last page_id, so a restart resumes after the last committed range and writes no page
-    twice. Output: one row per table column with its type and filled row count.
+    Pages are cut into consecutive page_id ranges of about ``pages_per_batch`` pages. Each range is
+    written by one job into its own partition, named by its first page; only after that is the cursor
+    it handed out saved with the last page_id. A run that stops in between leaves a range that is not
+    saved; the next run begins at the same page and replaces it, so no page is loaded twice.
+
+    Later pages may bring new properties, or values that a column's type cannot hold: the table gains
+    the columns and widens the types before anything is appended. Two names with the same column name
+    fail the load, whichever run they land in. Output: one row per table column with its type and
+    filled row count.
     """
     prepare(spark)
     last_page = None
     if table_exists(spark, state_path):
-        row = read_table_at(spark, state_path).where(F.col("target") == CONTACTS_TARGET).agg(F.max("page_id").alias("p")).collect()
-        last_page = row[0]["p"] if row else None
-    if table_exists(spark, table_path):
-        # Resume into the existing table: its schema wins; find the property behind each column.
-        schema = table_schema(spark, table_path)
-        keys = scan_record_pages(pages).select(F.explode(F.map_keys("properties")).alias("k")).distinct()
-        by_cut = {cut_name(r["k"], SCRIPT_NAME_LIMIT).lower(): r["k"] for r in keys.collect()}
-        source = {f.name: by_cut[f.name.lower()] for f in schema.fields[3:] if f.name.lower() in by_cut}
-    else:
-        schema, source = script_schema(scan_record_pages(pages))
-        ensure_table(spark, table_path, schema)
+        saved = read_table_at(spark, state_path).where(F.col("target") == CONTACTS_TARGET)
+        last_page = saved.agg(F.max("page_id")).first()[0]
+    schema, source = script_schema(scan_record_pages(pages))
+    if not ensure_table(spark, table_path, schema):
+        schema = widen_script_table(spark, table_path, schema)
+    property_of = {column.lower(): name for column, name in source.items()}
+    source = {f.name: property_of[f.name.lower()] for f in schema.fields if f.name.lower() in property_of}
     todo = pages if last_page is None else pages.where(F.col("page_id") > F.lit(last_page))
     n_pages = todo.count()
     if n_pages:
@@ -515,12 +582,12 @@ def script_contact_load(
         )
         for b in bounds:
             batch_pages = todo.where((F.col("page_id") >= F.lit(b["lo"])) & (F.col("page_id") <= F.lit(b["hi"])))
-            rows = script_rows(scan_record_pages(batch_pages), schema, source)
-            append_rows(align_to_schema(rows, schema), table_path, "script")
+            rows = align_to_schema(script_rows(scan_record_pages(batch_pages), schema, source), schema)
+            rows.write.mode("overwrite").parquet(posixpath.join(table_path, f"{SCRIPT_RANGE}={b['lo']}"))
             spark.createDataFrame(
                 [(CONTACTS_TARGET, b["after"], b["hi"], dt.datetime.now(dt.timezone.utc))], SCRIPT_STATE_DDL
             ).coalesce(1).write.mode("append").parquet(state_path)
-    table = read_table_at(spark, table_path)
+    table = read_table_at(spark, table_path).drop(SCRIPT_RANGE)
     filled = table.agg(*[F.count(F.col(quote(f.name))).alias(f"c{i}") for i, f in enumerate(table.schema.fields)]).collect()[0]
     out = [(f.name, f.dataType.simpleString(), int(filled[f"c{i}"])) for i, f in enumerate(table.schema.fields)]
     return spark.createDataFrame(out, "column_name string, data_type string, filled_rows bigint")

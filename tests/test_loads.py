@@ -340,3 +340,67 @@ def test_script_load_matches_reference_sql(spark, sf001):
     from tests.compare import assert_same_rows
 
     assert_same_rows(loads.script_contact_load_job(spark, sf001), loads_sql.SCRIPT_CONTACT_LOAD_SQL, sf001)
+
+
+PAGES = "page_id long, landed_at timestamp, request_after string, body string"
+
+
+def script_run(spark, tmp_dir, *records, **options):
+    """Load pages of one made-up record each; return (type, filled rows) per column and the rows by id."""
+    landed = dt.datetime(2024, 2, 1, tzinfo=UTC)
+    pages = spark.createDataFrame(
+        [page(i, landed, [rec(str(i), "2024-01-01T00:00:00Z", **r)], after=str(i + 1)) for i, r in enumerate(records, 1)], PAGES
+    )
+    table = os.path.join(tmp_dir, "table")
+    out = loads.script_contact_load(spark, pages, table, os.path.join(tmp_dir, "state"), **options)
+    columns = {r["column_name"]: (r["data_type"], r["filled_rows"]) for r in out.collect()}
+    return columns, {r["id"]: r for r in read_table_at(spark, table).collect()}
+
+
+def test_script_load_widens_columns_and_adds_names_on_resume(spark, tmp_dir):
+    steps = [{"a": 1, "c": 2.5}, {"a": 2.5, "b": "x"}, {"a": "many", "c": "2.5x"}]
+    script_run(spark, tmp_dir, *steps[:1])
+    columns, rows = script_run(spark, tmp_dir, *steps[:2])
+    assert columns["a"] == ("double", 2) and columns["b"] == ("string", 1)
+    assert (rows["1"]["a"], rows["2"]["a"], rows["2"]["b"]) == (1.0, 2.5, "x")
+    columns, rows = script_run(spark, tmp_dir, *steps)
+    assert columns == script_run(spark, os.path.join(tmp_dir, "at_once"), *steps)[0]
+    assert [rows[i]["a"] for i in "123"] == ["1", "2.5", "many"] and [rows[i]["c"] for i in "123"] == ["2.5", None, "2.5x"]
+
+
+def test_script_load_rejects_names_that_collide_on_resume(spark, tmp_dir):
+    first = {LONG_NAME + "_before": "x"}
+    script_run(spark, tmp_dir, first)
+    with pytest.raises(ValueError):
+        script_run(spark, tmp_dir, first, {LONG_NAME + "_after": "y"})
+
+
+def test_script_load_replaces_a_range_whose_cursor_was_not_saved(spark, tmp_dir, monkeypatch):
+    records = [{"a": i} for i in range(6)]
+    script_run(spark, tmp_dir, *records[:2], pages_per_batch=1)
+    monkeypatch.setattr(loads, "SCRIPT_STATE_DDL", "no schema at all")
+    with pytest.raises(Exception, match="no schema|PARSE_SYNTAX_ERROR"):
+        script_run(spark, tmp_dir, *records[:5], pages_per_batch=2)
+    monkeypatch.undo()
+    columns, rows = script_run(spark, tmp_dir, *records, pages_per_batch=3)
+    assert columns["a"] == ("bigint", 6) and sorted(rows) == list("123456")
+
+
+def test_repair_adds_missing_versions_once(spark, tmp_dir):
+    # Made-up contacts: one version is stored, one has no change time, one landed twice.
+    landed = dt.datetime(2024, 2, 1, tzinfo=UTC)
+    stored, late = rec("1", "2024-01-01T00:00:00Z", firstname="Ada"), rec("1", "2023-01-01T00:00:00Z", firstname="A")
+    pages = spark.createDataFrame(
+        [page(1, landed, [stored, late]), page(2, landed, [late, rec("2", "bad time"), rec("2", None, firstname="Bo"), rec("", "2024-01-01T00:00:00Z")])],
+        PAGES)
+    catalog = spark.createDataFrame([(landed, 0, "firstname"), (landed, 1, "state")], "fetched_at timestamp, position int, name string")
+    table = os.path.join(tmp_dir, "contacts")
+    spark.createDataFrame(
+        [("1", landed, dt.datetime(2024, 1, 1, tzinfo=UTC))], "id string, createdAt timestamp, updatedAt timestamp"
+    ).write.parquet(table)
+    assert loads.missing_version_repair(spark, pages, catalog.limit(0), table).count() == 0
+    found = {(r["id"], r["updatedAt"] and r["updatedAt"].year): r["rows_added"] for r in loads.missing_version_repair(spark, pages, catalog, table).collect()}
+    assert found == {("1", 2023): 1, ("2", None): 2}
+    assert "state" in read_table_at(spark, table).columns and read_table_at(spark, table).count() == 4
+    assert loads.missing_version_repair(spark, pages, catalog, table).count() == 0
+    assert read_table_at(spark, table).count() == 4
