@@ -16,8 +16,9 @@ Steps:
 1. one pass over the texts leaves a row of about 150 bytes per document;
 2. documents with equal sets are one node, so exact copies never reach a table;
 3. bands that occur in one node only cannot match and are dropped before pairs are formed;
-4. within a table key every node is compared with the key's few most typical nodes (those that
-   share most keys), so candidates grow with the nodes, not with the square of a group;
+4. within a table key every node may be linked with the key's most typical node (the one that
+   shares most keys), so candidates grow with the nodes, not with the square of a group. Every node
+   is compared with its best candidate first. Only candidates still in another component follow;
 5. candidates are confirmed on their full shingle sets;
 6. nodes of keys that still join several components are compared by an exact search on their
    rarest shingles, which loses no link between two components.
@@ -45,7 +46,7 @@ from leadforge.session import read_table
 
 BANDS = 14
 BAND_SIZE = 3
-PIVOTS = 8
+PIVOTS = 1
 RARITY_BUCKETS = 1 << 20
 SIZE_STEP = 1.05
 SHINGLE_WORDS = 5
@@ -153,14 +154,24 @@ def table_keys(nodes: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(members: DataFrame, typical: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of a node and a typical node of one of its keys."""
+    """(a, b, keys): pairs of a node and a typical node, and the number of keys under which they meet."""
     return (
         members.join(typical, "key").where("node <> pivot")
-        .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-        .distinct()
+        .groupBy(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).agg(F.count("*").alias("keys"))
     )
 
 
+def best_partners(pairs: DataFrame) -> DataFrame:
+    """For every node the pair with the partner that it shares most keys with: no more pairs than nodes."""
+    sides = F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("partner")),
+                              F.struct(F.col("b").alias("node"), F.col("a").alias("partner"))))
+    best = (
+        pairs.select("keys", sides.alias("side")).groupBy("side.node")
+        .agg(F.max(F.struct("keys", F.col("side.partner").alias("partner"))).alias("best"))
+    )
+    return best.select(F.least("node", "best.partner").alias("a"), F.greatest("node", "best.partner").alias("b")).distinct()
+
+
 def typical_nodes(members: DataFrame) -> DataFrame:
     """(key, pivot): the few nodes of each key that share most keys with others."""
     typical = members.groupBy("node").agg(F.sum("size").alias("shared"))
@@ -245,10 +256,16 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
     """How many sets hold a shingle of each bucket; the table's size is fixed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RARITY_BUCKETS, np.int64)
         for batch in batches:
-            shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
-            buckets, counts = np.unique(shingles % np.uint64(RARITY_BUCKETS), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), pa.array(counts)], names=["bucket", "n"])
+            column = batch.column("shingles").cast(pa.large_binary())
+            ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] // 8
+            shingles = np.frombuffer(column.buffers()[2], np.uint64, int(ends[-1]))
+            for start in range(int(ends[0]), len(shingles), RARITY_BUCKETS):
+                part = shingles[start : start + RARITY_BUCKETS] % np.uint64(RARITY_BUCKETS)
+                counts += np.bincount(part.astype(np.int64), minlength=RARITY_BUCKETS)
+        buckets = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(counts[buckets])], names=["bucket", "n"])
 
     rows = sets.select("shingles").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(RARITY_BUCKETS, np.int64)
@@ -314,15 +331,32 @@ def rare_pairs(sets: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose nodes are not in one component yet."""
+    for side in ("a", "b"):
+        known = components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
+        pairs = pairs.join(known, side, "left")
+    same = F.coalesce("a_component", "a") == F.coalesce("b_component", "b")
+    return pairs.where(~same).drop("a_component", "b_component")
+
+
 def linked_components(nodes: DataFrame, documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(node, component) of every node with a link to another one."""
+    """(node, component) of every node with a link to another one.
+
+    First every node is compared with its best partner only. That joins most copies; what is left to
+    compare are pairs between different components.
+    """
     keys = table_keys(nodes)
     sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = store(keys.join(sizes, "key"), "table-keys")
     typical = store(typical_nodes(members), "typical-nodes")
     pairs = store(candidate_pairs(members, typical), "candidates")
     sets = store(needed_sets(pairs, documents, shingle_words), "shingle-sets")
-    links = store(confirmed_links(pairs, sets), "links")
+    best = store(best_partners(pairs), "best-partners")
+    links = store(confirmed_links(best, sets), "links")
+    components = connected_components(links)
+    others = store(apart(pairs.select("a", "b").join(best, ["a", "b"], "left_anti"), components), "candidates")
+    links = store(links.union(confirmed_links(others, sets)), "links")
     components = store(connected_components(links), "linked-components")
     unsettled = unsettled_nodes(members, typical, components)
     if unsettled.isEmpty():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadforge.session import store_step as store
 
-__all__ = ["BitFilter", "broadcast_value", "let", "store", "text_bytes", "text_slices"]
+__all__ = ["BitFilter", "broadcast_value", "free_name", "let", "store", "text_bytes", "text_slices"]
 
 BATCH_BYTES = 8 << 20
 
@@ -77,3 +77,11 @@ def broadcast_value(spark: SparkSession, value):
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"{name}_"
+    return name

@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from leadforge.llm.shared import broadcast_value, store, text_bytes, text_slices
 from leadforge.llm.wordhash import NOT_ALPHANUMERIC, WordHasher, mix
@@ -115,26 +114,27 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarr
     return model["bucket"].to_numpy(), model["weight"].to_numpy()
 
 
-def score(documents: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``documents`` with a column ``toxicity`` between 0 and 1, from the whole text alone."""
+def score(documents: DataFrame, model: tuple[np.ndarray, np.ndarray], name: str = "toxicity") -> DataFrame:
+    """``documents`` with a column ``name`` between 0 and 1, from the whole text alone."""
     shared = broadcast_value(documents.sparkSession, model)
-    schema = StructType([*documents.schema.fields, StructField("toxicity", DoubleType())])
 
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only texts go to the Python workers and only scores come back.
+    @F.arrow_udf("double")
+    def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher(NOT_ALPHANUMERIC)
         buckets, values = shared.value
         weights = np.zeros((1 << BUCKET_BITS) + 1)
         weights[buckets] = values
-        for batch in text_slices(batches):
-            words = hasher.words(*text_bytes(batch.column("text")))
-            sums = np.full(batch.num_rows, weights[-1])
-            for i, (begin, end) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
-                found = text_features(words.hashes[begin:end])
-                sums[i] += weights[np.unique(found[weights[found] != 0])].sum()
-            result = pa.array(1 / (1 + np.exp(-np.clip(sums, -35, 35))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, result], names=[*batch.schema.names, "toxicity"])
-
-    return documents.mapInArrow(scores, schema)
+        for texts in columns:
+            sums = []
+            for batch in text_slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])])):
+                words = hasher.words(*text_bytes(batch.column("text")))
+                for begin, end in zip(words.bounds[:-1], words.bounds[1:]):
+                    found = text_features(words.hashes[begin:end])
+                    sums.append(weights[-1] + weights[np.unique(found[weights[found] != 0])].sum())
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.array(sums), -35, 35))))
+
+    return documents.withColumn(name, toxicity("text"))
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -34,3 +34,18 @@ def test_contaminated_texts_are_found_by_text_not_by_id(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = [tuple(r) for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()]
     assert sorted(left, key=str) == sorted([(None, clean), (1, clean), (2, None)], key=str)
+
+
+def test_stages_keep_columns_of_any_name_and_empty_tables(spark, tmp_path):
+    # Made-up texts; the columns are named like those the stages work with.
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    rows = [(i, t, "en", f"site{i % 2}", i, f"d{i}", i * 2.0, "m") for i, t in enumerate([*texts, None, texts[0]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, place int, digest string, toxicity double, component_id string")
+    spark.createDataFrame([("q1", texts[3])], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(0, 0), (1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    empty = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs, empty = (corpus_pipeline.store(stage(spark, d, str(tmp_path)), "stage") for d in (docs, empty))
+        assert docs.columns == empty.columns and empty.count() == 0
+    assert sorted(tuple(r) for r in docs.collect()) == [rows[i] for i in (0, 1, 2, 4)]
+    assert corpus_pipeline.write_tokens(spark, empty, "").count() == 0
