@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadforge.functions import has_text, instant_to_iso, instant_to_millis, parse_change_time
+from leadforge.operators.graph import linked_groups
 from leadforge.operators.relational import (
     exclusive_running_max,
     filter_time_range,
@@ -146,6 +147,43 @@ def cursor_chain_audit(pages: DataFrame) -> DataFrame:
     )
 
 
+def load_run_summary(pages: DataFrame) -> DataFrame:
+    """Landed pages grouped into the load runs that fetched them.
+
+    A page follows the nearest earlier page that handed out the cursor it was requested with; a run is
+    a page that follows none, with all that follow it, directly or through others. ``start_missing``
+    marks runs whose first page asked for a cursor that no page handed out, ``complete`` those that
+    reached a page without a further cursor.
+    """
+    parsed = parse_pages(pages).select(
+        "page_id", "landed_at", "records",
+        F.nullif("request_after", F.lit("")).alias("asked"), F.nullif("next_after", F.lit("")).alias("handed"),
+    )
+    parsed = store_step(parsed, "landed-pages")
+    at = F.struct("landed_at", "page_id")
+    cursors = parsed.select(at.alias("at"), F.explode(F.array(
+        F.struct(F.col("asked").alias("cursor"), F.lit(False).alias("hands_out")),
+        F.struct(F.col("handed").alias("cursor"), F.lit(True).alias("hands_out")),
+    )).alias("c")).select("at", "c.*").where("cursor is not null")
+    # A page that hands out the cursor it asked for does not follow itself: it asks first.
+    earlier = Window.partitionBy("cursor").orderBy("at", "hands_out").rowsBetween(Window.unboundedPreceding, -1)
+    source = F.last(F.when(F.col("hands_out"), F.col("at.page_id")), ignorenulls=True).over(earlier)
+    follows = cursors.withColumn("follows", source).where("not hands_out and follows is not null").select("at.page_id", "follows")
+    follows = store_step(follows, "followed-pages")
+    groups = linked_groups(follows.select(F.col("page_id").alias("a"), F.col("follows").alias("b")))
+    is_first = F.col("follows").isNull()
+    return (
+        parsed.join(follows, "page_id", "left").join(groups.withColumnRenamed("node", "page_id"), "page_id", "left")
+        .groupBy(F.coalesce("group", "page_id").alias("run")).agg(
+            F.max(F.when(is_first, F.col("page_id"))).alias("run_id"),
+            F.min("landed_at").alias("started_at"), F.max("landed_at").alias("ended_at"),
+            F.count("*").alias("pages"), F.sum("records").alias("records"),
+            F.bool_or(is_first & F.col("asked").isNotNull()).alias("start_missing"),
+            F.bool_or(F.col("handed").isNull()).alias("complete"),
+        ).drop("run")
+    )
+
+
 def replayed_page_audit(pages: DataFrame) -> DataFrame:
     """Pages whose body equals, byte for byte, that of an earlier landed page.
 
@@ -341,6 +379,11 @@ def cursor_chain_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cursor_chain_audit(_pages(spark, data_dir))
 
 
+def load_run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load runs with their pages, and which of them lost their beginning or end."""
+    return load_run_summary(_pages(spark, data_dir))
+
+
 def replayed_page_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages landed again with a body identical to an earlier page, with the delay."""
     return replayed_page_audit(_pages(spark, data_dir))

@@ -95,6 +95,24 @@ WHERE p.request_after IS NOT NULL AND p.request_after <> ''
       AND (q.landed_at < p.landed_at OR (q.landed_at = p.landed_at AND q.page_id < p.page_id)))
 """
 
+LOAD_RUN_SUMMARY_SQL = """
+WITH RECURSIVE parsed AS (
+  SELECT page_id, landed_at, nullif(request_after, '') AS asked, nullif(json_extract_string(body, '$.paging.next.after'), '') AS handed,
+    coalesce(json_array_length(body, '$.results'), 0) AS n
+  FROM contact_pages),
+followed AS (
+  SELECT *, (SELECT q.page_id FROM parsed q WHERE q.handed = p.asked AND (q.landed_at, q.page_id) < (p.landed_at, p.page_id)
+             ORDER BY q.landed_at DESC, q.page_id DESC LIMIT 1) AS follows
+  FROM parsed p),
+runs AS (
+  SELECT page_id AS run_id, page_id FROM followed WHERE follows IS NULL
+  UNION ALL
+  SELECT r.run_id, f.page_id FROM runs r JOIN followed f ON f.follows = r.page_id)
+SELECT run_id, min(landed_at) AS started_at, max(landed_at) AS ended_at, count(*) AS pages, CAST(sum(n) AS BIGINT) AS records,
+  bool_or(page_id = run_id AND asked IS NOT NULL) AS start_missing, bool_or(handed IS NULL) AS complete
+FROM runs JOIN followed USING (page_id) GROUP BY run_id
+"""
+
 REPLAYED_PAGE_AUDIT_SQL = """
 WITH ranked AS (
   SELECT page_id, landed_at, coalesce(json_array_length(body, '$.results'), 0) AS records,

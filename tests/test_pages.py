@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 from collections import Counter, defaultdict
@@ -230,6 +231,7 @@ WITH_SQL = [
     (pa.changed_in_window_job, Q.CHANGED_IN_WINDOW_SQL),
     (pa.property_flatten_job, Q.PROPERTY_FLATTEN_SQL),
     (pa.cursor_chain_audit_job, Q.CURSOR_CHAIN_AUDIT_SQL),
+    (pa.load_run_summary_job, Q.LOAD_RUN_SUMMARY_SQL),
     (pa.replayed_page_audit_job, Q.REPLAYED_PAGE_AUDIT_SQL),
     (pa.page_table_reconciliation_job, Q.PAGE_TABLE_RECONCILIATION_SQL),
     (pa.current_load_marks_job, Q.CURRENT_LOAD_MARKS_SQL),
@@ -271,3 +273,16 @@ def test_malformed_pages_and_records(spark):
     assert recs[(4, 0)]["id"] == "7"
     types = {r["name"]: r["data_type"] for r in infer_property_types(scan_record_pages(pages)).collect()}
     assert types == {"a": "double", "b": "string"}
+
+
+def test_load_runs_follow_their_cursors(spark):
+    # Made-up pages: a run of 30, one of whose pages was fetched twice, a run without its beginning, and one that asks for its own cursor.
+    def landed(i, at, asked, handed, records=1):
+        body = {"results": [{}] * records, "paging": {"next": {"after": handed}}} if handed is not None else {}
+        return i, dt.datetime(2024, 1, 1, at // 60, at % 60), asked, json.dumps(body)
+
+    rows = [landed(i, i, f"c{i}" if i else None, f"c{i + 1}" if i < 29 else None) for i in range(30)]
+    rows += [landed(40, 40, "c5", "c6", 3), landed(50, 50, "lost", "d1"), landed(51, 51, "d1", ""), landed(60, 60, "own", "own")]
+    pages = spark.createDataFrame(rows, "page_id long, landed_at timestamp, request_after string, body string")
+    found = {r.run_id: (r.started_at.minute, r.pages, r.records, r.start_missing, r.complete) for r in pa.load_run_summary(pages).collect()}
+    assert found == {0: (0, 31, 32, False, True), 50: (50, 2, 2, True, True), 60: (0, 1, 1, True, False)}
