@@ -148,3 +148,27 @@ def test_spelling_variants_match_all_edits(spark, monkeypatch, tile_words):
     assert {tuple(r) for r in spelling_variants(df).collect()} == expected
     assert any(form and form != root for _, form, root, *_ in expected)
     assert spelling_variants(df.limit(0)).count() == 0
+
+
+def test_compared_pairs_of_form_letters_grow_with_the_letters(spark, monkeypatch):
+    # Made-up letters that differ in a few fields.
+    from leadforge.llm import near_duplicates
+
+    counts = []
+    confirm = near_duplicates.confirmed_links
+    monkeypatch.setattr(near_duplicates, "confirmed_links", lambda pairs, sets: counts.append(pairs.count()) or confirm(pairs, sets))
+    draw = random.Random(6)
+    body = [f"word{i}" for i in range(120)]
+    per_letter = []
+    for n in (300, 1200):
+        letters = []
+        for i in range(n):
+            words = list(body)
+            for at in (20, 50, 80, 110):
+                words[at] = f"field{draw.randrange(10 * n)}"
+            letters.append((i, " ".join(words)))
+        counts.clear()
+        found = near_duplicates.near_duplicates(spark.createDataFrame(letters, "doc_id long, text string"), 2)
+        assert found.where("kept").count() == 1
+        per_letter.append(sum(counts) / n)
+    assert max(per_letter) < 20 and per_letter[1] < 1.5 * per_letter[0], per_letter
