@@ -73,10 +73,13 @@ def secret_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int,
     spans = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 12]
     spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX_RUN.finditer(text)]
-    known = list(spans)
+    # Both lists are in order of their places, so each span is looked at once.
+    known = sorted(spans, reverse=True)
+    covered = 0
     for m in LONG_STRING.finditer(text):
-        inside = any(start <= m.start() and m.end() <= end for start, _, end in known)
-        if not inside and is_random(m[0], encoding):
+        while known and known[-1][0] <= m.start():
+            covered = max(covered, known.pop()[2])
+        if m.end() > covered and is_random(m[0], encoding):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
