@@ -59,7 +59,6 @@ from leadforge.sources.tables import (
     read_table_at,
     replace_table,
     table_exists,
-    table_schema,
     write_aside,
 )
 
