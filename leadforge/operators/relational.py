@@ -201,3 +201,18 @@ def exclusive_running_max(
     local = ranged.withColumn("__local", F.max(value_col).over(within))
     joined = local.join(F.broadcast(carried), "__part", "left")
     return joined.withColumn(out_col, F.greatest("__local", "__carry")).drop("__part", "__local", "__carry")
+
+
+def number_in_order(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place in the order of the given columns, from 0.
+
+    Rows are numbered within ranges of the order, each in its own task; only the sizes of the ranges
+    are added up in one place. Rows equal in all the columns are numbered in any order.
+    """
+    ranged = deal_in_order(df, order)
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("__part").agg(F.count("*").alias("__rows"))
+    before = sizes.select("__part", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
+    here = F.row_number().over(Window.partitionBy("__part").orderBy(*order)) - 1
+    numbered = ranged.withColumn("__here", here).join(before, "__part")
+    return numbered.select(*df.columns, (F.col("__before") + F.col("__here")).cast("int").alias(name))

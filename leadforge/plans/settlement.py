@@ -9,12 +9,13 @@ only on the case number, so it is repeatable and independent of row order and pa
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadforge.operators.regression import LinearFit, fit_least_squares, predict
-from leadforge.operators.relational import count_row_copies
+from leadforge.operators.relational import count_row_copies, number_in_order
 from leadforge.session import new_work_dir, prepare, read_table
 from leadforge.sources.files import scan_csv, write_csv
 
@@ -68,20 +69,33 @@ def fit_settlements(train: DataFrame) -> LinearFit:
     return fit_least_squares(train, CATEGORICAL, NUMERIC, LABEL)
 
 
-def coefficient_rows(fit: LinearFit) -> list[tuple[int, str, float, int]]:
-    """(position, Feature, Coefficient, training rows) in export order, Intercept first."""
-    rows = [(0, INTERCEPT, fit.intercept, fit.rows)]
-    for kind, col, level, weight, n in fit.features():
-        name = f"cat__{col}_{level}" if kind == "level" else f"remainder__{col}"
-        rows.append((len(rows), name, weight, n))
-    return rows
+def features(spark: SparkSession, fit: LinearFit) -> DataFrame:
+    """Every feature with its weight and the training rows that activate it.
+
+    Export order is that of ``block`` and ``level``: the intercept, the levels of each column by code
+    point, the numeric columns.
+    """
+    blocks = F.lit(fit.categorical)
+    levels = fit.levels.select(
+        F.array_position(blocks, F.col("column_name")).cast("int").alias("block"), "level",
+        F.concat(F.lit("cat__"), "column_name", F.lit("_"), "level").alias("Feature"),
+        F.col("weight").alias("Coefficient"), F.col("rows").alias("training_rows"),
+    )
+    after = len(fit.categorical) + 1
+    numeric = [(after + i, "", f"remainder__{c}", w, fit.rows) for i, (c, w) in enumerate(zip(fit.numeric, fit.numeric_weights))]
+    single = spark.createDataFrame([(0, "", INTERCEPT, fit.intercept, fit.rows), *numeric], levels.schema)
+    return levels.unionByName(single)
 
 
 def coefficient_table(spark: SparkSession, fit: LinearFit) -> DataFrame:
     """``(Feature, Coefficient)`` rows of a fit in export order."""
-    rows = [(pos, name, w) for pos, name, w, _ in coefficient_rows(fit)]
-    df = spark.createDataFrame(rows, "position int, Feature string, Coefficient double")
-    return df.orderBy("position").select("Feature", "Coefficient")
+    return features(spark, fit).orderBy("block", "level").select("Feature", "Coefficient")
+
+
+def design_columns(spark: SparkSession, fit: LinearFit) -> DataFrame:
+    """Feature list in export order with the training rows activating each feature."""
+    numbered = number_in_order(features(spark, fit), ["block", "level"], "position")
+    return numbered.select("position", "Feature", "training_rows")
 
 
 def write_coefficients_csv(coefficients: DataFrame, path: str) -> None:
@@ -89,12 +103,6 @@ def write_coefficients_csv(coefficients: DataFrame, path: str) -> None:
     write_csv(coefficients, path, single_file=True)
 
 
-def design_columns(spark: SparkSession, fit: LinearFit) -> DataFrame:
-    """Feature list in export order with the training rows activating each feature."""
-    rows = [(pos, name, n) for pos, name, _, n in coefficient_rows(fit)]
-    return spark.createDataFrame(rows, "position int, Feature string, training_rows bigint")
-
-
 def fit_and_score(cases: DataFrame) -> DataFrame:
     """Predictions and residuals for the held-out complete cases."""
     fit = fit_settlements(training_rows(cases))
@@ -188,13 +196,14 @@ def weights_normalized_view(weights: DataFrame) -> DataFrame:
     )
 
 
-def score_with_weights(cases: DataFrame, weights: DataFrame) -> DataFrame:
+def score_with_weights(cases: DataFrame, weights: DataFrame, keep: Sequence[str] = ("case_id",)) -> DataFrame:
     """Score every case with every stored coefficient list (one row per case and layout).
 
+    The result has the columns ``keep`` of the cases, ``layout`` and ``score``.
+
     The lists are fixed-size reference tables: their numeric features are read on the driver
     to build the arithmetic, and their level weights join as broadcast tables.
     """
-    spark = cases.sparkSession
     view = weights_normalized_view(weights)
     numeric = view.where(F.col("kind") == "numeric").select("layout", "column_name", "Coefficient").collect()
     layouts = [r["layout"] for r in view.select("layout").distinct().orderBy("layout").collect()]
@@ -221,10 +230,10 @@ def score_with_weights(cases: DataFrame, weights: DataFrame) -> DataFrame:
         score = F.lit(float(b0 or 0.0))
         for t in terms:
             score = score + t
-        scored = frame.select("case_id", F.lit(layout).alias("layout"), score.alias("score"))
+        scored = frame.select(*keep, F.lit(layout).alias("layout"), score.alias("score"))
         out = scored if out is None else out.unionByName(scored)
     if out is None:
-        return spark.createDataFrame([], "case_id bigint, layout string, score double")
+        return cases.select(*keep, F.lit("").alias("layout"), F.lit(0.0).alias("score")).limit(0)
     return out
 
 

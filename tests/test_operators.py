@@ -6,16 +6,18 @@ import datetime as dt
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from leadforge.functions import has_text, trim_white_space
-from leadforge.operators.regression import centred_products, fit_least_squares, least_norm_solution
+from leadforge.operators.regression import fit_combinations, fit_least_squares
 from leadforge.operators.relational import (
     columns_first,
     exclusive_running_max,
     filter_not_null,
     filter_time_range,
     left_join_dimension,
+    number_in_order,
 )
 from leadforge.sources.files import scan_csv, write_csv
 from leadforge.sources.tables import materialize
@@ -99,20 +101,36 @@ def test_white_space_is_more_than_spaces(spark):
     ]
 
 
-def test_least_norm_solution_ignores_the_number_of_rows():
-    # A level seen once beside one seen a billion times; the exact fit gives the levels' means.
+def test_a_rare_level_counts_whatever_the_number_of_rows(spark):
+    # Make B has one row beside a billion of make A, both of model x: the exact fit gives their means.
     n = 1e9
-    counts, means = np.array([n, 1.0, 5.0]), np.array([10.0, -30.0, 4.0])
-    rows, total = int(counts.sum()), (counts * means).sum()
-    gram = centred_products(np.diag(counts), counts, counts, rows)
-    w, rank = least_norm_solution(gram, centred_products((counts * means)[:, None], counts, np.array([total]), rows)[:, 0])
-    assert rank == 2 and np.allclose(w - w[0], means - means[0], rtol=1e-6) and abs(w.sum()) < 1e-6
-
-
-def test_a_fit_takes_thousands_of_levels(spark):
-    rows = spark.range(9000).select(
-        F.format_string("m%05d", F.col("id") % 4500).alias("model"), (F.col("id") % 7).cast("double").alias("x"),
-        (F.col("id") % 4500 + 3 * (F.col("id") % 7)).cast("double").alias("y"),
+    cells = spark.createDataFrame(
+        [("A", "x", n, [10.0], [0.0]), ("B", "x", 1.0, [-30.0], [0.0]), ("A", "y", 5.0, [14.0], [0.0]), ("A", "z", 2.0, [12.0], [0.0])],
+        "c0 string, c1 string, n double, means array<double>, products array<double>",
+    )
+    intercept, _, levels = fit_combinations(cells, ["make", "model"], np.array([]))
+    w = {r.level: r.weight for r in levels.collect()}
+    assert w["A"] - w["B"] == pytest.approx(40, rel=1e-6) and w["A"] + w["B"] == pytest.approx(0, abs=1e-6)
+    assert w["y"] - w["x"] == pytest.approx(4, rel=1e-6) and w["x"] + w["y"] + w["z"] == pytest.approx(0, abs=1e-6)
+    assert intercept + w["A"] + w["z"] == pytest.approx(12, rel=1e-6)
+
+
+def test_a_fit_takes_a_hundred_thousand_levels(spark):
+    # Model i is worth i, spread over three makes worth 0, 100 and 200; x adds 3 per unit.
+    rows = spark.range(400_000).select(
+        F.format_string("m%06d", F.col("id") % 100_000).alias("model"), F.concat(F.lit("make"), F.col("id") % 3).alias("make"),
+        (F.col("id") % 7).cast("double").alias("x"),
+        (F.col("id") % 100_000 + 100 * (F.col("id") % 3) + 3 * (F.col("id") % 7)).cast("double").alias("y"),
     )
-    fit = fit_least_squares(rows, ["model"], ["x"], "y")
-    assert len(fit.levels["model"]) == 4500 and abs(fit.numeric_weights[0] - 3) < 1e-6
+    fit = fit_least_squares(rows, ["make", "model"], ["x"], "y")
+    assert abs(fit.numeric_weights[0] - 3) < 1e-6
+    models = F.col("column_name") == "model"
+    exact = F.when(models, F.substring("level", 2, 6).cast("double") - 49_999.5).otherwise(100.0 * F.substring("level", 5, 1).cast("double") - 100)
+    levels, off = fit.levels.agg(F.count("*"), F.max(F.abs(F.col("weight") - exact))).first()
+    assert levels == 100_003 and off < 1e-6 * 100_000
+
+
+def test_rows_are_numbered_in_order_across_tasks(spark):
+    rows = spark.range(1000).select((F.col("id") * 7 % 1000).alias("k")).repartition(5)
+    assert [r.place for r in number_in_order(rows, ["k"], "place").orderBy("k").collect()] == list(range(1000))
+    assert number_in_order(rows.limit(0), ["k"], "place").count() == 0

@@ -120,11 +120,11 @@ def test_fit_ignores_partitioning(spark, sf001):
     from leadforge.plans import settlement
 
     cases = spark.read.parquet(os.path.join(sf001, "settlement_cases.parquet"))
-    base = settlement.coefficient_rows(settlement.fit_settlements(settlement.training_rows(cases)))
-    other = settlement.coefficient_rows(settlement.fit_settlements(settlement.training_rows(cases.repartition(11))))
-    scale = max(abs(w) for _, _, w, _ in base)
-    assert [n for _, n, _, _ in base] == [n for _, n, _, _ in other]
-    assert max(abs(a[2] - b[2]) for a, b in zip(base, other)) <= 1e-9 * scale
+    fits = [settlement.fit_settlements(settlement.training_rows(c)) for c in (cases, cases.repartition(11))]
+    base, other = (settlement.coefficient_table(spark, fit).collect() for fit in fits)
+    scale = max(abs(r.Coefficient) for r in base)
+    assert [r.Feature for r in base] == [r.Feature for r in other]
+    assert max(abs(a.Coefficient - b.Coefficient) for a, b in zip(base, other)) <= 1e-9 * scale
 
 
 def test_page_audits_ignore_how_pages_are_split(spark, sf001):

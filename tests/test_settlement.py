@@ -59,7 +59,7 @@ def test_one_factor_fit_is_mean_of_level_means(spark):
     df = spark.createDataFrame([("A", 10.0), ("A", 20.0), ("B", 40.0)], "Make string, Amount double")
     fit = fit_least_squares(df, ["Make"], [], "Amount")
     assert fit.intercept == pytest.approx(27.5)
-    assert fit.level_weights["Make"] == pytest.approx([-12.5, 12.5])
+    assert [r.weight for r in fit.levels.orderBy("level").collect()] == pytest.approx([-12.5, 12.5])
 
 
 def test_one_numeric_fit_equals_regr_line(spark):
@@ -87,7 +87,7 @@ def test_noise_free_planted_amount_is_recovered(spark):
     scored = predict(df, fit).select("Amount", "predicted").toPandas()
     assert np.max(np.abs(scored.Amount - scored.predicted)) < 1e-6 * scored.Amount.abs().max()
     assert fit.numeric_weights[NUMERIC.index("Structural")] == pytest.approx(0.0, abs=1e-9)
-    assert sum(fit.level_weights["Make"]) == pytest.approx(0.0, abs=1e-6)
+    assert fit.levels.where("column_name = 'Make'").agg({"weight": "sum"}).first()[0] == pytest.approx(0.0, abs=1e-6)
 
 
 def test_scoring_hand_case(spark):
