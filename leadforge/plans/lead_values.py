@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -74,6 +74,11 @@ def lead_conversion_scores(raw: DataFrame) -> DataFrame:
     fit = LogisticRegression(
         weightCol="weight", regParam=2 * WEIGHT_PENALTY, standardization=False, tol=1e-10, maxIter=1000
     ).fit(indicators.transform(train))
+    # A fresh fit refers to its session, which cannot be sent to executors once a write was observed in it.
+    # The stored model holds the weights alone.
+    path = new_work_dir(leads.sparkSession, "conversion-model")
+    fit.save(path)
+    fit = LogisticRegressionModel.load(path)
     scored = fit.transform(indicators.transform(leads))
     return scored.select(*columns, vector_to_array("probability")[1].alias("probability"))
 

@@ -13,6 +13,7 @@ from leadforge.operators.graph import linked_groups
 from leadforge.operators.relational import current_rows
 from leadforge.plans import contacts, contacts_sql, history, history_sql, lead_values, lead_values_sql, people, people_sql
 from leadforge.session import read_table
+from leadforge.sources.tables import append_rows
 from tests.compare import assert_same_rows, data_folder
 
 COMPARED = [
@@ -134,6 +135,15 @@ def test_conversion_scores_are_those_of_the_exact_minimum(spark, data_root):
     assert max(abs(found[i] / exact[i] - 1) for i in exact) < 2e-4
 
 
+def test_conversion_scores_after_a_load_in_the_same_session(spark, tmp_dir):
+    # A load counts the rows it writes by an observation, and the session keeps its observations.
+    append_rows(spark.range(3), os.path.join(tmp_dir, "loaded"))
+    raw = versions(spark, *({"id": str(i), "updatedAt": day(1), "utm_campaign": f"c{i % 4}", "lifecyclestage": "customer" if i % 3 else "lead"} for i in range(40)))
+    exact = exact_probabilities(lead_values.attribution_levels(raw).collect())
+    found = {r.contact_id: r.probability for r in lead_values.lead_conversion_scores(raw).collect()}
+    assert found == pytest.approx(exact, rel=2e-4)
+
+
 @pytest.mark.parametrize("stage", ["customer", "lead"])
 def test_conversion_scores_of_a_single_outcome(spark, stage):
     raw = versions(spark, *({"id": str(i), "updatedAt": day(1), "utm_campaign": f"c{i % 3}", "lifecyclestage": stage} for i in range(1, 5)),
