@@ -182,3 +182,16 @@ def test_worklist_numbers_every_open_lead(spark, data_root):
         lists[r.contact_owner_id].append(((r.expected_amount is None, -(r.expected_amount or 0), r.contact_id), r.position))
     for entries in lists.values():
         assert [p for _, p in sorted(entries)] == list(range(1, len(entries) + 1))
+
+
+def test_worklist_after_a_load_in_the_same_session(spark, tmp_dir):
+    append_rows(spark.range(3), os.path.join(tmp_dir, "loaded"))
+    weights = spark.createDataFrame([("prefixed", 0, "Intercept", 100.0)], WEIGHTS)
+    row = {"updatedAt": day(1), "vehicle_year": "2010", "hubspot_owner_id": "7"}
+    raw = versions(
+        spark, *({"id": f"{i}1", **row, "utm_campaign": "good", "lifecyclestage": "customer"} for i in range(1, 7)),
+        {"id": "12", **row, "utm_campaign": "bad"}, {"id": "22", **row, "utm_campaign": "good"}, {"id": "32", **row, "vehicle_year": None},
+        {"id": "42", **row, "utm_campaign": "good", "hs_lead_status": "Lost"},
+    )
+    rows = sorted(lead_values.lead_worklist(raw, weights).collect(), key=lambda r: r.position)
+    assert [(r.contact_owner_id, r.contact_id, r.position) for r in rows] == [("7", "22", 1), ("7", "12", 2), ("7", "32", 3)]
